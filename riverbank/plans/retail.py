@@ -245,3 +245,22 @@ def store_window_sales(spark: SparkSession, tables_dir: str, duration: str = "15
         ],
         keys=["StoreID"],
     )
+
+
+def file_line_text(value="value"):
+    """A landed line without one trailing carriage return."""
+    return F.regexp_replace(F.col(value), "\r$", "")
+
+
+def invoice_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of landed invoice files that yield no usable invoice, with a reason.
+
+    Blank lines are neither passed nor set aside; copies of a file are checked again.
+    """
+    lines = read_table(spark, tables_dir, "invoice_files", ["file_name", "line_no", "value"])
+    text = file_line_text()
+    reason = invoice_quarantine_reason(text)
+    checked = lines.where(~text.rlike(r"^\s*$"))
+    return checked.select("file_name", "line_no", reason.alias("reason"), F.col("value").alias("line")).where(
+        F.col("reason").isNotNull()
+    )

@@ -17,12 +17,12 @@ def _limit(reader, max_files_per_trigger):
 
 
 def read_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = None) -> DataFrame:
-    """Stream text files as one row per line, column ``value``.
+    """Stream text files under ``folder`` (sub-folders included) as one row per line, column ``value``.
 
     A line ends at a newline, a carriage return or both; everything else in
     the line, empty lines included, is kept as it is.
     """
-    return _limit(spark.readStream, max_files_per_trigger).text(folder)
+    return _limit(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger).text(folder)
 
 
 def read_json_files(
@@ -44,7 +44,7 @@ def read_json_files(
         if glob:
             batch = batch.option("pathGlobFilter", glob)
         schema = batch.json(folder).schema
-    reader = _limit(spark.readStream.schema(schema), max_files_per_trigger)
+    reader = _limit(spark.readStream.schema(schema).option("recursiveFileLookup", True), max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.json(folder)
