@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 
 def _col(c):
@@ -23,6 +23,15 @@ def payload_text(c) -> Column:
     return _col(c).cast("string")
 
 
+def _nested(schema: StructType) -> bool:
+    return any(isinstance(f.dataType, (StructType, ArrayType, MapType)) for f in schema.fields)
+
+
+def null_struct(schema: StructType) -> Column:
+    """A non-NULL struct of ``schema`` whose fields are all NULL."""
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def parse_json(text, schema: StructType) -> Column:
     """Parse JSON text against ``schema``, permissively.
 
@@ -30,8 +39,18 @@ def parse_json(text, schema: StructType) -> Column:
     the wrong JSON type is NULL while its siblings keep their values, and a
     number in a string field becomes its text. Malformed text gives a struct of
     NULLs; NULL or empty text gives NULL.
+
+    When the schema has nested fields, the parser would keep the fields it
+    read before a syntax error deep inside a document (a truncated item
+    list, say). A cheap second tokenisation (``json_object_keys``, NULL unless
+    the text is one well-formed object) turns such documents into all-NULL
+    structs, as for any other malformed text.
     """
-    return F.from_json(_col(text), schema)
+    t = _col(text)
+    parsed = F.from_json(t, schema)
+    if not _nested(schema):
+        return parsed
+    return F.when(parsed.isNull(), parsed).when(F.json_object_keys(t).isNull(), null_struct(schema)).otherwise(parsed)
 
 
 def encode_json(struct) -> Column:

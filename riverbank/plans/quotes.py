@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riverbank.functions.numbers import round_half_up, spread_percent
 from riverbank.operators.aggregates import min_max_by_keys
 from riverbank.operators.windows import running_sum
+from riverbank.plans import sqlparts
 from riverbank.sources.tables import read_table
 
 QUOTES = "daily_quotes"
@@ -103,3 +104,40 @@ def quote_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("copies") > 1).select(
         "Name", "Date", "copies", "files", (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("conflicting")
     )
+
+
+# Reference SQL (DuckDB, over the stored tables) stating what the queries return.
+
+_YEAR = "CAST(year(Date) AS INTEGER)"
+
+YEARLY_PRICE_RANGE_SQL = f"""
+SELECT Name, Year, lowest, highest,
+  {sqlparts.round_half_up('(highest / NULLIF(lowest, 0) - 1) * 100', 0)} AS percent_change
+FROM (SELECT Name, {_YEAR} AS Year, {sqlparts.round_half_up('min(Low)', 2)} AS lowest, {sqlparts.round_half_up('max(High)', 2)} AS highest
+      FROM daily_quotes GROUP BY 1, 2)
+ORDER BY Name DESC NULLS LAST, Year DESC NULLS LAST"""
+
+YEARLY_LOW_HIGH_SQL = f"""
+SELECT Name, {_YEAR} AS Year, min(Low) AS lowest_low, max(High) AS highest_high FROM daily_quotes GROUP BY 1, 2"""
+
+QUOTE_YEARS_SQL = f"""SELECT Name, Date, {_YEAR} AS Year FROM daily_quotes"""
+
+ROUNDED_LOWS_SQL = f"""
+SELECT Name, Date, Low, {sqlparts.round_half_up('Low', 2)} AS low_2dp, {sqlparts.round_half_up('Low', 0)} AS low_0dp FROM daily_quotes"""
+
+QUOTE_SPREADS_SQL = """SELECT Name, Date, High, Low, (High / NULLIF(Low, 0) - 1) * 100 AS spread_pct FROM daily_quotes"""
+
+RUNNING_VOLUME_SQL = """
+SELECT Name, Date, Volume,
+  CAST(sum(Volume) OVER (PARTITION BY Name ORDER BY Date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_volume
+FROM daily_quotes WHERE Date IS NOT NULL"""
+
+QUOTES_SORTED_DESCENDING_SQL = """SELECT Name, Date, Close FROM daily_quotes ORDER BY Name DESC NULLS LAST, Date DESC NULLS LAST"""
+
+TICKER_YEARLY_VOLUME_SQL = f"""
+SELECT Name, {_YEAR} AS Year, CAST(sum(Volume) AS BIGINT) AS volume, count(DISTINCT Date) AS days FROM daily_quotes GROUP BY 1, 2"""
+
+QUOTE_DUPLICATE_ROWS_SQL = """
+SELECT Name, Date, count(*) AS copies, count(DISTINCT source_file) AS files,
+  count(DISTINCT struct_pack(o := Open, h := High, l := Low, c := Close, a := AdjClose, v := Volume)) > 1 AS conflicting
+FROM daily_quotes WHERE Name IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""

@@ -17,6 +17,7 @@ from riverbank.operators.nested import expand_struct, flatten_invoice_lines, pro
 from riverbank.operators.quality import invoice_quarantine_reason, quarantine
 from riverbank.operators.sketches import approx_distinct_by, approx_quantiles_by
 from riverbank.operators.windows import tumbling_window
+from riverbank.plans import sqlparts
 from riverbank.schemas import INVOICE, INVOICE_LINE, subset
 from riverbank.sources.tables import read_table
 
@@ -264,3 +265,129 @@ def invoice_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("file_name", "line_no", reason.alias("reason"), F.col("value").alias("line")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB, over the stored tables) stating what the queries return.
+
+_I = sqlparts.parsed_invoices()
+_LINES = sqlparts.invoice_lines(f"({_I})")
+_POINTS = (
+    f"CASE WHEN {sqlparts.round_half_up('TotalAmount * 0.2', 0)} BETWEEN -2147483648 AND 2147483647 "
+    f"THEN CAST({sqlparts.round_half_up('TotalAmount * 0.2', 0)} AS INTEGER) END"
+)
+_ADDRESS = ", ".join(f"{sqlparts.json_string('addr', f)} AS {f}" for f in ("City", "State", "PinCode"))
+_DATE = sqlparts.utc_date_of_millis("CreatedTime")
+
+FLATTENED_LINES_SQL = _LINES
+
+PROJECTED_COLUMNS_SQL = """SELECT "partition", "offset", timestamp AS broker_time FROM invoice_messages"""
+
+NESTED_ADDRESS_SQL = f"""SELECT "partition", "offset", {_ADDRESS} FROM ({_I})"""
+
+FLAT_INVOICE_FIELDS_SQL = f"""
+SELECT "partition", "offset", {", ".join(name for name, _ in sqlparts.INVOICE_TYPES)} FROM ({_I})"""
+
+DECODED_TEXT_SQL = """SELECT "partition", "offset", decode(key) AS key_text, decode(value) AS value_text FROM invoice_messages"""
+
+INVOICES_PER_STORE_SQL = f"""SELECT StoreID, count(*) AS count FROM ({_I}) GROUP BY StoreID"""
+
+NOTICE_STRUCT_SQL = f"""
+SELECT "partition", "offset",
+  struct_pack(CustomerCardNo := CustomerCardNo, TotalAmount := TotalAmount, LoyalityPointEarned := {_POINTS}) AS notice
+FROM ({_I})"""
+
+POINTS_AS_INT_SQL = f"""SELECT "partition", "offset", TotalAmount, {_POINTS} AS points FROM ({_I})"""
+
+_CREATED_WINDOW = "timezone('UTC', make_timestamp(CAST(floor(CreatedTime / 900000) * 900000000 AS BIGINT)))"
+
+INVOICE_WINDOWS_SQL = f"""
+SELECT {_CREATED_WINDOW} AS start, {_CREATED_WINDOW} + INTERVAL 15 MINUTE AS "end",
+  count(*) AS invoices, sum(TotalAmount) AS total_amount
+FROM ({_I}) WHERE CreatedTime IS NOT NULL GROUP BY 1"""
+
+LOYALTY_POINTS_BY_CARD_SQL = f"""
+SELECT CustomerCardNo, count(*) AS notices, CAST(sum({_POINTS}) AS BIGINT) AS points FROM ({_I}) GROUP BY CustomerCardNo"""
+
+STORE_DAILY_SALES_SQL = f"""
+SELECT StoreID, {_DATE} AS sales_date, count(*) AS invoices, sum(TotalAmount) AS total_amount FROM ({_I}) GROUP BY 1, 2"""
+
+ITEM_SALES_BY_DAY_SQL = f"""
+SELECT ItemCode, {_DATE} AS sales_date, count(*) AS lines, CAST(sum(ItemQty) AS BIGINT) AS quantity, sum(TotalValue) AS value
+FROM ({_LINES}) GROUP BY 1, 2"""
+
+DELIVERY_DESTINATIONS_SQL = f"""
+SELECT State, City, count(*) AS deliveries FROM (SELECT {_ADDRESS} FROM ({_I}) WHERE DeliveryType = 'HOME-DELIVERY') GROUP BY 1, 2"""
+
+INVOICE_TAX_TOTALS_SQL = f"""
+SELECT StoreID, CAST(date_trunc('month', {_DATE}) AS DATE) AS month, sum(CGST) AS cgst, sum(SGST) AS sgst, sum(CESS) AS cess
+FROM ({_I}) GROUP BY 1, 2"""
+
+REDELIVERED_INVOICES_SQL = f"""
+SELECT InvoiceNumber, count(*) AS records, count(DISTINCT value) AS versions
+FROM ({_I}) WHERE InvoiceNumber IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+STORE_WINDOW_SALES_SQL = f"""
+SELECT StoreID, {_CREATED_WINDOW} AS start, {_CREATED_WINDOW} + INTERVAL 15 MINUTE AS "end",
+  count(*) AS lines, CAST(sum(ItemQty) AS BIGINT) AS quantity, sum(TotalValue) AS value
+FROM ({_LINES}) WHERE CreatedTime IS NOT NULL GROUP BY 1, 2, 3"""
+
+LINES_BY_DATE_SQL = f"""SELECT *, {_DATE} AS invoice_date FROM ({_LINES})"""
+
+
+def _present(doc: str, field: str) -> str:
+    p = sqlparts.path(field)
+    return f"coalesce(json_type({doc}, {p}) <> 'NULL', false)"
+
+
+def _wrong_type(doc: str) -> str:
+    """A declared field holding a JSON type its declared type cannot take."""
+    terms = [
+        f"({_present(doc, name)} AND {sqlparts.typed(kind, doc, name)} IS NULL)"
+        for name, kind in sqlparts.INVOICE_TYPES
+        if kind != "string"
+    ]
+    terms.append(f"({_present(doc, 'DeliveryAddress')} AND json_type({doc}, '$.\"DeliveryAddress\"') <> 'OBJECT')")
+    terms.append(f"({_present(doc, 'InvoiceLineItems')} AND {sqlparts.json_object_list(doc, 'InvoiceLineItems')} IS NULL)")
+    item_terms = " OR ".join(
+        f"({_present('e', name)} AND {sqlparts.typed(kind, 'e', name)} IS NULL)" for name, kind in sqlparts.ITEM_TYPES if kind != "string"
+    )
+    items = sqlparts.json_object_list(doc, "InvoiceLineItems")
+    terms.append(f"coalesce(list_bool_or(list_transform({items}, lambda e: json_type(e) = 'OBJECT' AND ({item_terms}))), false)")
+    return " OR ".join(terms)
+
+
+def _quarantine_reason(text: str, value_checks: bool) -> str:
+    doc = sqlparts.object_doc(text)
+    head = "WHEN value IS NULL THEN 'null_value' WHEN octet_length(value) = 0 THEN 'empty_value'" if value_checks else ""
+    return f"""CASE {head}
+    WHEN {doc} IS NULL THEN 'malformed_json'
+    WHEN {_wrong_type(doc)} THEN 'wrong_type'
+    WHEN {sqlparts.json_string(doc, 'InvoiceNumber')} IS NULL THEN 'no_invoice_number' END"""
+
+
+INVOICE_PARSE_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", reason, value_text FROM (
+  SELECT "partition", "offset", decode(value) AS value_text, {_quarantine_reason('decode(value)', True)} AS reason
+  FROM invoice_messages) WHERE reason IS NOT NULL"""
+
+INVOICE_FILE_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, reason, value AS line FROM (
+  SELECT *, {_quarantine_reason('line_text', False)} AS reason
+  FROM (SELECT *, regexp_replace(value, '\\r$', '') AS line_text FROM invoice_files)
+  WHERE NOT regexp_full_match(line_text, '\\s*')) WHERE reason IS NOT NULL"""
+
+_FILE_RECORDS = sqlparts.parsed_invoices(
+    "(SELECT NULL AS \"partition\", NULL AS \"offset\", NULL AS timestamp, encode(regexp_replace(value, '\\r$', '')) AS value "
+    "FROM invoice_files WHERE NOT regexp_full_match(regexp_replace(value, '\\r$', ''), '\\s*'))"
+)
+FLATTENED_FILE_LINES_SQL = sqlparts.invoice_lines(f"({_FILE_RECORDS})")
+
+TOPIC_RECORDS_SQL = """SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM invoice_messages"""
+
+_ITEM_STRUCT = ", ".join(f"{name} := {sqlparts.typed(kind, 'e', name)}" for name, kind in sqlparts.ITEM_TYPES)
+_ADDRESS_STRUCT = ", ".join(f"{name} := {sqlparts.typed(kind, 'addr', name)}" for name, kind in sqlparts.ADDRESS_TYPES)
+FILE_RECORDS_SQL = f"""
+SELECT {", ".join(name for name, _ in sqlparts.INVOICE_TYPES)},
+  CASE WHEN addr IS NOT NULL THEN struct_pack({_ADDRESS_STRUCT}) END AS DeliveryAddress,
+  list_transform(items, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN struct_pack({_ITEM_STRUCT}) END) AS InvoiceLineItems
+FROM ({_FILE_RECORDS})"""

@@ -16,6 +16,7 @@ from riverbank.operators.aggregates import conditional_sums, sum_as_long, with_b
 from riverbank.operators.nested import expand_struct
 from riverbank.operators.quality import quarantine, trade_quarantine_reason
 from riverbank.operators.windows import buy_sell_totals, running_net_position
+from riverbank.plans import sqlparts
 from riverbank.schemas import TRADE
 from riverbank.sources.tables import read_table
 
@@ -130,3 +131,92 @@ def trade_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = _messages(spark, tables_dir)
     return quarantine(msgs, trade_quarantine_reason(F.col("value"), TIME_PATTERN))
+
+
+# Reference SQL (DuckDB, over the stored tables) stating what the queries return.
+
+_T = sqlparts.parsed_trades()
+_KEPT = f"""SELECT *, {sqlparts.strict_utc_time('CreatedTime')} AS created_at,
+  CASE WHEN Type = 'BUY' THEN Amount ELSE 0 END AS Buy,
+  CASE WHEN Type = 'SELL' THEN Amount ELSE 0 END AS Sell
+FROM ({_T})"""
+
+PARSED_TRADE_STRUCT_SQL = f"""
+SELECT "partition", "offset",
+  CASE WHEN value IS NULL OR regexp_full_match(txt, '\\s*') THEN NULL
+       ELSE struct_pack(CreatedTime := CreatedTime, Type := Type, Amount := Amount, BrokerCode := BrokerCode) END AS trade
+FROM ({_T})"""
+
+EXPANDED_TRADES_SQL = f"""SELECT "partition", "offset", CreatedTime, Type, Amount, BrokerCode FROM ({_T})"""
+
+DERIVED_TRADE_COLUMNS_SQL = f"""
+SELECT "partition", "offset", created_at AS CreatedTime, Type, Amount, BrokerCode, Buy, Sell FROM ({_KEPT})"""
+
+ROUTED_AMOUNTS_SQL = f"""SELECT "partition", "offset", Type, Amount, Buy, Sell FROM ({_KEPT})"""
+
+BROKER_TOTALS_SQL = f"""
+SELECT BrokerCode, CAST(sum(Buy) AS BIGINT) AS TotalBuy, CAST(sum(Sell) AS BIGINT) AS TotalSell
+FROM ({_KEPT}) GROUP BY BrokerCode"""
+
+PARSED_TRADE_TIMES_SQL = f"""SELECT "partition", "offset", CreatedTime, created_at FROM ({_KEPT})"""
+
+_WINDOW_START = sqlparts.window_start("created_at", 900)
+
+TRADE_WINDOW_TOTALS_SQL = f"""
+SELECT {_WINDOW_START} AS start, {_WINDOW_START} + INTERVAL 15 MINUTE AS "end",
+  CAST(sum(Buy) AS BIGINT) AS TotalBuy, CAST(sum(Sell) AS BIGINT) AS TotalSell
+FROM ({_KEPT}) WHERE created_at IS NOT NULL GROUP BY 1"""
+
+TRADE_WINDOWS_BY_BROKER_SQL = f"""
+SELECT BrokerCode, {_WINDOW_START} AS start, {_WINDOW_START} + INTERVAL 15 MINUTE AS "end",
+  CAST(sum(Buy) AS BIGINT) AS TotalBuy, CAST(sum(Sell) AS BIGINT) AS TotalSell
+FROM ({_KEPT}) WHERE created_at IS NOT NULL GROUP BY 1, 2"""
+
+
+def _running_sql(totals: str, partition: str = "") -> str:
+    over = f"(PARTITION BY {partition} ORDER BY \"end\" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)" if partition else (
+        "(ORDER BY \"end\" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    )
+    keys = f"{partition}, " if partition else ""
+    return f"""
+SELECT {keys}start, "end", TotalBuy, TotalSell, RunningBuy, RunningSell, RunningBuy - RunningSell AS NetValue
+FROM (SELECT *, CAST(sum(TotalBuy) OVER {over} AS BIGINT) AS RunningBuy,
+                CAST(sum(TotalSell) OVER {over} AS BIGINT) AS RunningSell FROM ({totals}))"""
+
+
+RUNNING_NET_POSITION_SQL = _running_sql(TRADE_WINDOW_TOTALS_SQL)
+RUNNING_NET_POSITION_BY_BROKER_SQL = _running_sql(TRADE_WINDOWS_BY_BROKER_SQL, "BrokerCode")
+
+BROKER_DAILY_NET_POSITION_SQL = f"""
+SELECT BrokerCode, trade_date, TotalBuy, TotalSell, TotalBuy - TotalSell AS NetValue FROM (
+  SELECT BrokerCode, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS trade_date,
+    CAST(sum(Buy) AS BIGINT) AS TotalBuy, CAST(sum(Sell) AS BIGINT) AS TotalSell
+  FROM ({_KEPT}) WHERE created_at IS NOT NULL GROUP BY 1, 2)"""
+
+TRADE_LATENESS_SQL = f"""
+SELECT "partition", "offset", created_at, timestamp AS broker_time,
+  (epoch_us(timestamp) - epoch_us(created_at)) / 1000000.0 AS delay_seconds
+FROM ({_KEPT}) WHERE created_at IS NOT NULL"""
+
+LATE_WINDOW_REVISIONS_SQL = f"""
+SELECT {_WINDOW_START} AS start, {_WINDOW_START} + INTERVAL 15 MINUTE AS "end",
+  CAST(sum(Buy) AS BIGINT) AS TotalBuy, CAST(sum(Sell) AS BIGINT) AS TotalSell,
+  count(DISTINCT CAST(timestamp AT TIME ZONE 'UTC' AS DATE)) AS emits
+FROM ({_KEPT}) WHERE created_at IS NOT NULL GROUP BY 1"""
+
+_STRING_FIELD_HOLDS_STRUCTURE = " OR ".join(
+    f"coalesce(json_type(doc, {sqlparts.path(f)}) IN ('OBJECT', 'ARRAY'), false)" for f in ("CreatedTime", "Type", "BrokerCode")
+)
+
+TRADE_PARSE_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", reason, txt AS value_text FROM (
+  SELECT *, CASE
+    WHEN value IS NULL OR octet_length(value) = 0 THEN 'null_value'
+    WHEN doc IS NULL THEN 'malformed_json'
+    WHEN (json_type(doc, '$."Amount"') IS NOT NULL AND json_type(doc, '$."Amount"') <> 'NULL' AND Amount IS NULL)
+      OR {_STRING_FIELD_HOLDS_STRUCTURE} THEN 'wrong_type'
+    WHEN created_at IS NULL THEN 'bad_time'
+    WHEN Type IS NULL OR Type NOT IN ('BUY', 'SELL') THEN 'bad_type'
+    WHEN Amount IS NULL THEN 'no_amount'
+  END AS reason FROM ({_KEPT}))
+WHERE reason IS NOT NULL"""

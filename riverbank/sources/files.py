@@ -5,8 +5,10 @@ finished files in the checkpoint, so a restart does not read them again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riverbank.functions.messages import parse_json
 from riverbank.schemas import INVOICE, QUOTE_CSV
 
 
@@ -35,19 +37,23 @@ def read_json_files(
 ) -> DataFrame:
     """Stream JSON-lines files with a declared schema, one row per record.
 
-    Blank lines are skipped; a malformed line gives a row of NULLs. With
-    ``infer_schema`` the schema is inferred once from the files already there,
-    with a bounded read, and then fixed for the life of the stream.
+    Lines are read as text and parsed with :func:`riverbank.functions.parse_json`,
+    so every line follows the same rules as a message payload. Empty and
+    white-space-only lines are skipped; a malformed line gives a row of NULLs.
+    With ``infer_schema`` the schema is inferred once from the files already
+    there, with a bounded read, and then fixed for the life of the stream.
     """
     if infer_schema:
         batch = spark.read
         if glob:
             batch = batch.option("pathGlobFilter", glob)
         schema = batch.json(folder).schema
-    reader = _limit(spark.readStream.schema(schema).option("recursiveFileLookup", True), max_files_per_trigger)
+    reader = _limit(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.json(folder)
+    lines = reader.text(folder)
+    records = lines.where(~F.col("value").rlike(r"^\s*$")).select(parse_json("value", schema).alias("record"))
+    return records.select("record.*")
 
 
 def read_csv_files(
