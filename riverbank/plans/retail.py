@@ -71,7 +71,7 @@ def keyed_lines_json(lines: DataFrame) -> DataFrame:
 
 def keyed_lines_avro(lines: DataFrame) -> DataFrame:
     """Each flattened line as a message: invoice number key, whole row as a bare Avro record."""
-    row = F.struct(*[F.col(f.name).cast(f.dataType) for f in INVOICE_LINE.fields])
+    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in INVOICE_LINE.fields])
     return lines.select(F.col("InvoiceNumber").alias("key"), avro_record(row, INVOICE_LINE).alias("value"))
 
 
