@@ -23,10 +23,6 @@ def payload_text(c) -> Column:
     return _col(c).cast("string")
 
 
-def _nested(schema: StructType) -> bool:
-    return any(isinstance(f.dataType, (StructType, ArrayType, MapType)) for f in schema.fields)
-
-
 def null_struct(schema: StructType) -> Column:
     """A non-NULL struct of ``schema`` whose fields are all NULL."""
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -42,15 +38,22 @@ def parse_json(text, schema: StructType) -> Column:
 
     When the schema has nested fields, the parser would keep the fields it
     read before a syntax error deep inside a document (a truncated item
-    list, say). A cheap second tokenisation (``json_object_keys``, NULL unless
-    the text is one well-formed object) turns such documents into all-NULL
-    structs, as for any other malformed text.
+    list, say); the nested field where the error struck is then NULL. Only
+    for such rows, a second tokenisation (``json_object_keys``, NULL unless
+    the text is one well-formed object) decides, and a malformed document
+    becomes an all-NULL struct, as for any other malformed text.
     """
     t = _col(text)
     parsed = F.from_json(t, schema)
-    if not _nested(schema):
+    nested = [f.name for f in schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
+    if not nested:
         return parsed
-    return F.when(parsed.isNull(), parsed).when(F.json_object_keys(t).isNull(), null_struct(schema)).otherwise(parsed)
+    suspect = None
+    for name in nested:
+        term = parsed.getField(name).isNull()
+        suspect = term if suspect is None else suspect | term
+    broken = suspect & F.json_object_keys(t).isNull()
+    return F.when(parsed.isNull(), parsed).when(broken, null_struct(schema)).otherwise(parsed)
 
 
 def encode_json(struct) -> Column:
@@ -58,6 +61,42 @@ def encode_json(struct) -> Column:
     return F.to_json(_col(struct))
 
 
+def evaluate_once(df, exprs: dict, keep=()):
+    """``keep`` columns plus each of ``exprs`` (``{name: column}``), computed once per row.
+
+    The optimizer copies an aliased expression into every filter that later
+    reads it and pushes such filters down, next to the scan; for a JSON parse
+    that means parsing again (once per field read) before any repartition has
+    spread the work. Expressions computed inside a one-element generator
+    cannot be copied below it, so each is evaluated exactly once, where it
+    stands in the plan.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in exprs.items()]))
+    out = df.select(*keep, F.posexplode_outer(packed).alias("__pos", "__once"))
+    return out.select(*keep, *[F.col("__once").getField(n).alias(n) for n in exprs])
+
+
+def with_parsed_json(df, text, schema: StructType, name: str, keep=()):
+    """``keep`` columns plus ``name``, the text parsed as by :func:`parse_json`, parsed once per row.
+
+    The parse is evaluated once (see :func:`evaluate_once`), and the
+    malformed-document guard reads its result, so filters on parsed fields
+    and field reads never cause a second parse.
+    """
+    parsed = evaluate_once(df, {name: F.from_json(_col(text), schema), "__text": _col(text)}, keep)
+    nested = [f.name for f in schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
+    if not nested:
+        return parsed.drop("__text")
+    value = F.col(name)
+    suspect = None
+    for field in nested:
+        term = value.getField(field).isNull()
+        suspect = term if suspect is None else suspect | term
+    broken = suspect & F.json_object_keys(F.col("__text")).isNull()
+    guarded = F.when(value.isNull(), value).when(broken, null_struct(schema)).otherwise(value)
+    return parsed.select(*keep, guarded.alias(name))
+
+
 def build_struct(*named) -> Column:
     """Pack ``(name, column)`` pairs, or plain column names, into one struct."""
     parts = []

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, DoubleType, StringType, StructField, StructType
 
-from riverbank.functions.messages import decode_utf8, payload_text
+from riverbank.functions.messages import decode_utf8, evaluate_once, payload_text
 from riverbank.functions.times import parse_timestamp_utc
 from riverbank.schemas import INVOICE, TRADE
 
@@ -47,27 +47,27 @@ def _malformed(text_view: Column) -> Column:
     return text_view.isNull() | text_view.getField(CORRUPT).isNotNull()
 
 
-def invoice_quarantine_reason(value: Column) -> Column:
-    """The first failing reason of an invoice payload, or NULL when it passes.
+def _parsed_views(df: DataFrame, value_col: str, views: dict, keep) -> DataFrame:
+    """``keep``, the value and each parsed view as a column, in a projection of their own.
 
-    Reasons, in order: null_value, empty_value, malformed_json, wrong_type,
-    no_invoice_number. A number in a string field and JSON null are fine.
+    Each view is parsed once per row (see :func:`evaluate_once`), however many
+    of its fields the rules read.
     """
-    text = payload_text(value)
-    typed = F.from_json(text, INVOICE)
-    flat = F.from_json(text, _text_view(INVOICE), {"columnNameOfCorruptRecord": CORRUPT})
-    items_type = INVOICE["InvoiceLineItems"].dataType
-    item_text = F.from_json(text, StructType([StructField("InvoiceLineItems", _leaf_text_view(items_type), True)]))
+    text = payload_text(value_col)
+    exprs = {"__value": F.col(value_col), **{name: expr(text) for name, expr in views.items()}}
+    return evaluate_once(df, exprs, keep)
 
+
+def invoice_reason(value: Column, typed: Column, flat: Column, item_text: Column) -> Column:
+    """The first failing reason from the parsed views of an invoice payload, or NULL."""
     wrong = None
     for field in INVOICE.fields:
         if isinstance(field.dataType, _NUMERIC) or field.name in ("DeliveryAddress", "InvoiceLineItems"):
             term = _mismatch(flat.getField(field.name), typed.getField(field.name))
             wrong = term if wrong is None else wrong | term
+    items_type = INVOICE["InvoiceLineItems"].dataType
     numeric_item_fields = [f.name for f in items_type.elementType.fields if isinstance(f.dataType, _NUMERIC)]
-    pairs = F.arrays_zip(
-        typed.getField("InvoiceLineItems").alias("t"), item_text.getField("InvoiceLineItems").alias("s")
-    )
+    pairs = F.arrays_zip(typed.getField("InvoiceLineItems").alias("t"), item_text.getField("InvoiceLineItems").alias("s"))
 
     def bad_item(x):
         cond = _mismatch(x["s"], x["t"])
@@ -87,47 +87,69 @@ def invoice_quarantine_reason(value: Column) -> Column:
     )
 
 
+def with_invoice_reason(df: DataFrame, value_col: str = "value", keep=()) -> DataFrame:
+    """``keep``, ``value`` and ``reason``: why an invoice payload fails, NULL when it passes.
+
+    Reasons, in order: null_value, empty_value, malformed_json, wrong_type,
+    no_invoice_number. A number in a string field and JSON null are fine.
+    """
+    items_type = INVOICE["InvoiceLineItems"].dataType
+    item_view = StructType([StructField("InvoiceLineItems", _leaf_text_view(items_type), True)])
+    views = {
+        "__typed": lambda t: F.from_json(t, INVOICE),
+        "__flat": lambda t: F.from_json(t, _text_view(INVOICE), {"columnNameOfCorruptRecord": CORRUPT}),
+        "__items": lambda t: F.from_json(t, item_view),
+    }
+    parsed = _parsed_views(df, value_col, views, keep)
+    reason = invoice_reason(F.col("__value"), F.col("__typed"), F.col("__flat"), F.col("__items"))
+    return parsed.select(*keep, F.col("__value").alias(value_col), reason.alias("reason"))
+
+
 def _json_kind(doc: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
 
 
-def trade_quarantine_reason(value: Column, time_pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """The first reason the trade window totals would drop or zero a record, or NULL.
-
-    Reasons, in order: null_value (NULL or empty), malformed_json, wrong_type,
-    bad_time, bad_type (not exactly BUY or SELL), no_amount.
-    """
-    text = payload_text(value)
-    typed = F.from_json(text, TRADE)
-    flat = F.from_json(text, _text_view(TRADE), {"columnNameOfCorruptRecord": CORRUPT})
-    doc = F.try_parse_json(text)
+def trade_reason(value: Column, typed: Column, flat: Column, doc: Column, time_pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """The first reason, from the parsed views of a trade payload, that the window totals would drop or zero it."""
     wrong = _mismatch(flat.getField("Amount"), typed.getField("Amount"))
     for field in TRADE.fields:
         if isinstance(field.dataType, StringType):
             kind = _json_kind(doc, field.name)
             wrong = wrong | F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
-    created = typed.getField("CreatedTime")
     trade_type = typed.getField("Type")
     return _first_reason(
         [
             ("null_value", value.isNull() | (F.octet_length(value) == 0)),
             ("malformed_json", _malformed(flat)),
             ("wrong_type", wrong),
-            ("bad_time", parse_timestamp_utc(created, time_pattern).isNull()),
+            ("bad_time", parse_timestamp_utc(typed.getField("CreatedTime"), time_pattern).isNull()),
             ("bad_type", ~F.coalesce(trade_type.isin("BUY", "SELL"), F.lit(False))),
             ("no_amount", typed.getField("Amount").isNull()),
         ]
     )
 
 
-def quarantine(df: DataFrame, reason: Column, keep=("partition", "offset"), value_col: str = "value") -> DataFrame:
+def with_trade_reason(df: DataFrame, value_col: str = "value", keep=(), time_pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """``keep``, ``value`` and ``reason``: why a trade would be dropped or zeroed, NULL when it passes.
+
+    Reasons, in order: null_value (NULL or empty), malformed_json, wrong_type,
+    bad_time, bad_type (not exactly BUY or SELL), no_amount.
+    """
+    views = {
+        "__typed": lambda t: F.from_json(t, TRADE),
+        "__flat": lambda t: F.from_json(t, _text_view(TRADE), {"columnNameOfCorruptRecord": CORRUPT}),
+        "__doc": lambda t: F.try_parse_json(t),
+    }
+    parsed = _parsed_views(df, value_col, views, keep)
+    reason = trade_reason(F.col("__value"), F.col("__typed"), F.col("__flat"), F.col("__doc"), time_pattern)
+    return parsed.select(*keep, F.col("__value").alias(value_col), reason.alias("reason"))
+
+
+def quarantine(checked: DataFrame, keep=("partition", "offset"), value_col: str = "value") -> DataFrame:
     """Records that fail, with their reason and their payload as UTF-8 text."""
-    return (
-        df.select(*keep, reason.alias("reason"), decode_utf8(value_col).alias("value_text"))
-        .where(F.col("reason").isNotNull())
-    )
+    return checked.where(F.col("reason").isNotNull()).select(*keep, "reason", decode_utf8(value_col).alias("value_text"))
 
 
-def passing(df: DataFrame, reason: Column) -> DataFrame:
-    """The records that pass, unchanged."""
-    return df.where(reason.isNull())
+def passing(checked: DataFrame) -> DataFrame:
+    """The records that pass, without the reason column."""
+    return checked.where(F.col("reason").isNull()).drop("reason")

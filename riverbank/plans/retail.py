@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.functions.avro import avro_record
-from riverbank.functions.messages import build_struct, decode_utf8, encode_json, parse_json, payload_text
+from riverbank.functions.messages import build_struct, decode_utf8, encode_json, parse_json, payload_text, with_parsed_json
 from riverbank.functions.numbers import loyalty_points
 from riverbank.functions.times import epoch_millis_to_date, epoch_millis_to_timestamp
 from riverbank.operators.aggregates import count_by_key
 from riverbank.operators.nested import expand_struct, flatten_invoice_lines, project_nested
-from riverbank.operators.quality import invoice_quarantine_reason, quarantine
+from riverbank.operators.quality import quarantine, with_invoice_reason
 from riverbank.operators.sketches import approx_distinct_by, approx_quantiles_by
 from riverbank.operators.windows import tumbling_window
 from riverbank.plans import sqlparts
@@ -33,7 +33,7 @@ NOTICE_FIELDS = ["InvoiceNumber", "CustomerCardNo", "TotalAmount"]
 def parse_invoices(messages: DataFrame, fields=None, keep=()) -> DataFrame:
     """Parse each message's value into column ``invoice``; ``fields`` limits the schema."""
     schema = INVOICE if fields is None else subset(INVOICE, fields)
-    return messages.select(*keep, parse_json(payload_text("value"), schema).alias("invoice"))
+    return with_parsed_json(messages, payload_text("value"), schema, "invoice", keep)
 
 
 def invoice_lines(messages: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def with_invoice_date(lines: DataFrame) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str, columns=("partition", "offset", "value")) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES, list(columns))
+    return read_table(spark, tables_dir, MESSAGES, list(columns), spread=True)
 
 
 def flatten_invoice_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,8 +159,7 @@ def invoice_windows(spark: SparkSession, tables_dir: str, duration: str = "15 mi
 
 
 def invoice_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = _messages(spark, tables_dir)
-    return quarantine(msgs, invoice_quarantine_reason(F.col("value")))
+    return quarantine(with_invoice_reason(_messages(spark, tables_dir), "value", RECORD_KEY))
 
 
 def loyalty_points_by_card(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,13 +257,10 @@ def invoice_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Blank lines are neither passed nor set aside; copies of a file are checked again.
     """
-    lines = read_table(spark, tables_dir, "invoice_files", ["file_name", "line_no", "value"])
-    text = file_line_text()
-    reason = invoice_quarantine_reason(text)
-    checked = lines.where(~text.rlike(r"^\s*$"))
-    return checked.select("file_name", "line_no", reason.alias("reason"), F.col("value").alias("line")).where(
-        F.col("reason").isNotNull()
-    )
+    lines = read_table(spark, tables_dir, "invoice_files", ["file_name", "line_no", "value"], spread=True)
+    text = lines.select("file_name", "line_no", F.col("value").alias("line"), file_line_text().alias("text"))
+    checked = with_invoice_reason(text.where(~F.col("text").rlike(r"^\s*$")), "text", ["file_name", "line_no", "line"])
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.

@@ -34,7 +34,7 @@ def word_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
-    return read_table(spark, tables_dir, LINES, list(columns))
+    return read_table(spark, tables_dir, LINES, list(columns), spread=True)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

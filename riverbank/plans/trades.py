@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.functions.avro import avro_record
-from riverbank.functions.messages import encode_json, parse_json, payload_text
+from riverbank.functions.messages import encode_json, payload_text, with_parsed_json
 from riverbank.functions.times import parse_timestamp_utc, utc_date
 from riverbank.operators.aggregates import conditional_sums, sum_as_long, with_buy_sell
 from riverbank.operators.nested import expand_struct
-from riverbank.operators.quality import quarantine, trade_quarantine_reason
+from riverbank.operators.quality import quarantine, with_trade_reason
 from riverbank.operators.windows import buy_sell_totals, running_net_position
 from riverbank.plans import sqlparts
 from riverbank.schemas import TRADE
@@ -31,7 +31,7 @@ TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 def parse_trades(messages: DataFrame, keep=()) -> DataFrame:
     """Parse each message's value into column ``trade``."""
-    return messages.select(*keep, parse_json(payload_text("value"), TRADE).alias("trade"))
+    return with_parsed_json(messages, payload_text("value"), TRADE, "trade", keep)
 
 
 def trade_rows(messages: DataFrame, keep=()) -> DataFrame:
@@ -54,7 +54,7 @@ def window_totals(messages: DataFrame, keys=(), duration: str = WINDOW) -> DataF
 
 
 def _messages(spark: SparkSession, tables_dir: str, columns=("partition", "offset", "value")) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES, list(columns))
+    return read_table(spark, tables_dir, MESSAGES, list(columns), spread=True)
 
 
 def trade_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +129,7 @@ def trade_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = _messages(spark, tables_dir)
-    return quarantine(msgs, trade_quarantine_reason(F.col("value"), TIME_PATTERN))
+    return quarantine(with_trade_reason(_messages(spark, tables_dir), "value", RECORD_KEY, TIME_PATTERN))
 
 
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.

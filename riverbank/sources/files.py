@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverbank.functions.messages import parse_json
+from riverbank.functions.messages import with_parsed_json
 from riverbank.schemas import INVOICE, QUOTE_CSV
 
 
@@ -51,9 +51,8 @@ def read_json_files(
     reader = _limit(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(folder)
-    records = lines.where(~F.col("value").rlike(r"^\s*$")).select(parse_json("value", schema).alias("record"))
-    return records.select("record.*")
+    lines = reader.text(folder).where(~F.col("value").rlike(r"^\s*$"))
+    return with_parsed_json(lines, "value", schema, "record").select("record.*")
 
 
 def read_csv_files(

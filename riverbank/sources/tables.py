@@ -7,7 +7,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
-    """Read table ``name`` from ``folder``; ``columns`` prunes the scan."""
+def read_table(spark: SparkSession, folder: str, name: str, columns=None, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``folder``; ``columns`` prunes the scan.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster's
+    default parallelism (a few large files of one row group each) is dealt
+    round-robin over that many partitions, so that CPU-heavy work after it,
+    such as JSON parsing, uses every core. A large table already has enough
+    scan partitions and is left alone.
+    """
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        df = spread_partitions(df, spark)
+    return df
+
+
+def spread_partitions(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Repartition round-robin up to the default parallelism when the input has fewer partitions."""
+    want = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -22,9 +22,24 @@ def test_no_python_in_json_and_window_plans(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_flatten_uses_inline_generator(spark, sf001):
-    plan = physical(retail.flatten_invoice_messages(spark, sf001))
-    assert "inline" in plan.lower()
+def test_json_is_parsed_once_per_record(spark, sf001):
+    queries = [
+        retail.flatten_invoice_messages,
+        retail.delivery_destinations,
+        retail.invoices_per_store,
+        trades.trade_window_totals,
+        trades.broker_daily_net_position,
+    ]
+    for query in queries:
+        plan = physical(query(spark, sf001))
+        assert plan.count("from_json(") == 1, query.__name__
+
+
+def test_quarantine_parses_each_view_once_and_after_the_spread(spark, sf001):
+    plan = physical(retail.invoice_parse_quarantine(spark, sf001))
+    assert plan.count("from_json(") == 3
+    scan_side = plan[plan.index("Exchange"):]
+    assert "from_json(" not in scan_side
 
 
 def test_aggregates_are_partial_then_final(spark, sf001):

@@ -1,6 +1,4 @@
-from pyspark.sql import functions as F
-
-from riverbank.operators.quality import invoice_quarantine_reason, passing, quarantine, trade_quarantine_reason
+from riverbank.operators.quality import passing, quarantine, with_invoice_reason, with_trade_reason
 from tests.rows import envelope, trade
 
 GOOD_INVOICE = '{"InvoiceNumber":"7","StoreID":123,"TotalAmount":10,"CGST":null,"DeliveryAddress":{"City":"Pune"},"InvoiceLineItems":[{"ItemCode":"a","ItemQty":1,"ItemPrice":2.5}]}'
@@ -29,15 +27,15 @@ INVOICE_CASES = [
 
 def test_invoice_reasons(spark):
     df = envelope(spark, [v for v, _ in INVOICE_CASES])
-    got = [r.reason for r in df.select(invoice_quarantine_reason(F.col("value")).alias("reason")).orderBy("offset").collect()]
+    got = [r.reason for r in with_invoice_reason(df, "value", ["offset"]).orderBy("offset").collect()]
     assert got == [reason for _, reason in INVOICE_CASES]
 
 
 def test_quarantine_and_pass_split_the_records(spark):
     df = envelope(spark, [v for v, _ in INVOICE_CASES])
-    reason = invoice_quarantine_reason(F.col("value"))
-    bad = quarantine(df, reason)
-    good = passing(df, reason)
+    checked = with_invoice_reason(df, "value", ["partition", "offset"])
+    bad = quarantine(checked)
+    good = passing(checked)
     assert bad.count() + good.count() == len(INVOICE_CASES)
     assert sorted(r.offset for r in good.collect()) == [16, 17]
     first = bad.where("offset = 0").first()
@@ -64,5 +62,5 @@ TRADE_CASES = [
 
 def test_trade_reasons(spark):
     df = envelope(spark, [v for v, _ in TRADE_CASES])
-    got = [r.reason for r in df.select(trade_quarantine_reason(F.col("value")).alias("reason")).orderBy("offset").collect()]
+    got = [r.reason for r in with_trade_reason(df, "value", ["offset"]).orderBy("offset").collect()]
     assert got == [reason for _, reason in TRADE_CASES]
