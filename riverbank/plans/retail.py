@@ -373,8 +373,9 @@ SELECT file_name, line_no, reason, value AS line FROM (
   WHERE NOT regexp_full_match(line_text, '\\s*')) WHERE reason IS NOT NULL"""
 
 _FILE_RECORDS = sqlparts.parsed_invoices(
-    "(SELECT NULL AS \"partition\", NULL AS \"offset\", NULL AS timestamp, encode(regexp_replace(value, '\\r$', '')) AS value "
-    "FROM invoice_files WHERE NOT regexp_full_match(regexp_replace(value, '\\r$', ''), '\\s*'))"
+    "(SELECT NULL AS \"partition\", NULL AS \"offset\", NULL AS timestamp, file_name, encode(regexp_replace(value, '\\r$', '')) AS value "
+    "FROM invoice_files WHERE NOT regexp_full_match(regexp_replace(value, '\\r$', ''), '\\s*'))",
+    extra=("file_name",),
 )
 FLATTENED_FILE_LINES_SQL = sqlparts.invoice_lines(f"({_FILE_RECORDS})")
 
@@ -387,3 +388,10 @@ SELECT {", ".join(name for name, _ in sqlparts.INVOICE_TYPES)},
   CASE WHEN addr IS NOT NULL THEN struct_pack({_ADDRESS_STRUCT}) END AS DeliveryAddress,
   list_transform(items, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN struct_pack({_ITEM_STRUCT}) END) AS InvoiceLineItems
 FROM ({_FILE_RECORDS})"""
+
+FILE_INTAKE_SQL = f"""
+SELECT f.file_name, f.batch_id, coalesce(l.item_rows, 0) AS item_rows
+FROM (SELECT file_name, row_number() OVER (ORDER BY landed, file_name) - 1 AS batch_id
+      FROM (SELECT file_name, min(modified_at) AS landed FROM invoice_files GROUP BY 1)) f
+LEFT JOIN (SELECT file_name, count(*) AS item_rows FROM ({sqlparts.invoice_lines(f"({_FILE_RECORDS})", extra=("file_name",))}) GROUP BY 1) l
+ON f.file_name = l.file_name"""

@@ -85,25 +85,27 @@ ITEM_TYPES = [("ItemCode", "string"), ("ItemDescription", "string"), ("ItemPrice
 TRADE_TYPES = [("CreatedTime", "string"), ("Type", "string"), ("Amount", "int"), ("BrokerCode", "string")]
 
 
-def parsed_invoices(source: str = "invoice_messages") -> str:
-    """One row per record: partition, offset, value, the raw text, and every typed invoice field."""
+def parsed_invoices(source: str = "invoice_messages", extra=()) -> str:
+    """One row per record: partition, offset, value, the raw text, ``extra`` columns and every typed invoice field."""
     doc = "doc"
     fields = ",\n  ".join(f"{typed(kind, doc, name)} AS {name}" for name, kind in INVOICE_TYPES)
+    passed = "".join(f"{c}, " for c in extra)
     return f"""
-SELECT "partition", "offset", value, txt, timestamp,
+SELECT "partition", "offset", value, txt, timestamp, {passed}
   {fields},
   {json_object(doc, 'DeliveryAddress')} AS addr,
   {json_object_list(doc, 'InvoiceLineItems')} AS items
 FROM (SELECT *, {object_doc('txt')} AS doc FROM (SELECT *, decode(value) AS txt FROM {source}))"""
 
 
-def invoice_lines(parsed: str = "inv") -> str:
-    """One row per item of each parsed invoice, with the 15 flattened columns."""
+def invoice_lines(parsed: str = "inv", extra=()) -> str:
+    """One row per item of each parsed invoice, with the 15 flattened columns (after any ``extra`` ones)."""
     head = ", ".join(["InvoiceNumber", "CreatedTime", "StoreID", "PosID", "CustomerType", "PaymentMethod", "DeliveryType"])
     addr = ", ".join(f"{typed(kind, 'addr', name)} AS {name}" for name, kind in ADDRESS_TYPES if name in ("City", "State", "PinCode"))
     item = ", ".join(f"{typed(kind, 'item', name)} AS {name}" for name, kind in ITEM_TYPES)
+    passed = "".join(f"{c}, " for c in extra)
     return f"""
-SELECT {head}, {addr}, {item}
+SELECT {passed}{head}, {addr}, {item}
 FROM (SELECT *, CASE WHEN json_type(item0) = 'OBJECT' THEN item0 END AS item
       FROM (SELECT *, UNNEST(items) AS item0 FROM {parsed} WHERE items IS NOT NULL))"""
 

@@ -53,8 +53,9 @@ def window_totals(messages: DataFrame, keys=(), duration: str = WINDOW) -> DataF
 # Queries over a folder of tables.
 
 
-def _messages(spark: SparkSession, tables_dir: str, columns=("partition", "offset", "value")) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES, list(columns), spread=True)
+def _messages(spark: SparkSession, tables_dir: str, columns=("partition", "offset", "value"), spread: bool = False) -> DataFrame:
+    """Trade records; ``spread`` only for the heavier multi-view parse of the quarantine."""
+    return read_table(spark, tables_dir, MESSAGES, list(columns), spread=spread)
 
 
 def trade_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def trade_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(with_trade_reason(_messages(spark, tables_dir), "value", RECORD_KEY, TIME_PATTERN))
+    return quarantine(with_trade_reason(_messages(spark, tables_dir, spread=True), "value", RECORD_KEY, TIME_PATTERN))
 
 
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.
