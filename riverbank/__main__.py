@@ -22,6 +22,8 @@ JOBS = {
     "trade-window-totals": "trade messages to buy and sell totals per 15-minute window",
     "running-net-position": "trade window totals with running buys, sells and net position",
     "yearly-price-range": "quote CSV files to the sorted yearly price range per ticker",
+    "invoice-quarantine": "invoice messages split into quarantined (with a reason) and passed records",
+    "trade-quarantine": "trade messages split into quarantined (with a reason) and passed records",
 }
 
 
@@ -38,6 +40,7 @@ def parse_args(argv=None):
     parser.add_argument("--partition-by-date", action="store_true", help="one output folder per invoice date")
     parser.add_argument("--infer-schema", action="store_true", help="infer the input schema once instead of the declared one")
     parser.add_argument("--name", default=None, help="query name")
+    parser.add_argument("--passed", default=None, help="folder for records that pass (quarantine jobs only; required there)")
     parser.add_argument(
         "--state-partitions",
         type=int,
@@ -63,6 +66,11 @@ def build(spark: SparkSession, args):
         return builder(spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, max_files=args.max_files)
     if args.job == "trade-window-totals":
         return jobs.trade_window_totals_job(spark, *io, trigger=trig, max_files=args.max_files, watermark=args.watermark)
+    if args.job in ("invoice-quarantine", "trade-quarantine"):
+        if not args.passed:
+            raise SystemExit("--passed is required for a quarantine job")
+        builder = jobs.invoice_quarantine_job if args.job == "invoice-quarantine" else jobs.trade_quarantine_job
+        return builder(spark, args.input, args.output, args.passed, args.checkpoint, trigger=trig, max_files=args.max_files)
     if args.job == "running-net-position":
         return jobs.running_net_position_job(spark, *io, trigger=trig, max_files=args.max_files)
     return jobs.yearly_price_range_job(spark, *io, trigger=trig, max_files=args.max_files or 3, infer_schema=args.infer_schema)

@@ -263,6 +263,40 @@ def invoice_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
+
+def latest_invoice_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per invoice number: its latest record (highest broker time, then partition and
+    offset) and how many records carried it, so that reports can count each invoice once.
+
+    A partial ``max_by`` aggregate keeps one candidate per number and task before the shuffle.
+    """
+    msgs = _messages(spark, tables_dir, ["partition", "offset", "timestamp", "value"])
+    parsed = parse_invoices(msgs, ["InvoiceNumber", "CreatedTime", "StoreID", "TotalAmount"], ["partition", "offset", "timestamp"])
+    inv = F.col("invoice")
+    record = F.struct(
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp").alias("broker_time"),
+        inv.getField("CreatedTime").alias("CreatedTime"),
+        inv.getField("StoreID").alias("StoreID"),
+        inv.getField("TotalAmount").alias("TotalAmount"),
+    )
+    order = F.struct("timestamp", "partition", "offset")
+    latest = (
+        parsed.where(inv.getField("InvoiceNumber").isNotNull())
+        .groupBy(inv.getField("InvoiceNumber").alias("InvoiceNumber"))
+        .agg(F.max_by(record, order).alias("latest"), F.count(F.lit(1)).alias("records"))
+    )
+    return latest.select("InvoiceNumber", "latest.*", "records")
+
+
+def store_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice records and their total amount per store and payment method, redeliveries included."""
+    parsed = parse_invoices(_messages(spark, tables_dir, ["value"]), ["StoreID", "PaymentMethod", "TotalAmount"])
+    return parsed.groupBy(
+        F.col("invoice.StoreID").alias("StoreID"), F.col("invoice.PaymentMethod").alias("PaymentMethod")
+    ).agg(F.count(F.lit(1)).alias("invoices"), F.sum("invoice.TotalAmount").alias("total_amount"))
+
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.
 
 _I = sqlparts.parsed_invoices()
@@ -395,3 +429,12 @@ FROM (SELECT file_name, row_number() OVER (ORDER BY landed, file_name) - 1 AS ba
       FROM (SELECT file_name, min(modified_at) AS landed FROM invoice_files GROUP BY 1)) f
 LEFT JOIN (SELECT file_name, count(*) AS item_rows FROM ({sqlparts.invoice_lines(f"({_FILE_RECORDS})", extra=("file_name",))}) GROUP BY 1) l
 ON f.file_name = l.file_name"""
+
+LATEST_INVOICE_VERSIONS_SQL = f"""
+SELECT InvoiceNumber, "partition", "offset", timestamp AS broker_time, CreatedTime, StoreID, TotalAmount, records FROM (
+  SELECT *, row_number() OVER (PARTITION BY InvoiceNumber ORDER BY timestamp DESC, "partition" DESC, "offset" DESC) AS rank,
+    count(*) OVER (PARTITION BY InvoiceNumber) AS records
+  FROM ({_I}) WHERE InvoiceNumber IS NOT NULL) WHERE rank = 1"""
+
+STORE_PAYMENT_MIX_SQL = f"""
+SELECT StoreID, PaymentMethod, count(*) AS invoices, sum(TotalAmount) AS total_amount FROM ({_I}) GROUP BY 1, 2"""

@@ -133,6 +133,21 @@ def trade_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(with_trade_reason(_messages(spark, tables_dir, spread=True), "value", RECORD_KEY, TIME_PATTERN))
 
 
+
+def broker_window_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each broker's buy and sell totals per 15-minute window and its share of the window's volume.
+
+    Volume is TotalBuy plus TotalSell (NULL totals as 0); the share is NULL when the window's
+    volume is 0. Window volumes are one row per window, joined back on the window start.
+    """
+    by_broker = trade_windows_by_broker(spark, tables_dir).withColumn(
+        "volume", F.coalesce(F.col("TotalBuy"), F.lit(0)) + F.coalesce(F.col("TotalSell"), F.lit(0))
+    )
+    per_window = by_broker.groupBy("start").agg(F.sum("volume").alias("window_volume"))
+    joined = by_broker.join(per_window, "start")
+    share = F.try_divide(F.col("volume").cast("double"), F.col("window_volume").cast("double"))
+    return joined.select("BrokerCode", "start", "end", "TotalBuy", "TotalSell", "volume", share.alias("share"))
+
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.
 
 _T = sqlparts.parsed_trades()
@@ -220,3 +235,8 @@ SELECT "partition", "offset", reason, txt AS value_text FROM (
     WHEN Amount IS NULL THEN 'no_amount'
   END AS reason FROM ({_KEPT}))
 WHERE reason IS NOT NULL"""
+
+BROKER_WINDOW_SHARE_SQL = f"""
+SELECT BrokerCode, start, "end", TotalBuy, TotalSell, volume,
+  CAST(volume AS DOUBLE) / NULLIF(sum(volume) OVER (PARTITION BY start), 0) AS share
+FROM (SELECT *, coalesce(TotalBuy, 0) + coalesce(TotalSell, 0) AS volume FROM ({TRADE_WINDOWS_BY_BROKER_SQL}))"""

@@ -51,6 +51,9 @@ CASES = [
     (retail.store_window_sales, retail.STORE_WINDOW_SALES_SQL),
     (retail.invoice_parse_quarantine, retail.INVOICE_PARSE_QUARANTINE_SQL),
     (retail.invoice_file_quarantine, retail.INVOICE_FILE_QUARANTINE_SQL),
+    (retail.latest_invoice_versions, retail.LATEST_INVOICE_VERSIONS_SQL),
+    (retail.store_payment_mix, retail.STORE_PAYMENT_MIX_SQL),
+    (trades.broker_window_share, trades.BROKER_WINDOW_SHARE_SQL),
 ]
 
 

@@ -142,3 +142,20 @@ def test_watermark_drops_state_and_ignores_very_late_trades(spark, scratch):
 def test_latest_rows_picks_highest_batch(spark):
     df = spark.createDataFrame([(0, "w", 1), (2, "w", 3), (1, "w", 2), (1, "v", 9)], "batch_id long, k string, x int")
     assert {(r.k, r.x) for r in latest_rows(df, ["k"]).collect()} == {("w", 3), ("v", 9)}
+
+
+def test_quarantine_job_splits_each_batch(spark, scratch):
+    from riverbank.schemas import ENVELOPE
+
+    topic = os.path.join(scratch, "topic")
+    good = '{"InvoiceNumber":"1","InvoiceLineItems":[]}'
+    land(envelope(spark, [good, "{broken", None]), topic, "seg-0", 1_000)
+    land(envelope(spark, ['{"StoreID":"S"}', good], start=3), topic, "seg-1", 2_000)
+    bad_dir, ok_dir = os.path.join(scratch, "bad"), os.path.join(scratch, "ok")
+    run_available(jobs.invoice_quarantine_job(spark, topic, bad_dir, ok_dir, os.path.join(scratch, "chk"), max_files=1))
+    bad = {(r.batch_id, r.offset, r.reason) for r in read_batches(spark, bad_dir).collect()}
+    assert bad == {(0, 1, "malformed_json"), (0, 2, "null_value"), (1, 3, "no_invoice_number")}
+    passed = read_batches(spark, ok_dir)
+    assert passed.columns[: len(ENVELOPE.fieldNames())] == ENVELOPE.fieldNames()
+    assert sorted((r.batch_id, r.offset) for r in passed.collect()) == [(0, 0), (1, 4)]
+    assert [bytes(r.value).decode() for r in passed.orderBy("offset").collect()] == [good, good]
