@@ -141,3 +141,5 @@ QUOTE_DUPLICATE_ROWS_SQL = """
 SELECT Name, Date, count(*) AS copies, count(DISTINCT source_file) AS files,
   count(DISTINCT struct_pack(o := Open, h := High, l := Low, c := Close, a := AdjClose, v := Volume)) > 1 AS conflicting
 FROM daily_quotes WHERE Name IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""
+
+QUOTE_ROWS_SQL = """SELECT Date, Open, High, Low, Close, AdjClose AS "Adj Close", Volume, Name FROM daily_quotes"""

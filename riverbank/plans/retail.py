@@ -297,6 +297,15 @@ def store_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("invoice.StoreID").alias("StoreID"), F.col("invoice.PaymentMethod").alias("PaymentMethod")
     ).agg(F.count(F.lit(1)).alias("invoices"), F.sum("invoice.TotalAmount").alias("total_amount"))
 
+
+def invoice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of each invoice's item list, repeating the record's partition, offset
+    and invoice number; a record whose list is NULL, empty or unparsed yields no row."""
+    parsed = parse_invoices(_messages(spark, tables_dir), ["InvoiceNumber", "InvoiceLineItems"], RECORD_KEY)
+    return parsed.select(
+        *RECORD_KEY, F.col("invoice.InvoiceNumber").alias("InvoiceNumber"), F.explode("invoice.InvoiceLineItems").alias("item")
+    )
+
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.
 
 _I = sqlparts.parsed_invoices()
@@ -438,3 +447,8 @@ SELECT InvoiceNumber, "partition", "offset", timestamp AS broker_time, CreatedTi
 
 STORE_PAYMENT_MIX_SQL = f"""
 SELECT StoreID, PaymentMethod, count(*) AS invoices, sum(TotalAmount) AS total_amount FROM ({_I}) GROUP BY 1, 2"""
+
+INVOICE_ITEMS_SQL = f"""
+SELECT "partition", "offset", InvoiceNumber,
+  CASE WHEN json_type(e) = 'OBJECT' THEN struct_pack({_ITEM_STRUCT}) END AS item
+FROM (SELECT *, UNNEST(items) AS e FROM ({_I}) WHERE items IS NOT NULL)"""

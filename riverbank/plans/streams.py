@@ -13,10 +13,10 @@ from riverbank.functions.messages import parse_json
 from riverbank.plans import jobs, quotes, retail, trades
 from pyspark.sql.types import DateType, StructField, StructType
 
-from riverbank.schemas import ENVELOPE, INVOICE, INVOICE_LINE, subset
+from riverbank.schemas import ENVELOPE, INVOICE, INVOICE_LINE, QUOTE_CSV, subset
 from riverbank.sinks.files import write_parquet_files
 from riverbank.sinks.results import latest_rows, read_batches, write_batches
-from riverbank.sources.files import read_csv_table, read_json_files, read_text_lines
+from riverbank.sources.files import read_csv_files, read_csv_table, read_json_files, read_text_lines
 from riverbank.sources.topic import topic_stream
 from riverbank.streaming.control import run_available, start_named, stop_gracefully, trigger
 from riverbank.streaming.workdir import work_dir
@@ -123,6 +123,27 @@ def run_file_intake(spark: SparkSession, input_dir: str, work: str, max_files: i
     return read_batches(spark, out).select("file_name", "batch_id", "item_rows")
 
 
+def run_csv_rows(spark: SparkSession, input_dir: str, work: str, max_files: int = 3) -> DataFrame:
+    """Rows of quote CSV files streamed with the declared schema, at most ``max_files`` per batch."""
+    out, chk = _paths(work)
+    run_available(write_parquet_files(read_csv_files(spark, input_dir, QUOTE_CSV, max_files), out, chk))
+    return spark.read.schema(QUOTE_CSV).parquet(out)
+
+
+def run_yearly_price_range(spark: SparkSession, input_dir: str, work: str, max_files: int = 3) -> DataFrame:
+    """The streaming yearly price range (complete mode, whole sorted result each batch); returns the last batch."""
+    out, chk = _paths(work)
+    run_available(jobs.yearly_price_range_job(spark, input_dir, out, chk, max_files=max_files))
+    batches = read_batches(spark, out)
+    last = batches.agg(F.max("batch_id").alias("last"))
+    return batches.join(last, batches["batch_id"] == last["last"]).select("Name", "Year", "lowest", "highest", "percent_change")
+
+
+def csv_table(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Quote CSV files read once as a bounded table, with a header and inferred types."""
+    return read_csv_table(spark, csv_path, infer_schema=True)
+
+
 def yearly_price_range_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """The yearly price range of quote CSV files read once as a table with inferred types."""
     return quotes.yearly_price_range(read_csv_table(spark, csv_path, infer_schema=True))

@@ -2,7 +2,6 @@ import math
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from riverbank.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from riverbank.plans.text import word_counts

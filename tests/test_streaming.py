@@ -3,7 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
 
 from riverbank.plans import jobs, streams, text
 from riverbank.sinks.results import latest_rows, read_batches
@@ -159,3 +158,36 @@ def test_quarantine_job_splits_each_batch(spark, scratch):
     assert passed.columns[: len(ENVELOPE.fieldNames())] == ENVELOPE.fieldNames()
     assert sorted((r.batch_id, r.offset) for r in passed.collect()) == [(0, 0), (1, 4)]
     assert [bytes(r.value).decode() for r in passed.orderBy("offset").collect()] == [good, good]
+
+
+def test_yearly_price_range_stream_takes_three_files_per_batch_and_equals_batch(spark, scratch):
+    from riverbank.plans import quotes
+    from riverbank.schemas import QUOTE_CSV
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    header = "Date,Open,High,Low,Close,Adj Close,Volume,Name"
+    files = {
+        "AAAA_2017.csv": ["2017-01-03,1,120.5,114.764,2,2,10,AAAA", "2017-06-01,1,177.204,150,2,2,10,AAAA"],
+        "AAAA_2018.csv": ["2018-02-01,1,233.47,146.59,2,2,10,AAAA"],
+        "BBBB_2017.csv": ["2017-03-01,1,10,0,2,2,10,BBBB"],  # a zero low: no spread
+        "BBBB_2017_h2.csv": ["2017-09-01,1,12.345,9.995,2,2,,BBBB"],  # the same ticker-year in a second file
+        "CCCC_2018.csv": [",1,5,4,2,2,10,CCCC", "2018-01-02,1,,,2,2,10,CCCC"],  # NULL date and NULL prices
+    }
+    for i, (name, rows) in enumerate(sorted(files.items())):
+        path = os.path.join(folder, name)
+        with open(path, "w", newline="") as f:
+            f.write("\r\n".join([header, *rows]) + "\r\n")
+        os.utime(path, (1_000 + i, 1_000 + i))
+    work = os.path.join(scratch, "work")
+    streamed = streams.run_yearly_price_range(spark, folder, work, max_files=3)
+    batch = quotes.yearly_price_range(spark.read.schema(QUOTE_CSV).option("header", True).csv(folder))
+    assert set(map(tuple, streamed.collect())) == set(map(tuple, batch.collect()))
+    batches = read_batches(spark, os.path.join(work, "output")).select("batch_id").distinct().count()
+    assert batches == 2
+    ordered = [(r.Name, r.Year) for r in batch.collect()]
+    assert ordered == [("CCCC", 2018), ("CCCC", None), ("BBBB", 2017), ("AAAA", 2018), ("AAAA", 2017)]
+    rows = {(r.Name, r.Year): (r.lowest, r.highest, r.percent_change) for r in batch.collect()}
+    assert rows[("AAAA", 2017)] == (114.76, 177.2, 54.0)
+    assert rows[("BBBB", 2017)] == (0.0, 12.35, None)
+    assert rows[("CCCC", 2018)] == (None, None, None)
