@@ -191,3 +191,28 @@ def test_yearly_price_range_stream_takes_three_files_per_batch_and_equals_batch(
     assert rows[("AAAA", 2017)] == (114.76, 177.2, 54.0)
     assert rows[("BBBB", 2017)] == (0.0, 12.35, None)
     assert rows[("CCCC", 2018)] == (None, None, None)
+
+
+def test_lines_written_one_folder_per_invoice_date(spark, scratch):
+    from pyspark.sql.types import DateType, StructField, StructType
+
+    from riverbank.schemas import INVOICE_LINE
+
+    topic = os.path.join(scratch, "topic")
+    day = 86_400_000
+    inv = '{{"InvoiceNumber":"{n}","CreatedTime":{t},"InvoiceLineItems":[{{"ItemCode":"x"}},{{"ItemCode":"y"}}]}}'
+    payloads = [inv.format(n=1, t=20_000 * day + 5), inv.format(n=2, t=20_001 * day - 1), inv.format(n=3, t=20_001 * day),
+                '{"InvoiceNumber":"4","InvoiceLineItems":[{"ItemCode":"z"}]}']
+    land(envelope(spark, payloads), topic, "seg-0", 1_000)
+    out = os.path.join(scratch, "out")
+    run_available(jobs.flatten_invoice_messages_job(spark, topic, out, os.path.join(scratch, "chk"), partition_by_date=True))
+    folders = sorted(d for d in os.listdir(out) if d.startswith("invoice_date="))
+    assert folders == ["invoice_date=2024-10-04", "invoice_date=2024-10-05", "invoice_date=__HIVE_DEFAULT_PARTITION__"]
+    schema = StructType(INVOICE_LINE.fields + [StructField("invoice_date", DateType(), True)])
+    whole = spark.read.schema(schema).json(out)
+    assert sorted((r.InvoiceNumber, str(r.invoice_date)) for r in whole.collect()) == [
+        ("1", "2024-10-04"), ("1", "2024-10-04"), ("2", "2024-10-04"), ("2", "2024-10-04"),
+        ("3", "2024-10-05"), ("3", "2024-10-05"), ("4", "None"),
+    ]
+    one_day = spark.read.schema(INVOICE_LINE).json(os.path.join(out, "invoice_date=2024-10-05"))
+    assert sorted(r.InvoiceNumber for r in one_day.collect()) == ["3", "3"]
