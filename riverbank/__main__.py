@@ -36,11 +36,13 @@ def parse_args(argv=None):
     parser.add_argument("--trigger", default=None, help='interval such as "1 minute", or available-now')
     parser.add_argument("--topic", default=None, help="topic to publish to (topic sinks only; required there)")
     parser.add_argument("--max-files", type=int, default=None, help="files (or offsets) per micro-batch")
+    parser.add_argument("--glob", default="*.parquet", help="file name pattern of topic segment files in an input folder")
     parser.add_argument("--watermark", default=None, help='drop window state older than this, e.g. "1 hour"')
     parser.add_argument("--partition-by-date", action="store_true", help="one output folder per invoice date")
     parser.add_argument("--infer-schema", action="store_true", help="infer the input schema once instead of the declared one")
     parser.add_argument("--name", default=None, help="query name")
     parser.add_argument("--passed", default=None, help="folder for records that pass (quarantine jobs only; required there)")
+    parser.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB (spills to disk) instead of the heap")
     parser.add_argument(
         "--state-partitions",
         type=int,
@@ -58,21 +60,23 @@ def build(spark: SparkSession, args):
     if args.job == "flatten-invoice-files":
         return jobs.flatten_invoice_files_job(spark, *io, trigger=trig, max_files=args.max_files or 1, infer_schema=args.infer_schema)
     if args.job == "flatten-invoice-messages":
-        return jobs.flatten_invoice_messages_job(spark, *io, trigger=trig, partition_by_date=args.partition_by_date, max_files=args.max_files)
+        return jobs.flatten_invoice_messages_job(
+            spark, *io, trigger=trig, partition_by_date=args.partition_by_date, glob=args.glob, max_files=args.max_files
+        )
     if args.job in ("loyalty-notifications", "invoice-lines-avro"):
         if not args.topic:
             raise SystemExit("--topic is required for a topic sink")
         builder = jobs.loyalty_notifications_job if args.job == "loyalty-notifications" else jobs.invoice_lines_avro_job
-        return builder(spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, max_files=args.max_files)
+        return builder(spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, glob=args.glob, max_files=args.max_files)
     if args.job == "trade-window-totals":
-        return jobs.trade_window_totals_job(spark, *io, trigger=trig, max_files=args.max_files, watermark=args.watermark)
+        return jobs.trade_window_totals_job(spark, *io, trigger=trig, max_files=args.max_files, watermark=args.watermark, glob=args.glob)
     if args.job in ("invoice-quarantine", "trade-quarantine"):
         if not args.passed:
             raise SystemExit("--passed is required for a quarantine job")
         builder = jobs.invoice_quarantine_job if args.job == "invoice-quarantine" else jobs.trade_quarantine_job
-        return builder(spark, args.input, args.output, args.passed, args.checkpoint, trigger=trig, max_files=args.max_files)
+        return builder(spark, args.input, args.output, args.passed, args.checkpoint, trigger=trig, glob=args.glob, max_files=args.max_files)
     if args.job == "running-net-position":
-        return jobs.running_net_position_job(spark, *io, trigger=trig, max_files=args.max_files)
+        return jobs.running_net_position_job(spark, *io, trigger=trig, max_files=args.max_files, glob=args.glob)
     return jobs.yearly_price_range_job(spark, *io, trigger=trig, max_files=args.max_files or 3, infer_schema=args.infer_schema)
 
 
@@ -86,6 +90,11 @@ def main(argv=None):
     )
     if args.state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
+    if args.rocksdb:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     writer = build(spark, args)
     if args.name:
         writer = writer.queryName(args.name)
