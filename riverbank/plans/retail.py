@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.functions.avro import avro_record
-from riverbank.functions.messages import build_struct, decode_utf8, encode_json, parse_json, payload_text, with_parsed_json
+from riverbank.functions.messages import build_struct, decode_utf8, encode_json, evaluate_once, payload_text, with_parsed_json
 from riverbank.functions.numbers import loyalty_points
 from riverbank.functions.times import epoch_millis_to_date, epoch_millis_to_timestamp
 from riverbank.operators.aggregates import count_by_key
@@ -221,10 +221,13 @@ def redelivered_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     narrow however long the invoices are.
     """
     msgs = _messages(spark, tables_dir, ["value"])
-    parsed = msgs.select(
-        parse_json(payload_text("value"), subset(INVOICE, ["InvoiceNumber"])).getField("InvoiceNumber").alias("InvoiceNumber"),
-        F.sha2(F.col("value"), 256).alias("digest"),
-    ).where(F.col("InvoiceNumber").isNotNull())
+    text = payload_text("value")
+    numbers = evaluate_once(
+        msgs, {"invoice": F.from_json(text, subset(INVOICE, ["InvoiceNumber"])), "digest": F.sha2(F.col("value"), 256)}
+    )
+    parsed = numbers.select(F.col("invoice.InvoiceNumber").alias("InvoiceNumber"), "digest").where(
+        F.col("InvoiceNumber").isNotNull()
+    )
     counted = parsed.groupBy("InvoiceNumber").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("digest").alias("versions")
     )
