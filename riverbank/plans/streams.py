@@ -9,16 +9,16 @@ their output and checkpoints in a new folder under ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbank.functions.messages import parse_json
-from riverbank.plans import jobs, quotes, retail, trades
 from pyspark.sql.types import DateType, StructField, StructType
 
+from riverbank.functions.messages import parse_json
+from riverbank.plans import jobs, quotes, retail, trades
 from riverbank.schemas import ENVELOPE, INVOICE, INVOICE_LINE, QUOTE_CSV, subset
 from riverbank.sinks.files import write_parquet_files
 from riverbank.sinks.results import latest_rows, read_batches, write_batches
 from riverbank.sources.files import read_csv_files, read_csv_table, read_json_files, read_text_lines
 from riverbank.sources.topic import topic_stream
-from riverbank.streaming.control import run_available, start_named, stop_gracefully, trigger
+from riverbank.streaming.control import drain, start_named, state_partitions, stop_gracefully, trigger
 from riverbank.streaming.workdir import work_dir
 
 WINDOW_COLUMNS = ["start", "end", "TotalBuy", "TotalSell"]
@@ -34,7 +34,7 @@ def _paths(work: str):
 def run_trade_windows(spark: SparkSession, source: str, work: str, max_files: int = 1, watermark: str = None) -> None:
     """Run (or resume) the window totals job on every segment available, one batch per ``max_files``."""
     out, chk = _paths(work)
-    run_available(jobs.trade_window_totals_job(spark, source, out, chk, max_files=max_files, watermark=watermark))
+    drain(spark, jobs.trade_window_totals_job(spark, source, out, chk, max_files=max_files, watermark=watermark))
 
 
 def emitted_windows(spark: SparkSession, work: str) -> DataFrame:
@@ -60,21 +60,21 @@ def run_trade_rows(spark: SparkSession, source: str, work: str, max_files: int =
     """Parsed trade rows, appended with no state; run again to resume. Returns all rows written."""
     out, chk = _paths(work)
     rows = trades.trade_rows(topic_stream(spark, source, max_files_per_trigger=max_files), trades.RECORD_KEY)
-    run_available(write_parquet_files(rows, out, chk))
+    drain(spark, write_parquet_files(rows, out, chk))
     return spark.read.parquet(out)
 
 
 def run_topic_records(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Broker records copied unchanged from the topic; run again to resume at the next unread segment."""
     out, chk = _paths(work)
-    run_available(write_parquet_files(topic_stream(spark, source), out, chk))
+    drain(spark, write_parquet_files(topic_stream(spark, source), out, chk))
     return spark.read.schema(ENVELOPE).parquet(out)
 
 
 def run_flatten_messages(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Flattened invoice lines appended to JSON files; run again to resume. Returns the committed rows."""
     out, chk = _paths(work)
-    run_available(jobs.flatten_invoice_messages_job(spark, source, out, chk))
+    drain(spark, jobs.flatten_invoice_messages_job(spark, source, out, chk))
     return spark.read.schema(INVOICE_LINE).json(out)
 
 
@@ -84,28 +84,28 @@ def run_flatten_messages(spark: SparkSession, source: str, work: str) -> DataFra
 def run_text_lines(spark: SparkSession, input_dir: str, work: str) -> DataFrame:
     """Lines of the text files in ``input_dir``, as a stream copied to a table."""
     out, chk = _paths(work)
-    run_available(write_parquet_files(read_text_lines(spark, input_dir), out, chk))
+    drain(spark, write_parquet_files(read_text_lines(spark, input_dir), out, chk))
     return spark.read.parquet(out)
 
 
 def run_word_count(spark: SparkSession, input_dir: str, work: str, max_files: int = 1, input_format: str = "text") -> DataFrame:
     """Run the word count in complete mode; every batch writes the whole table. Returns the last one."""
     out, chk = _paths(work)
-    run_available(jobs.word_count_job(spark, input_dir, out, chk, max_files=max_files, input_format=input_format))
+    drain(spark, jobs.word_count_job(spark, input_dir, out, chk, max_files=max_files, input_format=input_format))
     return latest_rows(read_batches(spark, out), ["word"]).select("word", "count")
 
 
 def run_invoice_records(spark: SparkSession, input_dir: str, work: str, max_files: int = 1) -> DataFrame:
     """Invoices read from landed JSON-lines files with the declared schema."""
     out, chk = _paths(work)
-    run_available(write_parquet_files(read_json_files(spark, input_dir, INVOICE, max_files), out, chk))
+    drain(spark, write_parquet_files(read_json_files(spark, input_dir, INVOICE, max_files), out, chk))
     return spark.read.schema(INVOICE).parquet(out)
 
 
 def run_flatten_files(spark: SparkSession, input_dir: str, work: str, max_files: int = 1) -> DataFrame:
     """Flattened lines of landed invoice files, appended to JSON files."""
     out, chk = _paths(work)
-    run_available(jobs.flatten_invoice_files_job(spark, input_dir, out, chk, max_files=max_files))
+    drain(spark, jobs.flatten_invoice_files_job(spark, input_dir, out, chk, max_files=max_files))
     return spark.read.schema(INVOICE_LINE).json(out)
 
 
@@ -119,21 +119,21 @@ def run_file_intake(spark: SparkSession, input_dir: str, work: str, max_files: i
     """Which batch took each landed file, and how many line-item rows the file yields."""
     out, chk = _paths(work)
     lines = read_text_lines(spark, input_dir, max_files).select("value", F.col("_metadata.file_name").alias("file_name"))
-    run_available(write_batches(lines, out, chk, mode="append", transform=_items_per_file))
+    drain(spark, write_batches(lines, out, chk, mode="append", transform=_items_per_file))
     return read_batches(spark, out).select("file_name", "batch_id", "item_rows")
 
 
 def run_csv_rows(spark: SparkSession, input_dir: str, work: str, max_files: int = 3) -> DataFrame:
     """Rows of quote CSV files streamed with the declared schema, at most ``max_files`` per batch."""
     out, chk = _paths(work)
-    run_available(write_parquet_files(read_csv_files(spark, input_dir, QUOTE_CSV, max_files), out, chk))
+    drain(spark, write_parquet_files(read_csv_files(spark, input_dir, QUOTE_CSV, max_files), out, chk))
     return spark.read.schema(QUOTE_CSV).parquet(out)
 
 
 def run_yearly_price_range(spark: SparkSession, input_dir: str, work: str, max_files: int = 3) -> DataFrame:
     """The streaming yearly price range (complete mode, whole sorted result each batch); returns the last batch."""
     out, chk = _paths(work)
-    run_available(jobs.yearly_price_range_job(spark, input_dir, out, chk, max_files=max_files))
+    drain(spark, jobs.yearly_price_range_job(spark, input_dir, out, chk, max_files=max_files))
     batches = read_batches(spark, out)
     last = batches.agg(F.max("batch_id").alias("last"))
     return batches.join(last, batches["batch_id"] == last["last"]).select("Name", "Year", "lowest", "highest", "percent_change")
@@ -160,7 +160,7 @@ def publish_loyalty_notices(spark: SparkSession, tables_dir: str, topic: str = "
     """Publish every invoice's notice to a topic; returns the records that landed there."""
     work = work_dir(spark, "loyalty-notices")
     source, glob = _table_topic(tables_dir, retail.MESSAGES)
-    run_available(jobs.loyalty_notifications_job(spark, source, f"{work}/topics", topic, f"{work}/checkpoint", glob=glob))
+    drain(spark, jobs.loyalty_notifications_job(spark, source, f"{work}/topics", topic, f"{work}/checkpoint", glob=glob))
     return spark.read.parquet(f"{work}/topics/{topic}").select("key", "value")
 
 
@@ -169,7 +169,7 @@ def flatten_lines_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "lines-by-date")
     out, chk = _paths(work)
     source, glob = _table_topic(tables_dir, retail.MESSAGES)
-    run_available(jobs.flatten_invoice_messages_job(spark, source, out, chk, partition_by_date=True, glob=glob))
+    drain(spark, jobs.flatten_invoice_messages_job(spark, source, out, chk, partition_by_date=True, glob=glob))
     schema = StructType(INVOICE_LINE.fields + [StructField("invoice_date", DateType(), True)])
     return spark.read.schema(schema).json(out)
 
@@ -180,11 +180,12 @@ def named_flatten_run(spark: SparkSession, tables_dir: str, name: str = "flatten
     out, chk = _paths(work)
     source, glob = _table_topic(tables_dir, retail.MESSAGES)
     writer = jobs.flatten_invoice_messages_job(spark, source, out, chk, trigger=trigger(available_now=True), glob=glob)
-    query = start_named(writer, name)
-    if not any(q.name == name for q in spark.streams.active) and query.isActive:
-        raise RuntimeError(f"query {name} is not listed as active")
-    query.awaitTermination()
-    stop_gracefully(query)
+    with state_partitions(spark):
+        query = start_named(writer, name)
+        if not any(q.name == name for q in spark.streams.active) and query.isActive:
+            raise RuntimeError(f"query {name} is not listed as active")
+        query.awaitTermination()
+        stop_gracefully(query)
     if query.exception() is not None:
         raise query.exception()
     return spark.read.schema(INVOICE_LINE).json(out)
@@ -201,7 +202,8 @@ def interval_window_totals(spark: SparkSession, tables_dir: str, interval: str =
     work = work_dir(spark, "interval-windows")
     out, chk = _paths(work)
     source, glob = _table_topic(tables_dir, trades.MESSAGES)
-    query = jobs.trade_window_totals_job(spark, source, out, chk, trigger=trigger(interval=interval), glob=glob).start()
-    query.processAllAvailable()
-    stop_gracefully(query)
+    with state_partitions(spark):
+        query = jobs.trade_window_totals_job(spark, source, out, chk, trigger=trigger(interval=interval), glob=glob).start()
+        query.processAllAvailable()
+        stop_gracefully(query)
     return latest_rows(read_batches(spark, out), ["start"]).select(*WINDOW_COLUMNS)

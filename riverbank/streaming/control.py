@@ -6,6 +6,9 @@ every interval, as soon as possible (no trigger), or once over everything
 available (``available_now``), which suits backfills and tests.
 """
 
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 MODES = ("append", "update", "complete")
@@ -64,3 +67,28 @@ def stop_gracefully(query: StreamingQuery, timeout_seconds: float = 60.0) -> Non
     if query.isActive:
         query.stop()
     query.awaitTermination(timeout_seconds)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int = None):
+    """Run the enclosed query starts with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query fixes its state partitions when it first starts and
+    keeps them in its checkpoint; adaptive execution does not resize them.
+    The default is the cluster's parallelism, not the session's general
+    shuffle setting, which may be sized for large batch joins. The session
+    setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int = None, name: str = None) -> StreamingQuery:
+    """:func:`run_available` with the state partitions chosen by :func:`state_partitions`."""
+    with state_partitions(spark, partitions):
+        return run_available(writer, name)
