@@ -65,10 +65,13 @@ def run_trade_rows(spark: SparkSession, source: str, work: str, max_files: int =
 
 
 def run_topic_records(spark: SparkSession, source: str, work: str) -> DataFrame:
-    """Broker records copied unchanged from the topic; run again to resume at the next unread segment."""
+    """Broker records copied unchanged from the topic; run again to resume at the next unread segment.
+
+    The records come back ordered by topic, partition and offset.
+    """
     out, chk = _paths(work)
     drain(spark, write_parquet_files(topic_stream(spark, source), out, chk))
-    return spark.read.schema(ENVELOPE).parquet(out)
+    return spark.read.schema(ENVELOPE).parquet(out).orderBy("topic", "partition", "offset")
 
 
 def run_flatten_messages(spark: SparkSession, source: str, work: str) -> DataFrame:
