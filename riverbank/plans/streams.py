@@ -6,7 +6,7 @@ Paths come from the caller; functions that take only a tables folder put
 their output and checkpoints in a new folder under ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import DateType, StructField, StructType
@@ -49,11 +49,11 @@ def current_windows(spark: SparkSession, work: str) -> DataFrame:
 
 def window_revisions(spark: SparkSession, work: str) -> DataFrame:
     """The current totals of every window and ``emits``, how many batches emitted it."""
-    w = Window.partitionBy("start")
-    ranked = emitted_windows(spark, work).withColumns(
-        {"emits": F.count(F.lit(1)).over(w), "__last": F.max("batch_id").over(w)}
+    rows = emitted_windows(spark, work)
+    per_window = rows.groupBy("start").agg(
+        F.max_by(F.struct(*WINDOW_COLUMNS), F.col("batch_id")).alias("__latest"), F.count(F.lit(1)).alias("emits")
     )
-    return ranked.where(F.col("batch_id") == F.col("__last")).select(*WINDOW_COLUMNS, "emits")
+    return per_window.select(*[F.col("__latest").getField(c).alias(c) for c in WINDOW_COLUMNS], "emits")
 
 
 def run_trade_rows(spark: SparkSession, source: str, work: str, max_files: int = None) -> DataFrame:
