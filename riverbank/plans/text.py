@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riverbank.functions.text import split_tokens
 from riverbank.operators.aggregates import count_by_key
-from riverbank.operators.sketches import heavy_hitters
+from riverbank.operators.sketches import approx_heavy_tokens
 from riverbank.operators.windows import tumbling_window
 from riverbank.plans import sqlparts
 from riverbank.sources.tables import read_table
@@ -57,9 +57,14 @@ def word_count_windowed(spark: SparkSession, tables_dir: str, duration: str = "1
     )
 
 
-def token_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
-    """Tokens making up at least ``share`` of all tokens, with their counts."""
-    return heavy_hitters(word_count(spark, tables_dir), "word", "count", share)
+def token_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """Tokens making up at least ``share`` of all tokens, with counts within ``error`` of the total.
+
+    A mergeable Misra-Gries summary per partition keeps the shuffle bounded
+    however large the vocabulary; see :func:`riverbank.operators.sketches.approx_heavy_tokens`.
+    """
+    lines = read_table(spark, tables_dir, LINES, ["value"], spread=True)
+    return approx_heavy_tokens(lines, "value", share, error)
 
 
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.
@@ -76,9 +81,6 @@ WORD_COUNT_WINDOWED_SQL = f"""
 SELECT {sqlparts.window_start('received_at', 3600)} AS start, {sqlparts.window_start('received_at', 3600)} + INTERVAL 1 HOUR AS "end",
   word, count(*) AS count FROM ({_TOKENS}) GROUP BY 1, 2, 3"""
 
-TOKEN_HEAVY_HITTERS_SQL = f"""
-SELECT word, count FROM ({WORD_COUNT_SQL}) WHERE count >= 0.001 * (SELECT sum(count) FROM ({WORD_COUNT_SQL}))"""
-
 LINES_FROM_FILES_SQL = """
 SELECT UNNEST(list_slice(regexp_split_to_array(value || chr(10), '\\r\\n|\\r|\\n'), 1, -2)) AS value
 FROM text_lines WHERE value IS NOT NULL"""

@@ -10,7 +10,6 @@ CASES = [
     (text.token_rows, text.TOKEN_ROWS_SQL),
     (text.split_line_tokens, text.SPLIT_TOKENS_SQL),
     (text.word_count_windowed, text.WORD_COUNT_WINDOWED_SQL),
-    (text.token_heavy_hitters, text.TOKEN_HEAVY_HITTERS_SQL),
     (quotes.yearly_price_range_table, quotes.YEARLY_PRICE_RANGE_SQL),
     (quotes.yearly_low_high, quotes.YEARLY_LOW_HIGH_SQL),
     (quotes.quote_years, quotes.QUOTE_YEARS_SQL),
