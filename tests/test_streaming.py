@@ -216,3 +216,25 @@ def test_lines_written_one_folder_per_invoice_date(spark, scratch):
     ]
     one_day = spark.read.schema(INVOICE_LINE).json(os.path.join(out, "invoice_date=2024-10-05"))
     assert sorted(r.InvoiceNumber for r in one_day.collect()) == ["3", "3"]
+
+
+def test_word_count_resumes_without_counting_a_line_twice(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    work = os.path.join(scratch, "work")
+    write_text(folder, "a.txt", ["a b", "a"], 1_000)
+    first = {r.word: r["count"] for r in streams.run_word_count(spark, folder, work).collect()}
+    write_text(folder, "b.txt", ["b"], 2_000)
+    second = {r.word: r["count"] for r in streams.run_word_count(spark, folder, work).collect()}
+    assert first == {"a": 2, "b": 1} and second == {"a": 2, "b": 2}
+
+
+def test_landed_files_are_not_read_again_after_a_restart(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "work")
+    inv = '{{"InvoiceNumber":"{n}","InvoiceLineItems":[{{"ItemCode":"x"}}]}}'
+    write_text(folder, "one.json", [inv.format(n=1), inv.format(n=2)], 1_000)
+    assert streams.run_flatten_files(spark, folder, work).count() == 2
+    write_text(folder, "two.json", [inv.format(n=3)], 2_000)
+    write_text(folder, "one-copy.json", [inv.format(n=1), inv.format(n=2)], 3_000)
+    rows = streams.run_flatten_files(spark, folder, work).collect()
+    assert sorted(r.InvoiceNumber for r in rows) == ["1", "1", "2", "2", "3"]
