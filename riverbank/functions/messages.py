@@ -44,15 +44,23 @@ def parse_json(text, schema: StructType) -> Column:
     becomes an all-NULL struct, as for any other malformed text.
     """
     t = _col(text)
-    parsed = F.from_json(t, schema)
-    nested = [f.name for f in schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
+    return _guarded(F.from_json(t, schema), t, schema)
+
+
+def _nested_fields(schema: StructType):
+    return [f.name for f in schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
+
+
+def _guarded(parsed: Column, text: Column, schema: StructType) -> Column:
+    """``parsed``, or an all-NULL struct when a nested field is NULL because ``text`` is malformed."""
+    nested = _nested_fields(schema)
     if not nested:
         return parsed
     suspect = None
     for name in nested:
         term = parsed.getField(name).isNull()
         suspect = term if suspect is None else suspect | term
-    broken = suspect & F.json_object_keys(t).isNull()
+    broken = suspect & F.json_object_keys(text).isNull()
     return F.when(parsed.isNull(), parsed).when(broken, null_struct(schema)).otherwise(parsed)
 
 
@@ -83,18 +91,10 @@ def with_parsed_json(df, text, schema: StructType, name: str, keep=()):
     malformed-document guard reads its result, so filters on parsed fields
     and field reads never cause a second parse.
     """
+    if not _nested_fields(schema):
+        return evaluate_once(df, {name: F.from_json(_col(text), schema)}, keep)
     parsed = evaluate_once(df, {name: F.from_json(_col(text), schema), "__text": _col(text)}, keep)
-    nested = [f.name for f in schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
-    if not nested:
-        return parsed.drop("__text")
-    value = F.col(name)
-    suspect = None
-    for field in nested:
-        term = value.getField(field).isNull()
-        suspect = term if suspect is None else suspect | term
-    broken = suspect & F.json_object_keys(F.col("__text")).isNull()
-    guarded = F.when(value.isNull(), value).when(broken, null_struct(schema)).otherwise(value)
-    return parsed.select(*keep, guarded.alias(name))
+    return parsed.select(*keep, _guarded(F.col(name), F.col("__text"), schema).alias(name))
 
 
 def build_struct(*named) -> Column:
