@@ -8,7 +8,6 @@ their output and checkpoints in a new folder under ``spark.checkpoint.dir``.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DateType, StructField, StructType
 
 from riverbank.functions.messages import parse_json
