@@ -38,6 +38,7 @@ def parse_args(argv=None):
     parser.add_argument("--max-files", type=int, default=None, help="files (or offsets) per micro-batch")
     parser.add_argument("--glob", default="*.parquet", help="file name pattern of topic segment files in an input folder")
     parser.add_argument("--watermark", default=None, help='drop window state older than this, e.g. "1 hour"')
+    parser.add_argument("--dedupe-within", default=None, help='loyalty notices: suppress redelivered copies within this time, e.g. "1 hour"')
     parser.add_argument("--partition-by-date", action="store_true", help="one output folder per invoice date")
     parser.add_argument("--infer-schema", action="store_true", help="infer the input schema once instead of the declared one")
     parser.add_argument("--name", default=None, help="query name")
@@ -66,8 +67,14 @@ def build(spark: SparkSession, args):
     if args.job in ("loyalty-notifications", "invoice-lines-avro"):
         if not args.topic:
             raise SystemExit("--topic is required for a topic sink")
-        builder = jobs.loyalty_notifications_job if args.job == "loyalty-notifications" else jobs.invoice_lines_avro_job
-        return builder(spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, glob=args.glob, max_files=args.max_files)
+        if args.job == "loyalty-notifications":
+            return jobs.loyalty_notifications_job(
+                spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, glob=args.glob,
+                max_files=args.max_files, dedupe_within=args.dedupe_within,
+            )
+        return jobs.invoice_lines_avro_job(
+            spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, glob=args.glob, max_files=args.max_files
+        )
     if args.job == "trade-window-totals":
         return jobs.trade_window_totals_job(spark, *io, trigger=trig, max_files=args.max_files, watermark=args.watermark, glob=args.glob)
     if args.job in ("invoice-quarantine", "trade-quarantine"):

@@ -64,6 +64,23 @@ def loyalty_notices(messages: DataFrame) -> DataFrame:
     )
 
 
+def distinct_notices(messages: DataFrame, within: str = None) -> DataFrame:
+    """Loyalty notices with redelivered copies suppressed: one per invoice number and payload.
+
+    On a table every copy after the first goes. On a stream pass ``within``
+    (a duration such as "1 hour"): copies arriving within that time of each
+    other by broker time are suppressed and the state older than it is
+    dropped. A corrected invoice has a new payload and gets a new notice.
+    """
+    if within is None:
+        return loyalty_notices(messages).dropDuplicates(["key", "value"])
+    timed = parse_invoices(messages.withWatermark("timestamp", within), NOTICE_FIELDS, ["timestamp"])
+    notices = timed.select(
+        "timestamp", F.col("invoice.InvoiceNumber").alias("key"), encode_json(notice_struct()).alias("value")
+    )
+    return notices.dropDuplicatesWithinWatermark(["key", "value"]).select("key", "value")
+
+
 def keyed_lines_json(lines: DataFrame) -> DataFrame:
     """Each flattened line as a message: invoice number key, whole row as JSON value."""
     return lines.select(F.col("InvoiceNumber").alias("key"), encode_json(F.struct(*INVOICE_LINE.fieldNames())).alias("value"))
@@ -309,6 +326,11 @@ def invoice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         *RECORD_KEY, F.col("invoice.InvoiceNumber").alias("InvoiceNumber"), F.explode("invoice.InvoiceLineItems").alias("item")
     )
 
+
+def loyalty_notifications_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One loyalty notice per invoice number and payload, redelivered copies suppressed."""
+    return distinct_notices(_messages(spark, tables_dir, ["value"]))
+
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.
 
 _I = sqlparts.parsed_invoices()

@@ -55,3 +55,26 @@ def test_published_notices_land_once_each_as_utf8_bytes(spark, sf001):
     )
     sent = Counter((r.key, r.value) for r in retail.loyalty_notifications(spark, sf001).collect())
     assert landed == sent
+
+
+def test_distinct_notices_once_per_invoice_and_payload(spark, sf001):
+    all_notices = Counter((r.key, r.value) for r in retail.loyalty_notifications(spark, sf001).collect())
+    once = Counter((r.key, r.value) for r in retail.loyalty_notifications_once(spark, sf001).collect())
+    assert set(once) == set(all_notices) and all(c == 1 for c in once.values())
+
+
+def test_stream_suppresses_copies_within_the_delay(spark, scratch):
+    import os
+
+    from riverbank.plans import jobs
+    from riverbank.streaming.control import run_available
+    from tests.rows import envelope
+
+    topic = os.path.join(scratch, "topic")
+    notice = '{"InvoiceNumber":"9","CustomerCardNo":"c","TotalAmount":12.5}'
+    changed = '{"InvoiceNumber":"9","CustomerCardNo":"c","TotalAmount":20.0}'
+    envelope(spark, [notice, notice, changed], broker_time="2026-01-05 12:00:00").coalesce(1).write.parquet(os.path.join(topic, "a"))
+    writer = jobs.loyalty_notifications_job(spark, topic, os.path.join(scratch, "out"), "notices", os.path.join(scratch, "chk"), dedupe_within="1 hour")
+    run_available(writer)
+    landed = sorted(json.loads(bytes(r.value))["TotalAmount"] for r in spark.read.parquet(os.path.join(scratch, "out", "notices")).collect())
+    assert landed == [12.5, 20.0]
