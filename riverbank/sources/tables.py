@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverbank.streaming.workdir import parallelism
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -25,8 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str, columns=None, spread
 
 
 def spread_partitions(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Repartition round-robin up to the default parallelism when the input has fewer partitions."""
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Repartition round-robin up to the default parallelism when the input has fewer partitions.
+
+    Where the partition count cannot be read (a remote session), the input is left as it is.
+    """
+    want = parallelism(spark)
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(want) if have < want else df

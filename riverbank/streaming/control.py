@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riverbank.streaming.workdir import parallelism
+
 MODES = ("append", "update", "complete")
 
 
@@ -81,7 +83,7 @@ def state_partitions(spark: SparkSession, partitions: int = None):
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(partitions or parallelism(spark)))
     try:
         yield
     finally:
