@@ -89,20 +89,20 @@ def _misra_gries(capacity: int, separator: str):
 def approx_heavy_tokens(lines: DataFrame, value_col: str, share: float, error: float, separator: str = " ") -> DataFrame:
     """Tokens making up at least ``share`` of all tokens, with counts within ``error`` times the total.
 
-    One pass: each partition sends at most ceil(1 / error) counters, so the
-    shuffle does not grow with the vocabulary. Every token at or above
-    ``share`` of the total is returned, no token below ``share - error`` is,
-    and each count is at most ``error`` times the total below the true count.
-    The merged summary is small (counters times partitions at most) and is
-    cached, so reading the total first does not scan the text twice.
+    Each partition sends at most ceil(1 / error) counters, so the shuffle does
+    not grow with the vocabulary. Every token at or above ``share`` of the
+    total is returned, no token below ``share - error`` is, and each count is
+    at most ``error`` times the total below the true count. The total is one
+    number from a JVM-side aggregate (pieces per line, summed), computed
+    before the summaries are merged.
     """
     import math
 
     capacity = math.ceil(1.0 / error)
-    summaries = lines.select(F.col(value_col).cast("string")).mapInArrow(
-        _misra_gries(capacity, separator), "word string, count long, total long"
+    text = F.col(value_col).cast("string")
+    total = (
+        lines.where(text.isNotNull()).agg(F.sum(F.size(F.split(text, separator, -1))).alias("total")).first()["total"] or 0
     )
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"), F.sum("total").alias("total")).persist()
-    total = merged.where(F.col("word").isNull()).agg(F.sum("total").alias("total")).first()["total"] or 0
-    threshold = (share - error) * total
-    return merged.where(F.col("word").isNotNull() & (F.col("count") >= F.lit(threshold))).select("word", "count")
+    summaries = lines.select(text).mapInArrow(_misra_gries(capacity, separator), "word string, count long, total long")
+    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("count"))
+    return merged.where(F.col("count") >= F.lit((share - error) * total))
