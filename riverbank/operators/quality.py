@@ -4,7 +4,9 @@ The rules compare the same permissive JSON parser the pipelines use under
 three views of a record: with the declared types, with every top-level field
 read as text (which also flags text that is not one JSON object), and, for
 invoice items, with every leaf read as text. A field is of the wrong type
-when its text view holds a value but its typed view is NULL.
+when its text view holds a value but its typed view is NULL. For trades, a
+Variant parse of the payload also tells an object or array in a string
+field apart from a string. Each view is parsed once per record.
 """
 
 from pyspark.sql import Column, DataFrame
