@@ -2,7 +2,7 @@
 
 from riverbank.sources.files import read_csv_files, read_csv_table, read_json_files, read_text_lines
 from riverbank.sources.tables import read_table
-from riverbank.sources.topic import read_topic, read_topic_files
+from riverbank.sources.topic import read_topic, read_topic_files, topic_stream
 
 __all__ = [
     "read_csv_files",
@@ -12,4 +12,5 @@ __all__ = [
     "read_table",
     "read_topic",
     "read_topic_files",
+    "topic_stream",
 ]
