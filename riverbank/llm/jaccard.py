@@ -6,18 +6,21 @@ the threshold. The columns are hashed n-grams, cut into ranges:
 1. Two sets that reach the threshold differ in a bounded number of n-grams, so with more column ranges than that
    bound, at least one range holds the same n-grams in both rows. Documents that agree on no range are never
    compared. The number of ranges follows from the size class of the documents.
+   N-grams of passages that very many documents share are left out of the ranges, else they would bring
+   unrelated documents together. A document with too little else is looked up by its first n-grams, rare ones
+   first, which two sets within the threshold must share as well.
 2. For the row pairs left, the product is taken range by range. Overlap counts add up, and a pair is dropped as
    soon as the n-grams still to come can't lift it to the bound that the two sizes set.
 
 The search is exact but for collisions of 64-bit hashes. Documents with equal sets share one matrix row, so exact
-copies are never compared. Rows that agree on a range form a group, and a group is compared with a few pivots at a
-time until all of it is connected or every pair is settled; a large group of near copies thus costs one comparison
-a row instead of all pairs.
+copies are never compared. Rows that agree on a range form a group, and each is first compared with one pivot of its
+group, which connects most near copies at one comparison a row. Groups that stay apart are joined to clusters; the
+rows outside a cluster's largest component are then multiplied with all its rows, in tiles of bounded size.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.llm import words as W
@@ -26,6 +29,11 @@ from riverbank.llm.tables import saved, shuffle_partitions
 
 #: Column ranges over which the overlap of a row pair is counted.
 PRODUCT_RANGES = 8
+#: N-grams of the rows of one block of a tile, about.
+TILE_GRAMS = 400_000
+#: One in this many distinct sets is read to find common n-grams: those in COMMON_SETS of them or more, the most
+#: frequent MOST_COMMON at most. They only steer the search to rarer n-grams first; results don't depend on them.
+COMMON_SAMPLE, COMMON_SETS, MOST_COMMON = 32, 3, 500_000
 
 
 def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,52 +71,80 @@ def _row_ids(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return W.mix(totals + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _keys(grams, bounds, ids, percent):
+def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted table."""
+    if not len(table):
+        return np.zeros(len(values), dtype=bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
+def _keys(grams, bounds, ids, percent, common):
     """(key, row id) for each column range of each row; equal keys mean equal n-grams in that range."""
     uppers, ranges, spare = size_classes(percent)
     sizes = np.diff(bounds)
+    frequent = _among(grams, common)
+    rare = grams[~frequent]
+    rare_bounds = np.concatenate(([0], np.cumsum(~frequent)))[bounds]
     own = np.searchsorted(uppers, sizes)
     beyond = (sizes * 100 // percent > uppers[own]).astype(np.int64)
-    content = W.mix(grams + np.uint64(0x2545F4914F6CDD1D))
+    content = W.mix(rare + np.uint64(0x2545F4914F6CDD1D))
     for up in (0, 1):
         rows = np.flatnonzero((sizes > 0) & (beyond >= up))
         if not len(rows):
             continue
         scheme = own[rows] + up
-        count = sizes[rows]
-        at = np.repeat(bounds[:-1][rows] - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
+        count = np.diff(rare_bounds)[rows]
+        at = np.repeat(rare_bounds[:-1][rows] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         cut = np.repeat(ranges[scheme], count).astype(np.uint64)
-        place = ((grams[at] >> np.uint64(32)) * cut) >> np.uint64(32)
+        place = ((rare[at] >> np.uint64(32)) * cut) >> np.uint64(32)
         row = np.repeat(np.arange(len(rows)), count)
-        new = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (row[1:] != row[:-1]))))
+        new = np.flatnonzero((np.diff(place, prepend=~place[:1]) != 0) | (np.diff(row, prepend=-1) != 0))
         sums = _range_sums(content[at], np.concatenate((new, [len(at)])))
         yield W.mix(sums + place[new] * np.uint64(0xD6E8FEB86659FD93) + cut[new] * np.uint64(0xCA5A826395121157)), ids[rows][row[new]]
         filled = np.bincount(row[new], minlength=len(rows))
-        for i in np.flatnonzero(ranges[scheme] - filled > spare[scheme]):
+        for i in rows[ranges[scheme] - filled > spare[scheme]]:
             # so many empty ranges could be all that two such rows agree on: they meet by their first n-grams too
-            a, n = bounds[rows[i]], sizes[rows[i]]
-            first = grams[a : a + n - -(-percent * n // 100) + 1]
-            yield W.mix(first ^ np.uint64(0x9FB21C651E98DF25)), np.full(len(first), ids[rows[i]])
+            a, b = bounds[i], bounds[i + 1]
+            first = np.concatenate((rare[rare_bounds[i] : rare_bounds[i + 1]], grams[a:b][frequent[a:b]]))
+            first = first[: b - a + 1 + (-percent * (b - a) // 100)]
+            yield W.mix(first ^ np.uint64(0x9FB21C651E98DF25)), np.full(len(first), ids[i])
 
 
 def _matrix_rows(id_column: str, text_column: str, size: int):
     def run(batches):
         for batch in batches:
-            n, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            n, ids, sample = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), [None] * len(batch)
             for first, last, grams, bounds in _sets(batch[text_column], size):
                 n[first:last] = np.diff(bounds)
                 ids[first:last] = _row_ids(grams, bounds)
-            yield pa.RecordBatch.from_arrays([batch[id_column], pa.array(n), pa.array(ids, mask=n == 0)], ["id", "n", "node"])
+                for i in np.flatnonzero((ids[first:last] % COMMON_SAMPLE == 0) & (n[first:last] > 0)):
+                    sample[first + i] = grams[bounds[i] : bounds[i + 1]].tobytes()
+            columns = [batch[id_column], pa.array(n), pa.array(ids, mask=n == 0), pa.array(sample, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "sample"])
 
     return run
 
 
-def _key_blocks(text_column: str, size: int, percent: int, buckets: int):
+def _sampled_grams(batches):
+    for batch in batches:
+        for x in batch["sample"]:
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x.as_buffer(), dtype=np.int64))], ["gram"])
+
+
+def _common_grams(rows: DataFrame) -> np.ndarray:
+    """Sorted hashes of the most common n-grams; exact copies count once."""
+    sample = rows.where("sample is not null").select("node", "sample").dropDuplicates(["node"]).select("sample")
+    counts = sample.mapInArrow(_sampled_grams, "gram long").groupBy("gram").count().where(F.col("count") >= COMMON_SETS)
+    found = counts.orderBy(F.desc("count"), "gram").limit(MOST_COMMON).select("gram").toArrow()["gram"]
+    return np.sort(found.to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _key_blocks(text_column: str, size: int, percent: int, buckets: int, common):
     def run(batches):
         for batch in batches:
             found = []
             for _, _, grams, bounds in _sets(batch[text_column], size):
-                found += _keys(grams, bounds, _row_ids(grams, bounds), percent)
+                found += _keys(grams, bounds, _row_ids(grams, bounds), percent, common.value)
             if not found:
                 continue
             keys = np.concatenate([k for k, _ in found])
@@ -163,7 +199,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> n
     total, alive = np.zeros(len(left), np.int64), np.minimum(*sizes) >= need
     cuts = (np.arange(PRODUCT_RANGES + 1, dtype=np.float64) * 2.0**64 / PRODUCT_RANGES)[1:-1].astype(np.uint64)
     edges = [np.array([[0, *np.searchsorted(x, cuts), len(x)] for x in side]) for side in (left, right)]
-    salt = W.mix(np.arange(1, len(left) + 1, dtype=np.uint64))
+    salt = W.mix(np.arange(len(left), dtype=np.uint64) + np.uint64(0x8CB92BA72F3D8DD7))
     for k in range(PRODUCT_RANGES):
         rows = np.flatnonzero(alive)
         if not len(rows):
@@ -202,11 +238,12 @@ def ngram_jaccard_components(
     Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null")
-    rows = saved(spark, texts.mapInArrow(_matrix_rows("id", "text", shingle_words), "id long, n long, node long"), "rows")
+    rows = saved(spark, texts.mapInArrow(_matrix_rows("id", "text", shingle_words), "id long, n long, node long, sample binary"), "rows")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
 
+    common = spark.sparkContext.broadcast(_common_grams(rows))
     buckets = 4 * shuffle_partitions(spark)
-    blocks = texts.select("text").mapInArrow(_key_blocks("text", shingle_words, percent, buckets), "bucket int, entries binary")
+    blocks = texts.select("text").mapInArrow(_key_blocks("text", shingle_words, percent, buckets, common), "bucket int, entries binary")
     groups = blocks.groupBy("bucket").applyInArrow(_groups, "group long, node long, rank long")
     groups = saved(spark, groups.dropDuplicates(["group", "node"]), "groups")
 
@@ -218,36 +255,78 @@ def ngram_jaccard_components(
     known = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = known.groupBy("root").agg(F.min("id").alias("component_id"))
     known = known.join(smallest, "root").select("node", "n_copies", "component_id")
-    return rows.join(known, "node", "left").select(
+    return rows.drop("sample").join(known, "node", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies")
     )
 
 
 def _resolve(spark: SparkSession, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (node, root) of the links within groups, comparing rows of a group while any are unconnected."""
-    links, roots = None, None
-    first, last = 1, 1
-    open_groups = groups
-    while True:
-        pivots = open_groups.where(F.col("rank").between(first, last))
-        label = "node" if roots is None else "root"
-        pairs = (
-            pivots.select("group", F.col("node").alias("a"), F.col("rank").alias("at"), F.col(label).alias("of"))
-            .join(open_groups.select("group", F.col("node").alias("b"), "rank", F.col(label).alias("other")), "group")
-            .where("rank > at and of != other")
-            .select("a", "b")
-            .distinct()
-        )
-        compared = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b"
-        )
-        made = saved(spark, compared.mapInArrow(_linked(percent), "a long, b long"), "linked")
-        links = made if links is None else links.union(made)
-        roots = component_roots(spark, links)
-        labelled = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        state = labelled.groupBy("group").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("rank").alias("size"))
-        first, last = last + 1, 4 * last + 1
-        unsettled = state.where((F.col("lo") != F.col("hi")) & (F.col("size") > first)).select("group")
-        open_groups = saved(spark, labelled.join(unsettled, "group"), "open")
-        if open_groups.isEmpty():
-            return roots
+    """Components (node, root) of all links within groups."""
+    first = groups.where("rank = 1").select("group", F.col("node").alias("a"))
+    stars = groups.where("rank > 1").join(first, "group").select("group", "a", F.col("node").alias("b"), "rank")
+    compared = (
+        stars.select("a", "b")
+        .distinct()
+        .join(sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
+    )
+    links = saved(spark, compared.mapInArrow(_linked(percent), "a long, b long"), "linked")
+    roots = component_roots(spark, links)
+
+    labelled = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    state = labelled.groupBy("group").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("rank").alias("size"))
+    unsettled = state.where("lo != hi and size > 2").select("group")
+    clusters = component_roots(spark, stars.join(unsettled, "group", "left_semi").select("a", "b"))
+    clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")
+    members = clusters.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = _tiles(members, sets).groupBy("cluster", "row_block", "column_block").applyInArrow(_tile_links(percent), "a long, b long")
+    return component_roots(spark, links.union(saved(spark, more, "linked")))
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The tiles of each cluster's product: its loose rows, those outside its largest component, by all its rows.
+
+    Rows are dealt to blocks of about TILE_GRAMS n-grams, so a tile fits in memory whatever the cluster's size.
+    """
+    sized = members.join(sets.withColumn("n", F.octet_length("grams") / 8), "node")
+    parts = sized.groupBy("cluster", "root").agg(F.count("*").alias("rows"), F.max("n").alias("longest"))
+    shape = parts.groupBy("cluster").agg(
+        F.max(F.struct("rows", "root"))["root"].alias("largest"),
+        F.ceil(F.sum("rows") * F.max("longest") / TILE_GRAMS).cast("int").alias("columns"),
+        F.ceil((F.sum("rows") - F.max("rows")) * F.max("longest") / TILE_GRAMS).cast("int").alias("blocks"),
+    )
+    rows = sized.join(shape, "cluster").withColumn("loose", F.col("root") != F.col("largest"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    kept = ["cluster", "node", "root", "grams"]
+    left = rows.where("loose").select(*kept, F.lit(True).alias("is_row"), own("blocks").alias("row_block"), every("columns").alias("column_block"))
+    right = rows.select(*kept, F.lit(False).alias("is_row"), every("blocks").alias("row_block"), own("columns").alias("column_block"))
+    return left.union(right)
+
+
+def _tile_links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Links of a tile's rows; of several links into one component, one is given."""
+        table = table.combine_chunks()
+        is_row = table["is_row"].to_numpy()
+        nodes, roots = table["node"].to_numpy(), table["root"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["grams"]]
+        columns = np.flatnonzero(~is_row)
+        sizes = np.array([len(sets[i]) for i in columns], dtype=np.int64)
+        values = np.concatenate([sets[i] for i in columns]) if len(columns) else np.zeros(0, np.uint64)
+        order = np.argsort(values)
+        values, owner = values[order], np.repeat(np.arange(len(columns)), sizes)[order]
+        found = []
+        for i in np.flatnonzero(is_row):
+            n = len(sets[i])
+            lo, hi = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
+            count = hi - lo
+            at = np.repeat(lo - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            overlap = np.bincount(owner[at], minlength=len(columns))
+            hits = columns[(100 * overlap >= percent * (n + sizes - overlap)) & (roots[columns] != roots[i])]
+            _, once = np.unique(roots[hits], return_index=True)
+            found += [(nodes[i], nodes[j]) for j in hits[once]]
+        found = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return run

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbank.llm.jaccard import ngram_jaccard_components
+from riverbank.llm.quality import quality_verdicts
 from riverbank.sources.tables import read_table
 
 
@@ -10,3 +11,8 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents: 4-word n-grams, similarity 0.85 or more."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return ngram_jaccard_components(spark, docs, shingle_words=4, percent=85)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts and keep-or-drop verdict of every document."""
+    return quality_verdicts(spark, read_table(spark, folder, "documents", ["doc_id", "text", "lang"]))
