@@ -1,8 +1,10 @@
 """The operators applied to whole stored tables, each a function of (spark, tables folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbank.llm.jaccard import ngram_jaccard_components
+from riverbank.llm.langid import identify_languages
 from riverbank.llm.quality import quality_verdicts
 from riverbank.sources.tables import read_table
 
@@ -16,3 +18,11 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts and keep-or-drop verdict of every document."""
     return quality_verdicts(spark, read_table(spark, folder, "documents", ["doc_id", "text", "lang"]))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents, by id, is held out from training."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    found = identify_languages(spark, docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
