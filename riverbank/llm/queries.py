@@ -1,11 +1,19 @@
-"""The operators applied to whole stored tables, each a function of (spark, tables folder)."""
+"""The operators applied to whole stored tables, each a function of (spark, tables folder).
+
+Vocabulary files are read from the folder that the environment variable TOKENIZER_DIR names.
+"""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.llm.bpe import encode_and_decode
 from riverbank.llm.jaccard import ngram_jaccard_components
 from riverbank.llm.langid import identify_languages
+from riverbank.llm.packing import pack_documents
 from riverbank.llm.quality import quality_verdicts
+from riverbank.llm.toxicity import toxicity_scores
 from riverbank.sources.tables import read_table
 
 
@@ -26,3 +34,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     found = identify_languages(spark, docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of the documents, by id, is held out from training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    docs, labels = read_table(spark, folder, "documents", ["doc_id", "text"]), read_table(spark, folder, "labels", ["doc_id", "toxic"])
+    found = toxicity_scores(spark, docs, labels, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the word-level vocabulary and decoded again."""
+    return encode_and_decode(spark, read_table(spark, folder, "documents", ["doc_id", "text"]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return pack_documents(spark, read_table(spark, folder, "documents", ["doc_id", "text"]), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

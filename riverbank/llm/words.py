@@ -75,14 +75,14 @@ def slices(offsets: np.ndarray):
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the given rows in order, and where each row's words start and end."""
     base = offsets[0]
     data, bounds = data[base : offsets[-1]], (offsets - base).astype(np.int64)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     _Powers.grow(len(data) + 1)
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
