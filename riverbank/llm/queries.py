@@ -13,7 +13,9 @@ from riverbank.llm.jaccard import ngram_jaccard_components
 from riverbank.llm.langid import identify_languages
 from riverbank.llm.packing import pack_documents
 from riverbank.llm.quality import quality_verdicts
+from riverbank.llm.search import top_inner_products
 from riverbank.llm.toxicity import toxicity_scores
+from riverbank.llm.warc import archive_round_trip
 from riverbank.sources.tables import read_table
 
 
@@ -52,3 +54,14 @@ def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return pack_documents(spark, read_table(spark, folder, "documents", ["doc_id", "text"]), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back by byte range."""
+    found = archive_round_trip(spark, read_table(spark, folder, "pages", ["page_id", "url", "html"]))
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of one in 20 embeddings among all others."""
+    return top_inner_products(spark, read_table(spark, folder, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0, 20)

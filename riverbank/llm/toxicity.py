@@ -2,7 +2,8 @@
 
 One model is fitted to toxic texts and one to ordinary ones. Each discounts its own word-pair and word counts and
 backs off to a distribution that both share, built from the number of different words that each word follows. An
-expression that is rare in both classes thus gets about the same probability from both. A text is scored by the
+expression that is rare in both classes thus gets about the same probability from both. A word too rare to have
+counts of its own is judged by how it begins. A text is scored by the
 log-likelihood ratio per word, over the whole text and in its most toxic stretch, since a few words can make a long
 text toxic. A logistic curve fitted on labelled texts that the models did not see turns both into a probability.
 """
@@ -24,25 +25,32 @@ STRETCH = 4
 #: shared distribution.
 LEAST_COUNT, LEAST_SHARE = 3, 0.005
 
+#: Bytes of a word's beginning, and what marks beginnings among the word pairs.
+BEGINNING = 6
+_BEGINS = np.full(1, 0x5BF03635, dtype=np.uint64)
+
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _words(column) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Row range, word hashes and bounds of each slice of a text column; any ASCII sign parts words."""
+def _words(column) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row range, hashes of words and of their beginnings, and bounds of each slice of a text column; any ASCII sign parts words."""
     data, offsets = W.text_bytes(column)
     for first, last in W.slices(offsets):
-        yield (first, last, *W.word_hashes(data, offsets[first : last + 1], _SEPARATORS))
+        words, bounds = W.word_hashes(data, offsets[first : last + 1], _SEPARATORS)
+        begins, _ = W.word_hashes(data, offsets[first : last + 1], _SEPARATORS, BEGINNING)
+        yield first, last, words, pair_ids(_BEGINS, begins), bounds
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch["toxic"].to_numpy()
-        for first, _, words, bounds in _words(batch["text"]):
+        for first, _, words, begins, bounds in _words(batch["text"]):
             if not len(words):
                 continue
             before = np.concatenate(([np.uint64(0)], words[:-1]))
             before[bounds[:-1][np.diff(bounds) > 0]] = 0
-            text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
+            text = np.tile(np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds)), 2)
+            before, words = np.concatenate((before, np.full(len(begins), _BEGINS[0]))), np.concatenate((words, begins))
             # a text counts once for each pair, however often it repeats it
             order = np.lexsort((text, words, before))
             b, w, t = before[order], words[order], text[order]
@@ -69,10 +77,11 @@ class Ratios:
         at = np.minimum(np.searchsorted(table, values), len(table) - 1)
         return table[at] == values, ratio[at]
 
-    def features(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def features(self, words: np.ndarray, begins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Mean ratio per word of each text and of its most toxic stretch."""
         known, ratio = self._find(self.words, words, self.word_ratio)
-        ratio = np.where(known, ratio, 0)
+        begun, of_begin = self._find(self.words, begins, self.word_ratio)
+        ratio = np.where(known, ratio, np.where(begun, of_begin, 0))
         before = np.concatenate(([np.uint64(0)], words[:-1]))[: len(words)]
         before[bounds[:-1][np.diff(bounds) > 0]] = 0
         paired, of_pair = self._find(self.pairs, pair_ids(before, words), self.pair_ratio)
@@ -103,8 +112,9 @@ def fit_ratios(spark: SparkSession, labelled: DataFrame) -> Ratios:
     """Fit both models to ``labelled`` (text, toxic as 0 or 1); the counting runs in Spark."""
     counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(_pair_counts, "before long, word long, n0 long, n1 long")
     pairs = saved(spark, counted.groupBy("before", "word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pairs")
+    of_one = F.when(F.col("before") == int(_BEGINS[0]), F.col("n0") + F.col("n1")).otherwise(1)
     after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n0").alias("f0"), F.sum("n1").alias("f1"), F.count("*").alias("kinds"))
-    words = pairs.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count("*").alias("preceding"))
+    words = pairs.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum(of_one).alias("preceding"))
     total = words.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("double") for x in (F.col("n0"), F.col("n1"), (F.col("n0") > 0).cast("int"), (F.col("n1") > 0).cast("int"), F.col("preceding"), *((F.col("n0") + F.col("n1") == k).cast("int") for k in (1, 2, 3, 4)))]).first()
     least = max(LEAST_COUNT, LEAST_SHARE * labelled.count())
     frequent = words.where(F.col("n0") + F.col("n1") >= least).join(after, "word", "left").na.fill(0).toArrow()
@@ -133,7 +143,7 @@ def fit_ratios(spark: SparkSession, labelled: DataFrame) -> Ratios:
 def _features(ratios):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.concatenate([ratios.value.features(words, bounds) for _, _, words, bounds in _words(batch["text"])] or [np.zeros((0, 2))])
+            found = np.concatenate([ratios.value.features(*found) for _, _, *found in _words(batch["text"])] or [np.zeros((0, 2))])
             kept = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(found[:, 0]), pa.array(found[:, 1])], [*kept, "mean", "peak"])
 

@@ -75,8 +75,11 @@ def slices(offsets: np.ndarray):
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the given rows in order, and where each row's words start and end."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the given rows in order, and where each row's words start and end.
+
+    With ``longest``, only that many bytes of each word count.
+    """
     base = offsets[0]
     data, bounds = data[base : offsets[-1]], (offsets - base).astype(np.int64)
     if not len(data):
@@ -90,6 +93,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     starts[bounds[full]] = inside[bounds[full]]
     ends[bounds[full + 1] - 1] = inside[bounds[full + 1] - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * _Powers.up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _Powers.down[starts]), np.searchsorted(starts, bounds)
