@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from riverbank.llm.bpe import encode_and_decode
 from riverbank.llm.jaccard import ngram_jaccard_components
 from riverbank.llm.langid import identify_languages
+from riverbank.llm.licences import licence_labels
 from riverbank.llm.packing import pack_documents
+from riverbank.llm.pii import EXACT, personal_spans
 from riverbank.llm.quality import quality_verdicts
 from riverbank.llm.search import top_inner_products
 from riverbank.llm.toxicity import toxicity_scores
@@ -65,3 +67,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of one in 20 embeddings among all others."""
     return top_inner_products(spark, read_table(spark, folder, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licence_labels(spark, read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_spans(spark, read_table(spark, folder, "documents", ["doc_id", "text"]))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    added = F.array_sort(F.transform("added", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
+    return found.select(
+        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in EXACT],
+        F.sha2(listed(F.concat(*EXACT)), 256).alias("base_sha256"),
+        F.concat_ws(",", F.nullif(listed(F.concat(*EXACT)), F.lit("")), F.nullif(listed(added), F.lit(""))).alias("spans"),
+    )
