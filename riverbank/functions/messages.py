@@ -23,6 +23,10 @@ def payload_text(c) -> Column:
     return _col(c).cast("string")
 
 
+#: Spark's parser takes single-quoted names and bare NaN by default, which are no JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def null_struct(schema: StructType) -> Column:
     """A non-NULL struct of ``schema`` whose fields are all NULL."""
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -44,7 +48,7 @@ def parse_json(text, schema: StructType) -> Column:
     becomes an all-NULL struct, as for any other malformed text.
     """
     t = _col(text)
-    return _guarded(F.from_json(t, schema), t, schema)
+    return _guarded(F.from_json(t, schema, STRICT), t, schema)
 
 
 def _nested_fields(schema: StructType):
@@ -92,8 +96,8 @@ def with_parsed_json(df, text, schema: StructType, name: str, keep=()):
     and field reads never cause a second parse.
     """
     if not _nested_fields(schema):
-        return evaluate_once(df, {name: F.from_json(_col(text), schema)}, keep)
-    parsed = evaluate_once(df, {name: F.from_json(_col(text), schema), "__text": _col(text)}, keep)
+        return evaluate_once(df, {name: F.from_json(_col(text), schema, STRICT)}, keep)
+    parsed = evaluate_once(df, {name: F.from_json(_col(text), schema, STRICT), "__text": _col(text)}, keep)
     return parsed.select(*keep, _guarded(F.col(name), F.col("__text"), schema).alias(name))
 
 

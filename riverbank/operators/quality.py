@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, DoubleType, StringType, StructField, StructType
 
-from riverbank.functions.messages import decode_utf8, evaluate_once, payload_text
+from riverbank.functions.messages import STRICT, decode_utf8, evaluate_once, payload_text
 from riverbank.functions.times import parse_timestamp_utc
 from riverbank.schemas import INVOICE, TRADE
 
@@ -98,9 +98,9 @@ def with_invoice_reason(df: DataFrame, value_col: str = "value", keep=()) -> Dat
     items_type = INVOICE["InvoiceLineItems"].dataType
     item_view = StructType([StructField("InvoiceLineItems", _leaf_text_view(items_type), True)])
     views = {
-        "__typed": lambda t: F.from_json(t, INVOICE),
-        "__flat": lambda t: F.from_json(t, _text_view(INVOICE), {"columnNameOfCorruptRecord": CORRUPT}),
-        "__items": lambda t: F.from_json(t, item_view),
+        "__typed": lambda t: F.from_json(t, INVOICE, STRICT),
+        "__flat": lambda t: F.from_json(t, _text_view(INVOICE), {**STRICT, "columnNameOfCorruptRecord": CORRUPT}),
+        "__items": lambda t: F.from_json(t, item_view, STRICT),
     }
     parsed = _parsed_views(df, value_col, views, keep)
     reason = invoice_reason(F.col("__value"), F.col("__typed"), F.col("__flat"), F.col("__items"))
@@ -138,8 +138,8 @@ def with_trade_reason(df: DataFrame, value_col: str = "value", keep=(), time_pat
     bad_time, bad_type (not exactly BUY or SELL), no_amount.
     """
     views = {
-        "__typed": lambda t: F.from_json(t, TRADE),
-        "__flat": lambda t: F.from_json(t, _text_view(TRADE), {"columnNameOfCorruptRecord": CORRUPT}),
+        "__typed": lambda t: F.from_json(t, TRADE, STRICT),
+        "__flat": lambda t: F.from_json(t, _text_view(TRADE), {**STRICT, "columnNameOfCorruptRecord": CORRUPT}),
         "__doc": lambda t: F.try_parse_json(t),
     }
     parsed = _parsed_views(df, value_col, views, keep)

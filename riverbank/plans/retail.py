@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.functions.avro import avro_record
-from riverbank.functions.messages import build_struct, decode_utf8, encode_json, evaluate_once, payload_text, with_parsed_json
+from riverbank.functions.messages import STRICT, build_struct, decode_utf8, encode_json, evaluate_once, payload_text, with_parsed_json
 from riverbank.functions.numbers import loyalty_points
 from riverbank.functions.times import epoch_millis_to_date, epoch_millis_to_timestamp
 from riverbank.operators.aggregates import count_by_key
@@ -65,20 +65,22 @@ def loyalty_notices(messages: DataFrame) -> DataFrame:
 
 
 def distinct_notices(messages: DataFrame, within: str = None) -> DataFrame:
-    """Loyalty notices with redelivered copies suppressed: one per invoice number and payload.
+    """Loyalty notices with redelivered copies suppressed: one per invoice number and message payload.
 
     On a table every copy after the first goes. On a stream pass ``within``
-    (a duration such as "1 hour"): copies arriving within that time of each
-    other by broker time are suppressed and the state older than it is
-    dropped. A corrected invoice has a new payload and gets a new notice.
+    (a duration such as "1 hour"): copies that reach the job within that time
+    of each other are suppressed, and older state is dropped. The time is that
+    of the job, not of the broker, so a late message is never taken for a copy.
+    Any change to an invoice makes a new payload and gets a new notice.
     """
-    if within is None:
-        return loyalty_notices(messages).dropDuplicates(["key", "value"])
-    timed = parse_invoices(messages.withWatermark("timestamp", within), NOTICE_FIELDS, ["timestamp"])
-    notices = timed.select(
-        "timestamp", F.col("invoice.InvoiceNumber").alias("key"), encode_json(notice_struct()).alias("value")
-    )
-    return notices.dropDuplicatesWithinWatermark(["key", "value"]).select("key", "value")
+    streamed = within is not None
+    if streamed:
+        messages = messages.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", within)
+    digest = F.sha2(F.coalesce("value", F.lit(b"")), 256)
+    parsed = parse_invoices(messages.withColumn("digest", digest), NOTICE_FIELDS, ["digest", *(["seen_at"] if streamed else [])])
+    notices = parsed.select("digest", *(["seen_at"] if streamed else []), F.col("invoice.InvoiceNumber").alias("key"), encode_json(notice_struct()).alias("value"))
+    distinct = notices.dropDuplicatesWithinWatermark if streamed else notices.dropDuplicates
+    return distinct(["key", "digest"]).select("key", "value")
 
 
 def keyed_lines_json(lines: DataFrame) -> DataFrame:
@@ -240,7 +242,7 @@ def redelivered_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = _messages(spark, tables_dir, ["value"])
     text = payload_text("value")
     numbers = evaluate_once(
-        msgs, {"invoice": F.from_json(text, subset(INVOICE, ["InvoiceNumber"])), "digest": F.sha2(F.col("value"), 256)}
+        msgs, {"invoice": F.from_json(text, subset(INVOICE, ["InvoiceNumber"]), STRICT), "digest": F.sha2(F.col("value"), 256)}
     )
     parsed = numbers.select(F.col("invoice.InvoiceNumber").alias("InvoiceNumber"), "digest").where(
         F.col("InvoiceNumber").isNotNull()

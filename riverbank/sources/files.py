@@ -12,7 +12,14 @@ from riverbank.functions.messages import with_parsed_json
 from riverbank.schemas import INVOICE, QUOTE_CSV
 
 
-def _limit(reader, max_files_per_trigger):
+#: Spark skips files older than this, measured from the newest file read. Its own default of a week would lose
+#: restored or copied files that keep an old modification time.
+MAX_FILE_AGE = "36500d"
+
+
+def limited(reader, max_files_per_trigger=None, max_file_age: str = MAX_FILE_AGE):
+    """A file stream reader that takes files of any age up to ``max_file_age``, so many at a time."""
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader
@@ -24,7 +31,7 @@ def read_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int
     A line ends at a newline, a carriage return or both; everything else in
     the line, empty lines included, is kept as it is.
     """
-    return _limit(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger).text(folder)
+    return limited(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger).text(folder)
 
 
 def read_json_files(
@@ -48,7 +55,7 @@ def read_json_files(
         if glob:
             batch = batch.option("pathGlobFilter", glob)
         schema = batch.json(folder).schema
-    reader = _limit(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger)
+    reader = limited(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = reader.text(folder).where(~F.col("value").rlike(r"^\s*$"))
@@ -66,7 +73,7 @@ def read_csv_files(
     """Stream CSV files matching ``path`` (a folder or a glob) with a header row."""
     if infer_schema:
         schema = read_csv_table(spark, path, infer_schema=True, header=header).schema
-    reader = _limit(spark.readStream.schema(schema).option("header", header), max_files_per_trigger)
+    reader = limited(spark.readStream.schema(schema).option("header", header), max_files_per_trigger)
     return reader.csv(path)
 
 

@@ -28,12 +28,12 @@ def trade(created: str, kind: str, amount, broker: str = "B1") -> str:
     return f'{{"CreatedTime": "{created}", "Type": "{kind}", "Amount": {amount_text}, "BrokerCode": "{broker}"}}'
 
 
-# A small session of trades by one broker on one day, one of them late (the 10:25 sell).
+# Trades made up for the tests: one broker, one day, one of them late (the 13:09 sell).
 SAMPLE_TRADES = [
-    trade("2019-02-05 10:05:00", "BUY", 500),
-    trade("2019-02-05 10:12:00", "BUY", 300),
-    trade("2019-02-05 10:20:00", "BUY", 800),
-    trade("2019-02-05 10:40:00", "BUY", 900),
-    trade("2019-02-05 10:25:00", "SELL", 400),
-    trade("2019-02-05 10:48:00", "SELL", 600),
+    trade("2031-03-11 13:02:00", "BUY", 120),
+    trade("2031-03-11 13:17:30", "SELL", 75),
+    trade("2031-03-11 13:31:00", "BUY", 210),
+    trade("2031-03-11 13:44:59", "SELL", 35),
+    trade("2031-03-11 13:09:00", "SELL", 50),
+    trade("2031-03-11 13:52:00", "BUY", 64),
 ]

@@ -15,7 +15,7 @@ def test_trade_window_job_from_arguments(spark, scratch):
     args = parse_args(["trade-window-totals", "--input", topic, "--output", out, "--checkpoint", chk, "--trigger", "available-now"])
     run_available(build(spark, args))
     got = {(r.TotalBuy, r.TotalSell) for r in read_batches(spark, out).collect()}
-    assert got == {(800, 0), (800, 400), (900, 0), (0, 600)}
+    assert got == {(120, 50), (0, 75), (210, 35), (64, 0)}
 
 
 def test_topic_sinks_need_a_topic(spark, scratch):

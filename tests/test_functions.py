@@ -33,15 +33,15 @@ def test_word_counts_of_two_lines(spark):
 
 
 def test_round_half_up_uses_the_shortest_decimal_form(spark):
-    df = one_col(spark, [1.005, 2.5, -2.5, 0.0, None, 114.764999], "double")
+    df = one_col(spark, [1.005, 2.5, -2.5, 0.0, None, 37.994999], "double")
     rows = df.select(round_half_up("x", 2).alias("r2"), round_half_up("x", 0).alias("r0")).collect()
-    assert [r.r2 for r in rows] == [1.01, 2.5, -2.5, 0.0, None, 114.76]
-    assert [r.r0 for r in rows] == [1.0, 3.0, -3.0, 0.0, None, 115.0]
+    assert [r.r2 for r in rows] == [1.01, 2.5, -2.5, 0.0, None, 37.99]
+    assert [r.r0 for r in rows] == [1.0, 3.0, -3.0, 0.0, None, 38.0]
 
 
 @pytest.mark.parametrize(
     "amount,points",
-    [(9000.0, 1800), (7646.0, 1529), (7453.0, 1491), (4006.0, 801), (3288.0, 658), (1894.0, 379), (4205.0, 841),
+    [(35.0, 7), (612.0, 122), (4999.0, 1000), (88.0, 18),
      (12.5, 3), (-12.5, -3), (1e10, 2000000000), (2e10, None), (-2e10, None), (None, None)],
 )
 def test_loyalty_points(spark, amount, points):

@@ -1,6 +1,7 @@
 """JSON notices and messages parse back to the values they were built from."""
 
 import json
+import os
 from collections import Counter
 
 from riverbank.plans import retail, streams, trades
@@ -58,9 +59,32 @@ def test_published_notices_land_once_each_as_utf8_bytes(spark, sf001):
 
 
 def test_distinct_notices_once_per_invoice_and_payload(spark, sf001):
-    all_notices = Counter((r.key, r.value) for r in retail.loyalty_notifications(spark, sf001).collect())
-    once = Counter((r.key, r.value) for r in retail.loyalty_notifications_once(spark, sf001).collect())
-    assert set(once) == set(all_notices) and all(c == 1 for c in once.values())
+    messages = spark.read.parquet(os.path.join(sf001, "invoice_messages.parquet"))
+    payloads = {bytes(r.value or b"") for r in messages.select("value").collect()}
+    all_notices = {(r.key, r.value) for r in retail.loyalty_notifications(spark, sf001).collect()}
+    once = [(r.key, r.value) for r in retail.loyalty_notifications_once(spark, sf001).collect()]
+    assert set(once) == all_notices and len(once) == len(payloads)
+
+
+def test_only_redelivered_payloads_are_suppressed(spark):
+    from tests.rows import envelope
+
+    # invoices made up for the test: a copy, a correction of another field, two without a number, unusable text
+    payloads = [
+        '{"InvoiceNumber":"1","StoreID":"a","TotalAmount":10}', '{"InvoiceNumber":"1","StoreID":"a","TotalAmount":10}',
+        '{"InvoiceNumber":"1","StoreID":"b","TotalAmount":10}', '{"StoreID":"a","TotalAmount":5}', '{"StoreID":"b","TotalAmount":5}', "x", "y",
+    ]
+    assert retail.distinct_notices(envelope(spark, payloads)).count() == 6
+
+
+def test_strict_json(spark):
+    rows = spark.createDataFrame([("{'a': 1}",), ('{"a": NaN}',), ('{"a": 1}',)], "t string")
+    from pyspark.sql.types import StructType
+
+    from riverbank.functions.messages import parse_json
+
+    found = rows.select(parse_json("t", StructType().add("a", "double")).alias("x")).collect()
+    assert [r.x.a for r in found] == [None, None, 1.0]
 
 
 def test_stream_suppresses_copies_within_the_delay(spark, scratch):

@@ -41,11 +41,11 @@ def test_update_mode_emits_only_touched_windows_and_revises_late_ones(spark, scr
     emitted = {}
     for r in streams.emitted_windows(spark, work).collect():
         emitted.setdefault(r.batch_id, set()).add((r.start.replace(tzinfo=None), r.TotalBuy, r.TotalSell))
-    assert emitted[0] == {(at("2019-02-05 10:00:00"), 800, 0), (at("2019-02-05 10:15:00"), 800, 0), (at("2019-02-05 10:30:00"), 900, 0)}
-    assert emitted[1] == {(at("2019-02-05 10:15:00"), 800, 400)}
-    assert emitted[2] == {(at("2019-02-05 10:45:00"), 0, 600)}
+    assert emitted[0] == {(at("2031-03-11 13:00:00"), 120, 0), (at("2031-03-11 13:15:00"), 0, 75), (at("2031-03-11 13:30:00"), 210, 35)}
+    assert emitted[1] == {(at("2031-03-11 13:00:00"), 120, 50)}
+    assert emitted[2] == {(at("2031-03-11 13:45:00"), 64, 0)}
     revisions = {r.start.replace(tzinfo=None): r.emits for r in streams.window_revisions(spark, work).collect()}
-    assert revisions[at("2019-02-05 10:15:00")] == 2 and revisions[at("2019-02-05 10:00:00")] == 1
+    assert revisions[at("2031-03-11 13:00:00")] == 2 and revisions[at("2031-03-11 13:15:00")] == 1
 
 
 def test_restart_resumes_without_loss_or_double_counting(spark, scratch):
@@ -57,10 +57,10 @@ def test_restart_resumes_without_loss_or_double_counting(spark, scratch):
     streams.run_trade_windows(spark, topic, work, max_files=None)
     current = sorted((r.start.replace(tzinfo=None), r.TotalBuy, r.TotalSell) for r in streams.current_windows(spark, work).collect())
     assert current == [
-        (at("2019-02-05 10:00:00"), 800, 0),
-        (at("2019-02-05 10:15:00"), 800, 400),
-        (at("2019-02-05 10:30:00"), 900, 0),
-        (at("2019-02-05 10:45:00"), 0, 600),
+        (at("2031-03-11 13:00:00"), 120, 50),
+        (at("2031-03-11 13:15:00"), 0, 75),
+        (at("2031-03-11 13:30:00"), 210, 35),
+        (at("2031-03-11 13:45:00"), 64, 0),
     ]
 
 
@@ -117,7 +117,7 @@ def test_running_totals_recomputed_over_complete_table(spark, scratch):
     writer = jobs.running_net_position_job(spark, topic, out, chk, max_files=1)
     run_available(writer)
     last = read_batches(spark, out).where("batch_id = 1").orderBy("end").collect()
-    assert [(r.RunningBuy, r.RunningSell, r.NetValue) for r in last] == [(800, 0, 800), (1600, 400, 1200), (2500, 400, 2100), (2500, 1000, 1500)]
+    assert [(r.RunningBuy, r.RunningSell, r.NetValue) for r in last] == [(120, 50, 70), (120, 125, -5), (330, 160, 170), (394, 160, 234)]
 
 
 def test_watermark_drops_state_and_ignores_very_late_trades(spark, scratch):
@@ -168,8 +168,8 @@ def test_yearly_price_range_stream_takes_three_files_per_batch_and_equals_batch(
     os.makedirs(folder)
     header = "Date,Open,High,Low,Close,Adj Close,Volume,Name"
     files = {
-        "AAAA_2017.csv": ["2017-01-03,1,120.5,114.764,2,2,10,AAAA", "2017-06-01,1,177.204,150,2,2,10,AAAA"],
-        "AAAA_2018.csv": ["2018-02-01,1,233.47,146.59,2,2,10,AAAA"],
+        "AAAA_2017.csv": ["2017-01-03,1,31.256,24.996,2,2,10,AAAA", "2017-06-01,1,48.504,30,2,2,10,AAAA"],
+        "AAAA_2018.csv": ["2018-02-01,1,61.25,50.5,2,2,10,AAAA"],
         "BBBB_2017.csv": ["2017-03-01,1,10,0,2,2,10,BBBB"],  # a zero low: no spread
         "BBBB_2017_h2.csv": ["2017-09-01,1,12.345,9.995,2,2,,BBBB"],  # the same ticker-year in a second file
         "CCCC_2018.csv": [",1,5,4,2,2,10,CCCC", "2018-01-02,1,,,2,2,10,CCCC"],  # NULL date and NULL prices
@@ -188,7 +188,7 @@ def test_yearly_price_range_stream_takes_three_files_per_batch_and_equals_batch(
     ordered = [(r.Name, r.Year) for r in batch.collect()]
     assert ordered == [("CCCC", 2018), ("CCCC", None), ("BBBB", 2017), ("AAAA", 2018), ("AAAA", 2017)]
     rows = {(r.Name, r.Year): (r.lowest, r.highest, r.percent_change) for r in batch.collect()}
-    assert rows[("AAAA", 2017)] == (114.76, 177.2, 54.0)
+    assert rows[("AAAA", 2017)] == (25.0, 48.5, 94.0)
     assert rows[("BBBB", 2017)] == (0.0, 12.35, None)
     assert rows[("CCCC", 2018)] == (None, None, None)
 
@@ -238,3 +238,37 @@ def test_landed_files_are_not_read_again_after_a_restart(spark, scratch):
     write_text(folder, "one-copy.json", [inv.format(n=1), inv.format(n=2)], 3_000)
     rows = streams.run_flatten_files(spark, folder, work).collect()
     assert sorted(r.InvoiceNumber for r in rows) == ["1", "1", "2", "2", "3"]
+
+
+def test_late_first_notice_is_sent(spark, scratch):
+    topic, out, chk = (os.path.join(scratch, n) for n in ("topic", "out", "chk"))
+    for i, when in enumerate(["2026-01-05 12:00:00", "2026-01-06 12:00:00", "2026-01-05 05:00:00"]):
+        land(envelope(spark, [f'{{"InvoiceNumber":"{i}","TotalAmount":10}}'], start=i, broker_time=when), topic, f"seg-{i}", 1_000 + i)
+        run_available(jobs.loyalty_notifications_job(spark, topic, out, "notices", chk, dedupe_within="1 hour"))
+    assert spark.read.parquet(os.path.join(out, "notices")).count() == 3
+
+
+def test_files_with_old_modification_times_are_read_after_a_restart(spark, scratch):
+    """Text and topic streams take a file that is older by weeks than those read before."""
+    from riverbank.sources.files import read_text_lines
+    from riverbank.sources.topic import read_topic_files
+
+    day = 86_400
+    for kind in ("text", "topic"):
+        folder, out, chk = (os.path.join(scratch, kind, n) for n in ("in", "out", "chk"))
+        for name, mtime in (("new", 100 * day), ("newer", 101 * day), ("old", 80 * day)):
+            if kind == "text":
+                write_text(folder, name + ".txt", [name], mtime)
+                stream = read_text_lines(spark, folder)
+            else:
+                land(envelope(spark, [name]), folder, name, mtime)
+                stream = read_topic_files(spark, folder)
+            run_available(stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", chk))
+        assert spark.read.parquet(out).count() == 3
+
+
+def test_invoice_time_in_nanoseconds_has_no_date(spark):
+    from riverbank.functions.times import epoch_millis_to_date, epoch_millis_to_timestamp
+
+    row = spark.range(1).selectExpr("1767600000000000000 as t").select(epoch_millis_to_date("t").alias("d"), epoch_millis_to_timestamp("t").alias("s")).first()
+    assert row.d is None and row.s is None

@@ -19,16 +19,16 @@ def at(text):
 def test_sample_windows(spark):
     got = window_rows(window_totals(envelope(spark, SAMPLE_TRADES)))
     assert got == [
-        (at("2019-02-05 10:00:00"), 800, 0),
-        (at("2019-02-05 10:15:00"), 800, 400),
-        (at("2019-02-05 10:30:00"), 900, 0),
-        (at("2019-02-05 10:45:00"), 0, 600),
+        (at("2031-03-11 13:00:00"), 120, 50),
+        (at("2031-03-11 13:15:00"), 0, 75),
+        (at("2031-03-11 13:30:00"), 210, 35),
+        (at("2031-03-11 13:45:00"), 64, 0),
     ]
 
 
 def test_running_net_position_of_sample(spark):
     rows = running_net_position(window_totals(envelope(spark, SAMPLE_TRADES))).orderBy("end").collect()
-    assert [(r.RunningBuy, r.RunningSell, r.NetValue) for r in rows] == [(800, 0, 800), (1600, 400, 1200), (2500, 400, 2100), (2500, 1000, 1500)]
+    assert [(r.RunningBuy, r.RunningSell, r.NetValue) for r in rows] == [(120, 50, 70), (120, 125, -5), (330, 160, 170), (394, 160, 234)]
 
 
 def test_boundary_case_and_bad_rows(spark):
