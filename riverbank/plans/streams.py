@@ -199,7 +199,7 @@ def interval_window_totals(spark: SparkSession, tables_dir: str, interval: str =
     The first batch starts at once and later ones on interval boundaries.
     Waits until a trigger finds no new input (so at least one interval),
     stops the query, and returns the current totals. The jobs themselves
-    default to one minute; a short interval keeps this run brief.
+    start a batch as soon as they can; a short interval keeps this run brief.
     """
     work = work_dir(spark, "interval-windows")
     out, chk = _paths(work)
