@@ -1,6 +1,6 @@
 """Connected components of a graph held as a DataFrame of links."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbank.llm.tables import saved
@@ -14,27 +14,18 @@ def component_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
     smallest node. That takes about log(n) rounds, and no task ever holds a whole component's links in memory.
     Empty links give no rows.
     """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct()
-    edges, seen = saved(spark, edges, "links"), None
+    pairs = lambda *rows: F.inline(F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in rows]))
     by_node = Window.partitionBy("u")
-    while True:
-        both = edges.select(F.col("node").alias("u"), F.col("root").alias("v")).union(
-            edges.select(F.col("root").alias("u"), F.col("node").alias("v"))
-        )
-        large = (
-            both.withColumn("m", F.least("u", F.min("v").over(by_node)))
-            .where("v > u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .distinct()
-        )
-        small = large.withColumn("m", F.min("v").over(by_node))
-        edges = (
-            small.select(F.col("u").alias("node"), F.col("m").alias("root"))
-            .union(small.where("v != m").select(F.col("v").alias("node"), F.col("m").alias("root")))
-            .distinct()
-        )
-        edges = saved(spark, edges, "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges
-        seen = state
+
+    def kept(edges: DataFrame) -> tuple[DataFrame, Row]:
+        edges = saved(spark, edges.distinct(), "links")
+        return edges, edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+
+    edges, state = kept(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root"))
+    seen = None
+    while state.n and state != seen:
+        both = edges.select(pairs(("node", "root"), ("root", "node")))
+        large = both.withColumn("m", F.least("u", F.min("v").over(by_node))).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.withColumn("m", F.min("v").over(by_node)).select(pairs(("u", "m"), ("v", "m")))
+        seen, (edges, state) = state, kept(small.toDF("node", "root").where("node != root"))
+    return edges

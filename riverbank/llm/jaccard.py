@@ -250,9 +250,10 @@ def ngram_jaccard_components(
     wanted = groups.select("node").distinct().join(nodes, "node").select("id")
     found = texts.join(wanted, "id", "left_semi").select("text")
     sets = saved(spark, found.mapInArrow(_gram_sets("text", shingle_words), "node long, grams binary"), "sets")
-    roots = _resolve(spark, groups, sets, percent)
+    roots, joined = _resolve(spark, groups, sets, percent)
 
     known = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = known.join(joined, "root", "left").withColumn("root", F.coalesce("top", "root"))
     smallest = known.groupBy("root").agg(F.min("id").alias("component_id"))
     known = known.join(smallest, "root").select("node", "n_copies", "component_id")
     return rows.drop("sample").join(known, "node", "left").select(
@@ -260,8 +261,8 @@ def ngram_jaccard_components(
     )
 
 
-def _resolve(spark: SparkSession, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (node, root) of all links within groups."""
+def _resolve(spark: SparkSession, groups: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Components (node, root) of the links to pivots, and those of them that other links join (root, top)."""
     first = groups.where("rank = 1").select("group", F.col("node").alias("a"))
     stars = groups.where("rank > 1").join(first, "group").select("group", "a", F.col("node").alias("b"), "rank")
     compared = (
@@ -280,7 +281,7 @@ def _resolve(spark: SparkSession, groups: DataFrame, sets: DataFrame, percent: i
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")
     members = clusters.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     more = _tiles(members, sets).groupBy("cluster", "row_block", "column_block").applyInArrow(_tile_links(percent), "a long, b long")
-    return component_roots(spark, links.union(saved(spark, more, "linked")))
+    return roots, component_roots(spark, more).toDF("root", "top")
 
 
 def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -298,7 +299,7 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     rows = sized.join(shape, "cluster").withColumn("loose", F.col("root") != F.col("largest"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    kept = ["cluster", "node", "root", "grams"]
+    kept = ["cluster", "root", "grams"]
     left = rows.where("loose").select(*kept, F.lit(True).alias("is_row"), own("blocks").alias("row_block"), every("columns").alias("column_block"))
     right = rows.select(*kept, F.lit(False).alias("is_row"), every("blocks").alias("row_block"), own("columns").alias("column_block"))
     return left.union(right)
@@ -306,10 +307,10 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _tile_links(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        """Links of a tile's rows; of several links into one component, one is given."""
+        """Links between the components of a tile's rows."""
         table = table.combine_chunks()
         is_row = table["is_row"].to_numpy()
-        nodes, roots = table["node"].to_numpy(), table["root"].to_numpy()
+        roots = table["root"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["grams"]]
         columns = np.flatnonzero(~is_row)
         sizes = np.array([len(sets[i]) for i in columns], dtype=np.int64)
@@ -324,8 +325,7 @@ def _tile_links(percent: int):
             at = np.repeat(lo - (np.cumsum(count) - count), count) + np.arange(count.sum())
             overlap = np.bincount(owner[at], minlength=len(columns))
             hits = columns[(100 * overlap >= percent * (n + sizes - overlap)) & (roots[columns] != roots[i])]
-            _, once = np.unique(roots[hits], return_index=True)
-            found += [(nodes[i], nodes[j]) for j in hits[once]]
+            found += [(roots[i], other) for other in np.unique(roots[hits])]
         found = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
