@@ -38,6 +38,7 @@ def parse_args(argv=None):
     parser.add_argument("--max-files", type=int, default=None, help="files (or offsets) per micro-batch")
     parser.add_argument("--glob", default="*.parquet", help="file name pattern of topic segment files in an input folder")
     parser.add_argument("--watermark", default=None, help='drop window state older than this, e.g. "1 hour"')
+    parser.add_argument("--key", action="append", default=[], help="trade jobs: totals for each value of this trade field, e.g. BrokerCode; repeatable")
     parser.add_argument("--dedupe-within", default=None, help='loyalty notices: suppress redelivered copies within this time, e.g. "1 hour"')
     parser.add_argument("--partition-by-date", action="store_true", help="one output folder per invoice date")
     parser.add_argument("--infer-schema", action="store_true", help="infer the input schema once instead of the declared one")
@@ -76,14 +77,14 @@ def build(spark: SparkSession, args):
             spark, args.input, args.output, args.topic, args.checkpoint, trigger=trig, glob=args.glob, max_files=args.max_files
         )
     if args.job == "trade-window-totals":
-        return jobs.trade_window_totals_job(spark, *io, trigger=trig, max_files=args.max_files, watermark=args.watermark, glob=args.glob)
+        return jobs.trade_window_totals_job(spark, *io, trigger=trig, max_files=args.max_files, watermark=args.watermark, keys=args.key, glob=args.glob)
     if args.job in ("invoice-quarantine", "trade-quarantine"):
         if not args.passed:
             raise SystemExit("--passed is required for a quarantine job")
         builder = jobs.invoice_quarantine_job if args.job == "invoice-quarantine" else jobs.trade_quarantine_job
         return builder(spark, args.input, args.output, args.passed, args.checkpoint, trigger=trig, glob=args.glob, max_files=args.max_files)
     if args.job == "running-net-position":
-        return jobs.running_net_position_job(spark, *io, trigger=trig, max_files=args.max_files, glob=args.glob)
+        return jobs.running_net_position_job(spark, *io, trigger=trig, max_files=args.max_files, keys=args.key, glob=args.glob)
     return jobs.yearly_price_range_job(spark, *io, trigger=trig, max_files=args.max_files or 3, infer_schema=args.infer_schema)
 
 

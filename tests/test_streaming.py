@@ -3,7 +3,7 @@
 import datetime
 import os
 
-
+from riverbank.__main__ import build, parse_args
 from riverbank.plans import jobs, streams, text
 from riverbank.sinks.results import latest_rows, read_batches
 from riverbank.streaming.control import run_available
@@ -120,6 +120,30 @@ def test_running_totals_recomputed_over_complete_table(spark, scratch):
     assert [(r.RunningBuy, r.RunningSell, r.NetValue) for r in last] == [(120, 50, 70), (120, 125, -5), (330, 160, 170), (394, 160, 234)]
 
 
+def test_late_trade_changes_later_positions_of_its_own_key_only(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    first = [trade("2031-03-11 13:02:00", "BUY", 10, "B1"), trade("2031-03-11 13:20:00", "BUY", 5, "B1"), trade("2031-03-11 13:20:00", "SELL", 7, "B2")]
+    land(envelope(spark, first), topic, "seg-0", 1_000)
+    land(envelope(spark, [trade("2031-03-11 13:03:00", "SELL", 4, "B1")], start=3), topic, "seg-1", 2_000)
+    args = ["running-net-position", "--input", topic, "--output", os.path.join(scratch, "out"), "--checkpoint", os.path.join(scratch, "chk")]
+    run_available(build(spark, parse_args([*args, "--max-files", "1", "--key", "BrokerCode"])))
+    rows = read_batches(spark, os.path.join(scratch, "out")).orderBy("batch_id", "BrokerCode", "end").collect()
+    assert [(r.batch_id, r.BrokerCode, r.NetValue) for r in rows] == [
+        (0, "B1", 10), (0, "B1", 15), (0, "B2", -7),
+        (1, "B1", 6), (1, "B1", 11), (1, "B2", -7),
+    ]
+
+
+def test_transform_of_a_batch_does_not_update_state_twice(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    land(envelope(spark, SAMPLE_TRADES), topic, "seg-0", 1_000)
+    writer = jobs.running_net_position_job(spark, topic, os.path.join(scratch, "out"), os.path.join(scratch, "chk"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    updated = [s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert sum(updated) == 4
+
+
 def test_watermark_drops_state_and_ignores_very_late_trades(spark, scratch):
     """A window is written once, when the watermark passes it; a trade for it arriving later is ignored.
 
