@@ -2,8 +2,9 @@
 
 One model is fitted to toxic texts and one to ordinary ones. Each discounts its own word-pair and word counts and
 backs off to a distribution that both share, built from the number of different words that each word follows. An
-expression that is rare in both classes thus gets about the same probability from both. A word too rare to have
-counts of its own is judged by how it begins. A text is scored by the
+expression that is rare in both classes thus gets about the same probability from both. A word that neither model has
+seen is judged by how it begins. All counts stay in Spark tables: each block of texts looks up the ratios of the words
+and word pairs that it holds, so the vocabulary may grow with the corpus. A text is scored by the
 log-likelihood ratio per word, over the whole text and in its most toxic stretch, since a few words can make a long
 text toxic. A logistic curve fitted on labelled texts that the models did not see turns both into a probability.
 """
@@ -21,11 +22,10 @@ from riverbank.llm.tables import saved
 
 #: Words in the stretch that is scored on its own.
 STRETCH = 4
-#: Word pairs and words in fewer texts than this, and than this share of the texts learned from, are left to the
-#: shared distribution.
-LEAST_COUNT, LEAST_SHARE = 3, 0.005
+#: Characters of text that look up their ratios together, about.
+BLOCK_CHARS = 8_000_000
 
-#: Bytes of a word's beginning, and what marks beginnings among the word pairs.
+#: Bytes of a word's beginning, and what tells the ids of beginnings from those of words.
 BEGINNING = 6
 _BEGINS = np.full(1, 0x5BF03635, dtype=np.uint64)
 
@@ -41,50 +41,50 @@ def _words(column) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarra
         yield first, last, words, pair_ids(_BEGINS, begins), bounds
 
 
+def _preceding(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each word; 0 at the start of a text."""
+    before = np.concatenate(([np.uint64(0)], words[:-1]))[: len(words)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    return before
+
+
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch["toxic"].to_numpy()
         for first, _, words, begins, bounds in _words(batch["text"]):
             if not len(words):
                 continue
-            before = np.concatenate(([np.uint64(0)], words[:-1]))
-            before[bounds[:-1][np.diff(bounds) > 0]] = 0
-            text = np.tile(np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds)), 2)
-            before, words = np.concatenate((before, np.full(len(begins), _BEGINS[0]))), np.concatenate((words, begins))
+            before = _preceding(words, bounds)
+            text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
             # a text counts once for each pair, however often it repeats it
             order = np.lexsort((text, words, before))
-            b, w, t = before[order], words[order], text[order]
+            b, w, t, begins = before[order], words[order], text[order], begins[order]
             once = np.concatenate(([True], (b[1:] != b[:-1]) | (w[1:] != w[:-1]) | (t[1:] != t[:-1])))
-            b, w, t = b[once], w[once], toxic[t[once]].astype(np.int64)
+            b, w, t, begins = b[once], w[once], toxic[t[once]].astype(np.int64), begins[once]
             starts = np.flatnonzero(np.concatenate(([True], (b[1:] != b[:-1]) | (w[1:] != w[:-1]))))
             total, marked = np.diff(np.append(starts, len(w))), np.add.reduceat(t, starts)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b[starts].view(np.int64), w[starts].view(np.int64), total - marked, marked)], ["before", "word", "n0", "n1"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b[starts].view(np.int64), w[starts].view(np.int64), begins[starts].view(np.int64), total - marked, marked)], ["before", "word", "begin", "n0", "n1"])
 
 
 @dataclass
 class Ratios:
-    """Log-likelihood ratios (toxic over ordinary) of words and of word pairs."""
+    """Log-likelihood ratios (toxic over ordinary) of words, beginnings and word pairs, by sorted id."""
 
-    words: np.ndarray
-    word_ratio: np.ndarray
-    pairs: np.ndarray
-    pair_ratio: np.ndarray
+    ids: np.ndarray
+    ratio: np.ndarray
 
-    @staticmethod
-    def _find(table: np.ndarray, values: np.ndarray, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(table):
+    def _find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.ids):
             return np.zeros(len(values), bool), np.zeros(len(values))
-        at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-        return table[at] == values, ratio[at]
+        at = np.minimum(np.searchsorted(self.ids, values), len(self.ids) - 1)
+        return self.ids[at] == values, self.ratio[at]
 
     def features(self, words: np.ndarray, begins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Mean ratio per word of each text and of its most toxic stretch."""
-        known, ratio = self._find(self.words, words, self.word_ratio)
-        begun, of_begin = self._find(self.words, begins, self.word_ratio)
+        known, ratio = self._find(words)
+        begun, of_begin = self._find(begins)
         ratio = np.where(known, ratio, np.where(begun, of_begin, 0))
-        before = np.concatenate(([np.uint64(0)], words[:-1]))[: len(words)]
-        before[bounds[:-1][np.diff(bounds) > 0]] = 0
-        paired, of_pair = self._find(self.pairs, pair_ids(before, words), self.pair_ratio)
+        paired, of_pair = self._find(pair_ids(_preceding(words, bounds), words))
         ratio = np.where(paired, of_pair, ratio)
         sums, sizes = np.concatenate(([0], np.cumsum(ratio))), np.diff(bounds)
         ends = np.minimum(np.arange(len(words)) + STRETCH, np.repeat(bounds[1:], sizes))
@@ -108,46 +108,72 @@ def discounts(singles: float, twos: float, threes: float, fours: float) -> np.nd
     return np.array([0, *(float(np.clip(k - (k + 1) * share * n[k] / n[k - 1], 0.5 * k, 0.95 * k)) for k in (1, 2, 3))])
 
 
-def fit_ratios(spark: SparkSession, labelled: DataFrame) -> Ratios:
-    """Fit both models to ``labelled`` (text, toxic as 0 or 1); the counting runs in Spark."""
-    counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(_pair_counts, "before long, word long, n0 long, n1 long")
-    pairs = saved(spark, counted.groupBy("before", "word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pairs")
-    of_one = F.when(F.col("before") == int(_BEGINS[0]), F.col("n0") + F.col("n1")).otherwise(1)
-    after = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n0").alias("f0"), F.sum("n1").alias("f1"), F.count("*").alias("kinds"))
-    words = pairs.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum(of_one).alias("preceding"))
+def fit_ratios(spark: SparkSession, labelled: DataFrame) -> DataFrame:
+    """Fit both models to ``labelled`` (text, toxic as 0 or 1); one row (key, ratio) for each word, beginning and pair seen."""
+    counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(_pair_counts, "before long, word long, begin long, n0 long, n1 long")
+    sums = [F.sum(c).alias(c) for c in ("n0", "n1")]
+    pairs = saved(spark, counted.groupBy("before", "word").agg(F.max("begin").alias("begin"), *sums), "pairs")
+    words = saved(spark, pairs.groupBy("word").agg(F.max("begin").alias("begin"), *sums, F.count("*").alias("preceding")), "words")
     total = words.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("double") for x in (F.col("n0"), F.col("n1"), (F.col("n0") > 0).cast("int"), (F.col("n1") > 0).cast("int"), F.col("preceding"), *((F.col("n0") + F.col("n1") == k).cast("int") for k in (1, 2, 3, 4)))]).first()
-    least = max(LEAST_COUNT, LEAST_SHARE * labelled.count())
-    frequent = words.where(F.col("n0") + F.col("n1") >= least).join(after, "word", "left").na.fill(0).toArrow()
-    kept = pairs.where(F.col("n0") + F.col("n1") >= least).toArrow()
-    w = {c: frequent[c].to_numpy() for c in frequent.column_names}
-    order = np.argsort(w["word"].view(np.uint64))
-    w = {c: x[order] for c, x in w.items()}
-    ids, p = w["word"].view(np.uint64), {c: kept[c].to_numpy() for c in kept.column_names}
-    off = discounts(*total[5:])
-    less = lambda n: np.maximum(n - off[np.minimum(n, 3)], 0)
-    shared = w["preceding"] / max(total[4], 1)
-    # both models give the shared distribution the same weight, so the sizes of the classes don't matter
-    weight = (off[1] * (total[2] + total[3]) + 1) / (total[0] + total[1] + 1)
-    base = [less(w[f"n{c}"]) / max(total[c], 1) + weight * shared for c in (0, 1)]
-    rest = np.where(w["f0"] + w["f1"] > 0, off[1] * w["kinds"] / np.maximum(w["f0"] + w["f1"], 1), 1.0)
-    spots = [np.searchsorted(ids, p[c].view(np.uint64)) for c in ("before", "word")]
-    inside = np.minimum(spots[0], max(len(ids) - 1, 0))
-    known = (ids[inside] == p["before"].view(np.uint64)) if len(ids) else np.zeros(0, bool)
-    p, spots = {c: x[known] for c, x in p.items()}, [x[known] for x in spots]
-    pair = [less(p[f"n{c}"]) / np.maximum(w[f"f{c}"][spots[0]], 1) + rest[spots[0]] * base[c][spots[1]] for c in (0, 1)]
-    found = pair_ids(p["before"].view(np.uint64), p["word"].view(np.uint64))
-    order = np.argsort(found)
-    return Ratios(ids, np.log(base[1] / base[0]), found[order], np.log(pair[1] / pair[0])[order])
-
-
-def _features(ratios):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.concatenate([ratios.value.features(*found) for _, _, *found in _words(batch["text"])] or [np.zeros((0, 2))])
-            kept = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(found[:, 0]), pa.array(found[:, 1])], [*kept, "mean", "peak"])
-
-    return run
+    off = discounts(*total[5:]).tolist()
+    taken = lambda n: F.when(n >= 3, off[3]).when(n == 2, off[2]).when(n == 1, off[1]).otherwise(0.0)
+    less = lambda n: F.greatest(n - taken(n), F.lit(0.0))
+    # Both models give the shared distribution the same weight, so the sizes of the classes don't matter. An expression's
+    # shared part is at least what the discount takes off it in the smaller class, so a few sightings there prove little.
+    weight = (off[1] * (total[2] + total[3]) + 1) / (total[0] + total[1] + 1) / max(total[4], 1)
+    shared = lambda n, preceding: F.greatest(preceding * weight, taken(n) / max(min(total[0], total[1]), 1))
+    seen = lambda n, c: less(n) / max(total[c], 1)
+    begins = words.groupBy("begin").agg(*[F.sum(c).alias(f"{c}_begin") for c in ("n0", "n1", "preceding")])
+    of_begins = [seen(F.col(f"n{c}_begin"), c) + shared(F.col("n0_begin") + F.col("n1_begin"), F.col("preceding_begin")) for c in (0, 1)]
+    # a word backs off to the other words that begin like it
+    others = {c: F.col(f"{c}_begin") - F.col(c) for c in ("n0", "n1", "preceding")}
+    alike = [seen(others[f"n{c}"], c) + shared(others["n0"] + others["n1"], others["preceding"]) for c in (0, 1)]
+    lean = [F.when(others["preceding"] > 0, 2 * alike[c] / (alike[0] + alike[1])).otherwise(1.0) for c in (0, 1)]
+    both = F.col("n0") + F.col("n1")
+    base = words.join(begins, "begin").select("word", *[(seen(F.col(f"n{c}"), c) + shared(both, F.col("preceding")) * lean[c]).alias(f"base{c}") for c in (0, 1)])
+    after = pairs.where("before != 0").groupBy("before").agg(F.sum("n0").alias("f0"), F.sum("n1").alias("f1"), F.count("*").alias("kinds"))
+    # what follows a word that only one class has can't be compared; there the next word counts by itself
+    after = after.where("f0 > 0 and f1 > 0")
+    mean = (F.col("base0") + F.col("base1")) / 2
+    rest = F.greatest(off[1] * F.col("kinds") / (F.col("f0") + F.col("f1")) * mean, taken(both) / F.least("f0", "f1"))
+    pair = [less(F.col(f"n{c}")) / F.col(f"f{c}") + rest * F.col(f"base{c}") / mean for c in (0, 1)]
+    of_pairs = pairs.join(after, "before").join(base, "word").select("before", "word", F.log(pair[1] / pair[0]).alias("ratio"))
+    singles = base.select("word", F.log(F.col("base1") / F.col("base0"))).union(begins.select("begin", F.log(of_begins[1] / of_begins[0])))
+    return singles.toDF("key", "ratio").union(of_pairs.mapInArrow(_keyed, "key long, ratio double"))
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ratios of word pairs by the id of the pair."""
+    for batch in batches:
+        before, word = (batch[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_ids(before, word).view(np.int64)), batch["ratio"]], ["key", "ratio"])
+
+
+def _keys(texts: pa.Table) -> pa.Table:
+    """Each key that a block of texts can look up, once."""
+    found = [np.zeros(0, np.uint64)]
+    for _, _, words, begins, bounds in _words(texts["text"]):
+        found.append(np.unique(np.concatenate((words, begins, pair_ids(_preceding(words, bounds), words)))))
+    keys = np.unique(np.concatenate(found)).view(np.int64)
+    return pa.table({"block": pa.array(np.full(len(keys), texts["block"][0].as_py())), "key": keys})
+
+
+def _block_features(texts: pa.Table, found: pa.Table) -> pa.Table:
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    ratios = Ratios(keys[order], found["ratio"].to_numpy()[order])
+    made = np.concatenate([np.zeros((0, 2)), *(ratios.features(*x) for _, _, *x in _words(texts["text"]))]) if len(texts) else np.zeros((0, 2))
+    return pa.table({"id": texts["id"], "mean": made[:, 0], "peak": made[:, 1]})
+
+
+def text_features(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Mean ratio per word of every text (id, text) and of its most toxic stretch, one row per row."""
+    blocks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    texts = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "text").repartition("block")
+    wanted = texts.groupBy("block").applyInArrow(_keys, "block long, key long")
+    found = wanted.join(ratios, "key").select("block", "key", "ratio")
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, mean double, peak double"
+    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_block_features, schema)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -174,17 +200,19 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, lea
     """Score every text of ``docs`` for toxicity.
 
     ``labels`` has ``id_column`` and toxic (0 or 1); those where ``learn`` holds are learned from, about
-    ``per_class`` of each class at most. Returns ``id_column`` and score (0 to 1), one row per row. A null or empty
-    text has no ratio and gets the score of a neutral one. Without labels of both classes every score is 0.
+    ``per_class`` of each class at most. Returns ``id_column`` and score (0 to 1), one row per row. A null or empty text has no ratio and gets the
+    score of a neutral one. Without labels of both classes every score is 0.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.where(learn & F.col("toxic").isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
-    sample = saved(spark, rows.where("text is not null").join(_bounded(marks, per_class), "id"), "labelled")
+    marks = _bounded(marks, per_class)
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(3))
-    ratios = spark.sparkContext.broadcast(fit_ratios(spark, sample.where(fold > 0).dropDuplicates(["text"])))
-    unseen = sample.where(fold == 0).select("toxic", "text").mapInArrow(_features(ratios), f"toxic {sample.schema['toxic'].dataType.simpleString()}, mean double, peak double").toPandas()
+    hashed = rows.where("text is not null").select("id", F.xxhash64("text").alias("copy")).join(marks.where(fold > 0), "id")
+    learned = saved(spark, hashed.groupBy("copy").agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*"), "learned")
+    ratios = fit_ratios(spark, rows.where("text is not null").join(learned, "id"))
+    features = saved(spark, text_features(rows, ratios), "features")
+    unseen = features.join(marks.where(fold == 0), "id").select("toxic", "mean", "peak").toPandas()
     if unseen.toxic.nunique() < 2:
         return rows.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"))
     curve = fit_logistic(unseen[["mean", "peak"]].to_numpy(), unseen.toxic.to_numpy()).tolist()
-    scored = rows.mapInArrow(_features(ratios), f"id {rows.schema['id'].dataType.simpleString()}, mean double, peak double")
-    return scored.select(F.col("id").alias(id_column), (1 / (1 + F.exp(-(F.col("mean") * curve[0] + F.col("peak") * curve[1] + curve[2])))).alias("score"), "mean", "peak")
+    return features.select(F.col("id").alias(id_column), (1 / (1 + F.exp(-(F.col("mean") * curve[0] + F.col("peak") * curve[1] + curve[2])))).alias("score"), "mean", "peak")

@@ -95,6 +95,22 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.score for r in toxicity.toxicity_scores(spark, docs, labels.limit(0), F.lit(True)).collect()} == {0.0}
 
 
+def rare_insults(n):
+    """Made-up texts, a quarter of them toxic by words that few others have."""
+    draw = random.Random(9)
+    common, rude = [f"w{i}" for i in range(200)], [f"{chr(97 + i % 26)}{i}grumble" for i in range(60)]
+    toxic = [int(i % 4 == 0) for i in range(n)]
+    return [(i, " ".join(draw.choices(common, k=30) + draw.choices(rude, k=6) * t), t) for i, t in enumerate(toxic)]
+
+
+def test_rare_words_have_ratios(spark):
+    rows = rare_insults(1200) + [(5000, "seldom w1", 1)]
+    ratios = toxicity.fit_ratios(spark, spark.createDataFrame(rows, "id long, text string, toxic int"))
+    docs = spark.createDataFrame([(1, "seldom"), (2, "a0grumble"), (3, "w5"), (4, "unseen")], "id long, text string")
+    mean = {r.id: r.mean for r in toxicity.text_features(docs, ratios).collect()}
+    assert mean[2] > mean[1] > 0 and mean[3] < mean[1] and mean[4] == 0
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     pages = [(1, "u", page), (5, "v\r\nx", page), (3, None, page), (7, "w", None), (8, "w", "short"), (9, "w", "short\r\n\r\n")]
