@@ -1,9 +1,9 @@
 """Quality rules: repetition counts, and distance of a text's make-up from that of ordinary text in its language.
 
-Each document gets two histograms, one of character classes and one of common words. The references are the same
-histograms summed over all documents of each language. A document is kept if, for its closest language, the
-Jensen-Shannon distance of both is within bounds. Short histograms say little, so the word histogram only counts
-from MIN_COMMON_WORDS on. Everything runs as built-in column expressions.
+Each document gets two histograms, one of character classes and one of common words, with one more class for all
+other words. The references are the same histograms summed over all documents of each language. A document is kept
+if, for its closest language, the Jensen-Shannon distance of both is within bounds. A short text strays further by
+chance, so its bound for words is wider. Everything runs as built-in column expressions.
 """
 
 import math
@@ -24,10 +24,11 @@ COMMON_WORDS = {
 #: Character classes; all other characters form one more class.
 CHARACTER_CLASSES = {"symbols": r"[#*$%&|<>]", "capitals": "[A-Z]", "other signs and digits": "[0-9!?.,;:()=_/@+-]"}
 MIN_WORDS = 50
-MIN_COMMON_WORDS = 30
 #: Largest Jensen-Shannon distances (0 to 1) of a kept document.
 MAX_CHARACTER_DISTANCE = 0.30
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.20
+#: By chance alone, the squared word distance of a text of n words is up to this much over n higher.
+WORD_CHANCE = 2.5
 
 _WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
 
@@ -57,7 +58,7 @@ def _repeated(words: Column) -> Column:
 def _measures(text: Column) -> Column:
     def of_words(words: Column) -> Column:
         common = F.filter(words, lambda w: w.isin(_WORDS))
-        counts = let(common, lambda c: F.array(*[(F.size(c) - F.size(F.array_remove(c, w))).cast("double") for w in _WORDS]))
+        counts = let(common, lambda c: F.array(*[(F.size(c) - F.size(F.array_remove(c, w))).cast("double") for w in _WORDS], (F.size(words) - F.size(c)).cast("double")))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -104,16 +105,16 @@ def quality_verdicts(spark: SparkSession, docs: DataFrame, id_column: str = "doc
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     rows = saved(spark, text_measures(rows, "text", ["id", "lang"]), "measures")
-    sums = [F.sum(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(_WORDS))) for i in range(n)]
+    sums = [F.sum(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(_WORDS) + 1)) for i in range(n)]
     per_text = rows.where(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).orderBy("lang").collect()
     verdicts = []
     for row in per_text:
-        counts = {c: [row[f"{c}{i}"] for i in range(n)] for c, n in (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(_WORDS)))}
+        counts = {c: [row[f"{c}{i}"] for i in range(n)] for c, n in (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(_WORDS) + 1))}
         if not all(map(math.fsum, counts.values())):
             continue
         far = [_distance(F.col(c), [x / math.fsum(v) for x in v]) for c, v in counts.items()]
-        many = F.aggregate("common", F.lit(0.0), lambda a, x: a + x) >= MIN_COMMON_WORDS
-        within = (far[0] <= MAX_CHARACTER_DISTANCE) & (~many | (far[1] <= MAX_WORD_DISTANCE))
+        usual = F.sqrt(MAX_WORD_DISTANCE**2 + WORD_CHANCE / F.greatest("n_words", F.lit(MIN_WORDS)))
+        within = (far[0] <= MAX_CHARACTER_DISTANCE) & (far[1] <= usual)
         verdicts.append(F.struct(F.coalesce(~within, F.lit(True)).alias("far"), far[0].alias("characters"), far[1].alias("words")))
     closest = F.array_min(F.array(*verdicts)) if verdicts else F.struct(F.lit(False).alias("far"), F.lit(None).cast("double").alias("characters"), F.lit(None).cast("double").alias("words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

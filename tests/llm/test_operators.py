@@ -111,6 +111,15 @@ def test_rare_words_have_ratios(spark):
     assert mean[2] > mean[1] > 0 and mean[3] < mean[1] and mean[4] == 0
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    draw = random.Random(6)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    prose = [" ".join(draw.choice(["the", "of", "and", "to", "in", "a", "is", "that"]) if draw.random() < 0.35 else draw.choice(words) for _ in range(200)) for _ in range(30)]
+    listed = " ".join(draw.choices(words, k=200))
+    kept = {r.doc_id: r.kept for r in quality.quality_verdicts(spark, frame(spark, prose + [listed])).collect()}
+    assert all(kept[i] for i in range(30)) and not kept[30]
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     pages = [(1, "u", page), (5, "v\r\nx", page), (3, None, page), (7, "w", None), (8, "w", "short"), (9, "w", "short\r\n\r\n")]
