@@ -199,19 +199,19 @@ def _bounded(rows: DataFrame, per_class: int) -> DataFrame:
 def toxicity_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", per_class: int = 12_000) -> DataFrame:
     """Score every text of ``docs`` for toxicity.
 
-    ``labels`` has ``id_column`` and toxic (0 or 1); those where ``learn`` holds are learned from, about
-    ``per_class`` of each class at most. Returns ``id_column`` and score (0 to 1), one row per row. A null or empty text has no ratio and gets the
+    ``labels`` has ``id_column`` and toxic (0 or 1); those where ``learn`` holds are learned from. The language models
+    count two thirds of them, each text once; the curve is fitted on about ``per_class`` of each class of the others at
+    most. Returns ``id_column`` and score (0 to 1), one row per row. A null or empty text has no ratio and gets the
     score of a neutral one. Without labels of both classes every score is 0.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.where(learn & F.col("toxic").isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
-    marks = _bounded(marks, per_class)
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(3))
     hashed = rows.where("text is not null").select("id", F.xxhash64("text").alias("copy")).join(marks.where(fold > 0), "id")
     learned = saved(spark, hashed.groupBy("copy").agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*"), "learned")
     ratios = fit_ratios(spark, rows.where("text is not null").join(learned, "id"))
     features = saved(spark, text_features(rows, ratios), "features")
-    unseen = features.join(marks.where(fold == 0), "id").select("toxic", "mean", "peak").toPandas()
+    unseen = features.join(_bounded(marks.where(fold == 0), per_class), "id").select("toxic", "mean", "peak").toPandas()
     if unseen.toxic.nunique() < 2:
         return rows.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"))
     curve = fit_logistic(unseen[["mean", "peak"]].to_numpy(), unseen.toxic.to_numpy()).tolist()

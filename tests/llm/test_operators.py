@@ -111,6 +111,13 @@ def test_rare_words_have_ratios(spark):
     assert mean[2] > mean[1] > 0 and mean[3] < mean[1] and mean[4] == 0
 
 
+def test_models_learn_from_more_texts_than_the_curve(spark):
+    rows = rare_insults(1200)
+    docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.toxicity_scores(spark, docs, labels, F.col("doc_id") % 3 > 0, per_class=20).collect()}
+    assert np.mean([(found[i] >= 0.5) == bool(t) for i, _, t in rows if i % 3 == 0]) > 0.95
+
+
 def test_long_texts_without_common_words_are_dropped(spark):
     draw = random.Random(6)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
