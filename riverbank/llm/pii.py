@@ -3,8 +3,8 @@
 Exact rules find e-mail and IP addresses, card and phone numbers. Wider patterns propose more spans, such as access
 tokens and numbers in local formats, which may overlap. Boosted trees judge these by their format and by the text
 before them. The trees are fitted on counts of candidates per combination of features, so the driver sees at most
-2 ** len(FEATURES) rows whatever the corpus. The threshold is the lowest score at which PRECISION of the candidates
-above it are private by the training rule. Matching, scoring and redaction are built-in column expressions.
+2 ** len(FEATURES) rows whatever the corpus. A candidate is chosen if PRECISION of the candidates with its score are
+private by the training rule. Matching, scoring and redaction are built-in column expressions.
 """
 
 import math
@@ -41,6 +41,8 @@ FEATURES = {
     "mixed": lambda s: s["value"].rlike("[0-9][A-Za-z]+[0-9]"),
 }
 TREES, RATE, PRECISION = 24, 0.4, 0.9
+#: Scores equal to this many decimals are one group.
+DIGITS = 6
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 
 
@@ -91,11 +93,11 @@ def _found(text: Column) -> Column:
     return let(clean, of)
 
 
-def fit_trees(cells: list[tuple[tuple[bool, ...], int, int]]) -> tuple[list[tuple[int, int, list[float]]], float, float]:
-    """Boosted trees of two questions each, from (features, candidates, private ones) cells; bias and threshold too."""
+def fit_trees(cells: list[tuple[tuple[bool, ...], int, int]]) -> tuple[list[tuple[int, int, list[float]]], float, list[float]]:
+    """Boosted trees of two questions each, from (features, candidates, private ones) cells; bias and chosen scores too."""
     total, private = sum(n for _, n, _ in cells), sum(p for *_, p in cells)
     if not 0 < private < total:
-        return [], 0.0, 0.0 if private else math.inf
+        return [], 0.0, [0.0] if private else []
     bias = math.log(private / (total - private))
     score, trees = [bias] * len(cells), []
     for _ in range(TREES):
@@ -113,12 +115,11 @@ def fit_trees(cells: list[tuple[tuple[bool, ...], int, int]]) -> tuple[list[tupl
                     best = gain, a, b, [RATE * g / h for g, h in zip(slope, curve)]
         trees.append(best[1:])
         score = [s + best[3][2 * x[best[1]] + x[best[2]]] for s, (x, *_) in zip(score, cells)]
-    threshold, n, p = math.inf, 0, 0
-    for s, (_, more, found) in sorted(zip(score, cells), key=lambda c: -c[0]):
-        n, p = n + more, p + found
-        if p >= PRECISION * n:
-            threshold = s - 1e-6
-    return trees, bias, threshold
+    groups = {}
+    for s, (_, n, p) in zip(score, cells):
+        more, found = groups.get(round(s, DIGITS), (0, 0))
+        groups[round(s, DIGITS)] = n + more, p + found
+    return trees, bias, [s for s, (n, p) in sorted(groups.items()) if p >= PRECISION * n]
 
 
 def _score(span: Column, trees, bias: float) -> Column:
@@ -146,8 +147,9 @@ def personal_spans(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     covered = F.exists("exact", lambda e: (e["start"] <= span["start"]) & (e["end"] >= span["end"]))
     answers = F.array(*[f(span) for f in FEATURES.values()])
     cells = candidates.groupBy(answers.alias("x")).agg(F.count("*").alias("n"), F.count_if(covered | FEATURES["named"](span) | FEATURES["quoted"](span)).alias("p")).orderBy("x").collect()
-    trees, bias, threshold = fit_trees([(tuple(c.x), c.n, c.p) for c in cells])
-    chosen = F.filter("proposed", lambda s: _score(s, trees, bias) >= F.lit(threshold)) if threshold < math.inf else F.slice("proposed", 1, 0)
+    trees, bias, scores = fit_trees([(tuple(c.x), c.n, c.p) for c in cells])
+    near = lambda x: F.exists(F.array(*map(F.lit, scores)), lambda s: F.abs(x - s) < 10.0**-DIGITS)
+    chosen = F.filter("proposed", lambda s: let(_score(s, trees, bias), near)) if scores else F.slice("proposed", 1, 0)
     return rows.select(F.col("id").alias(id_column), *EXACT, chosen.alias("added"))
 
 

@@ -127,6 +127,13 @@ def test_long_texts_without_common_words_are_dropped(spark):
     assert all(kept[i] for i in range(30)) and not kept[30]
 
 
+def test_candidates_without_private_ones_are_not_chosen(spark):
+    # the keys are made up for the test
+    keys = [f"key: {hashlib.sha256(str(i).encode()).hexdigest()[:30]}" for i in range(60)]
+    found = {r.doc_id: r.added for r in pii.personal_spans(spark, frame(spark, keys + ["an antidisestablishmentarianistically long word"])).collect()}
+    assert all(len(found[i]) == 1 for i in range(60)) and not found[60]
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     pages = [(1, "u", page), (5, "v\r\nx", page), (3, None, page), (7, "w", None), (8, "w", "short"), (9, "w", "short\r\n\r\n")]
