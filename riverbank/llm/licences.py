@@ -1,7 +1,7 @@
 """Licence scan with a positional index of rare words.
 
-The vocabulary is the words of short licence notices. Each text is looked up by those of its licence words that the
-fewest texts have. A posting says where a notice has a word; text place minus notice place is where the notice would
+The vocabulary is the words of short licence notices. Each notice is looked up by those words of its mandatory phrase
+that the fewest texts have, so that a text with several notices has places of each. A posting says where a notice has a word; text place minus notice place is where the notice would
 start, and places that several words agree on are candidates. A candidate counts if the notice's mandatory phrase
 stands there word for word. Three plain phrases are located in every text besides.
 """
@@ -32,8 +32,8 @@ NOTICES = {
     "mit": ("released under the mit license", "mit license"),
     "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 }
-#: Licence words of a text that are looked up, rarest first.
-LOOKED_UP = 4
+#: Words of each mandatory phrase that are looked up, rarest first.
+LOOKED_UP = 2
 
 _VOCABULARY = sorted({w for notice, _ in NOTICES.values() for w in notice.split()})
 
@@ -45,9 +45,13 @@ def _places(words: Column, phrase: list[str]) -> Column:
     return F.filter(starts, lambda i: F.coalesce(F.forall(F.array(*follow(i)), lambda x: x), F.lit(False)))
 
 
-def _postings(spark: SparkSession) -> DataFrame:
-    rows = [(label, w, i) for label, (notice, _) in NOTICES.items() for i, w in enumerate(notice.split())]
-    return spark.createDataFrame(rows, "label string, word string, at int")
+def _postings(spark: SparkSession, weight: dict[str, float]) -> DataFrame:
+    """Places in each notice of the words that it is looked up by, and these words together."""
+    rows = []
+    for label, (notice, phrase) in NOTICES.items():
+        rare = sorted(phrase.split(), key=lambda w: (-weight[w], w))[:LOOKED_UP]
+        rows += [(label, w, i, rare) for i, w in enumerate(notice.split()) if w in rare]
+    return spark.createDataFrame(rows, "label string, word string, at int, rare array<string>")
 
 
 def _mandatory(label: Column) -> Column:
@@ -81,14 +85,11 @@ def licence_labels(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     counts = {r.word: r.n for r in rows.select(F.explode("present").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
     total = max(rows.count(), 1)
     weight = {w: math.log((1 + total) / counts.get(w, 1)) for w in _VOCABULARY}
-    rank = F.create_map(*[x for i, w in enumerate(sorted(_VOCABULARY, key=lambda w: (-weight[w], w))) for x in (F.lit(w), F.lit(i))])
     weights = F.create_map(*[x for w in _VOCABULARY for x in (F.lit(w), F.lit(weight[w]))])
 
     marked = rows.where("spots is not null")
-    rare = F.slice(F.array_sort(F.transform("present", lambda w: F.named_struct(F.lit("rank"), rank[w], F.lit("word"), w))), 1, LOOKED_UP)
-    looked_up = marked.select("row", rare["word"].alias("rare"), F.explode("spots").alias("spot")).where(F.array_contains("rare", F.col("spot.word")))
-    postings = _postings(spark)
-    starts = looked_up.select("row", "spot.*").toDF("row", "word", "place").join(F.broadcast(postings), "word")
+    looked_up = marked.select("row", "present", F.explode("spots").alias("spot")).select("row", "present", "spot.*").toDF("row", "present", "word", "place")
+    starts = looked_up.join(F.broadcast(_postings(spark, weight)), "word").where(F.size(F.array_except("rare", "present")) == 0)
     starts = starts.groupBy("row", "label", (F.col("place") - F.col("at")).alias("start")).agg(F.count("*").alias("agree")).where("agree > 1")
     candidates = starts.join(marked.select("row", "spots"), "row")
     stands = lambda w: F.array_contains("spots", F.named_struct(F.lit("word"), w["word"], F.lit("at"), (w["at"] + F.col("start")).cast("int")))

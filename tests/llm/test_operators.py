@@ -134,6 +134,14 @@ def test_candidates_without_private_ones_are_not_chosen(spark):
     assert all(len(found[i]) == 1 for i in range(60)) and not found[60]
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notices = {k: n for k, (n, _) in licences.NOTICES.items()}
+    pairs = [(a, b) for a in notices for b in notices if a < b]
+    texts = [f"{notices[a]}. Some words between. {notices[b]}." for a, b in pairs]
+    found = {r.doc_id: set(r.labels.split(",")) for r in licences.licence_labels(spark, frame(spark, texts)).collect()}
+    assert all({a, b} <= found[i] for i, (a, b) in enumerate(pairs))
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     pages = [(1, "u", page), (5, "v\r\nx", page), (3, None, page), (7, "w", None), (8, "w", "short"), (9, "w", "short\r\n\r\n")]
