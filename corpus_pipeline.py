@@ -17,6 +17,9 @@ from riverbank.llm.quality import quality_verdicts
 from riverbank.llm.tables import saved
 from riverbank.sources.tables import read_table
 
+#: Clean texts score well above this share of the usual lowest score, random letters below it.
+LEAST_CERTAINTY = 0.6
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -28,8 +31,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, whose language can't be told."""
-    return _without(docs, identify_languages(spark, docs, docs).where(F.col("lang_pred") == UNDETERMINED))
+    """Drop texts in none of the known languages, and set ``lang`` to the predicted one.
+
+    A text stays from LEAST_CERTAINTY of the score that 99% of the rightly recognised texts reach.
+    """
+    found = saved(spark, identify_languages(spark, docs, docs).dropDuplicates(["doc_id"]), "languages")
+    right = found.join(docs.select("doc_id", "lang"), "doc_id").where("lang = lang_pred")
+    usual = right.agg(F.percentile_approx("score", 0.01, 10_000)).first()[0] or 0.0
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY * usual))
+    return docs.drop("lang").join(known.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

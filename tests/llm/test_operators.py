@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riverbank.llm import bpe, langid, licences, packing, pii, quality, search, toxicity, warc
 
 ODD = [None, "", " \t\n", "é", "a b c a b c a b c", "x " * 5000, "one\none\n\none two", "\x01#a@b.co\x01"]
@@ -48,6 +49,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in langid.identify_languages(spark, docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark, monkeypatch):
+    found = [(i, "en", 0.9) for i in range(200)] + [(200, "de", 0.95), (201, "en", 0.4), (202, "und", 0.0)]
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda spark, *_: spark.createDataFrame(found, "doc_id long, lang_pred string, score double"))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, frame(spark, ["x"] * 203), "").collect()}
+    assert kept == {i: "en" for i in range(200)} | {200: "de"}
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(int(i), [float(x) for x in draw.integers(-3, 4, 5) / 8]) for i in range(300)] + [(900, None), (901, [None, 1.0]), (902, [float("nan")]), (903, [])]
