@@ -1,4 +1,4 @@
-"""Approximate aggregates with stated error bounds, all mergeable map-side."""
+"""Approximate aggregates with stated error bounds, and exact heavy hitters; all mergeable map-side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,77 +32,3 @@ def heavy_hitters(counts: DataFrame, item_col: str, count_col: str, share: float
     """
     total = counts.agg(F.sum(count_col).alias("total")).first()["total"] or 0
     return counts.where(F.col(count_col) >= F.lit(share * total)).select(item_col, count_col)
-
-
-def _misra_gries(capacity: int, separator: str):
-    """A ``mapInArrow`` function: lines in, one partition's Misra-Gries token summary out.
-
-    Tokens are counted with Arrow's vectorised kernels. Whenever the counter
-    table grows past a few times ``capacity`` it is cut back: every counter
-    drops by the (capacity+1)-th largest count and those at or below zero go.
-    Such summaries merge by adding counters, and each count then falls short
-    of the true count by at most (tokens seen) / (capacity + 1). The last row
-    of the output carries the partition's token total, with a NULL word.
-    """
-
-    def summarize(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        schema = pa.schema([("word", pa.string()), ("count", pa.int64()), ("total", pa.int64())])
-        counts = pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
-        total = 0
-
-        def merge(tables):
-            merged = pa.concat_tables(tables).group_by("word").aggregate([("count", "sum")])
-            return merged.rename_columns(["word", "count"]).select(["word", "count"])
-
-        def reduce(table):
-            if table.num_rows <= capacity:
-                return table
-            ordered = table.take(pc.sort_indices(table, sort_keys=[("count", "descending")]))
-            cut = ordered["count"][capacity].as_py()
-            kept = ordered.slice(0, capacity)
-            kept = kept.set_column(1, "count", pc.subtract(kept["count"], cut))
-            return kept.filter(pc.greater(kept["count"], 0))
-
-        pending = []
-        for batch in batches:
-            lines = batch.column(0)
-            tokens = pc.list_flatten(pc.split_pattern(lines, pattern=separator))
-            total += len(tokens)
-            if len(tokens) == 0:
-                continue
-            vc = pc.value_counts(tokens)
-            pending.append(pa.table({"word": vc.field("values"), "count": pc.cast(vc.field("counts"), pa.int64())}))
-            if sum(t.num_rows for t in pending) > 4 * capacity:
-                counts = reduce(merge([counts, *pending]))
-                pending = []
-        counts = reduce(merge([counts, *pending]))
-        out = pa.table({"word": counts["word"], "count": counts["count"], "total": pa.nulls(counts.num_rows, pa.int64())}, schema=schema)
-        yield from out.to_batches()
-        yield pa.record_batch([pa.array([None], pa.string()), pa.array([None], pa.int64()), pa.array([total], pa.int64())], schema=schema)
-
-    return summarize
-
-
-def approx_heavy_tokens(lines: DataFrame, value_col: str, share: float, error: float, separator: str = " ") -> DataFrame:
-    """Tokens making up at least ``share`` of all tokens, with counts within ``error`` times the total.
-
-    Each partition sends at most ceil(1 / error) counters, so the shuffle does
-    not grow with the vocabulary. Every token at or above ``share`` of the
-    total is returned, no token below ``share - error`` is, and each count is
-    at most ``error`` times the total below the true count. The total is one
-    number from a JVM-side aggregate (pieces per line, summed), computed
-    before the summaries are merged.
-    """
-    import math
-
-    capacity = math.ceil(1.0 / error)
-    text = F.col(value_col).cast("string")
-    total = (
-        lines.where(text.isNotNull()).agg(F.sum(F.size(F.split(text, separator, -1))).alias("total")).first()["total"] or 0
-    )
-    summaries = lines.select(text).mapInArrow(_misra_gries(capacity, separator), "word string, count long, total long")
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("count"))
-    return merged.where(F.col("count") >= F.lit((share - error) * total))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riverbank.functions.text import split_tokens
 from riverbank.operators.aggregates import count_by_key
-from riverbank.operators.sketches import approx_heavy_tokens
+from riverbank.operators.sketches import heavy_hitters
 from riverbank.operators.windows import tumbling_window
 from riverbank.plans import sqlparts
 from riverbank.sources.tables import read_table
@@ -57,14 +57,10 @@ def word_count_windowed(spark: SparkSession, tables_dir: str, duration: str = "1
     )
 
 
-def token_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Tokens making up at least ``share`` of all tokens, with counts within ``error`` of the total.
-
-    A mergeable Misra-Gries summary per partition keeps the shuffle bounded
-    however large the vocabulary; see :func:`riverbank.operators.sketches.approx_heavy_tokens`.
-    """
+def token_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """Tokens making up at least ``share`` of all tokens, with their counts."""
     lines = read_table(spark, tables_dir, LINES, ["value"], spread=True)
-    return approx_heavy_tokens(lines, "value", share, error)
+    return heavy_hitters(word_counts(lines), "word", "count", share)
 
 
 # Reference SQL (DuckDB, over the stored tables) stating what the queries return.

@@ -45,31 +45,6 @@ def test_heavy_hitters_equal_brute_force(spark):
     assert got == {w: c for w, c in counts.items() if c >= 0.001 * total}
 
 
-def _check_heavy_tokens(got, counts, share, error):
-    total = sum(counts.values())
-    for word, c in counts.items():
-        if c >= share * total:
-            assert word in got, word
-        if c < (share - error) * total:
-            assert word not in got, word
-    for word, est in got.items():
-        assert counts[word] - error * total <= est <= counts[word]
-
-
-def test_misra_gries_summary_meets_its_bounds(spark):
-    from riverbank.operators.sketches import approx_heavy_tokens
-
-    rnd = random.Random(13)
-    vocab = [f"w{i}" for i in range(5000)]
-    weights = [1 / (i + 1) ** 1.1 for i in range(5000)]
-    lines = [" ".join(rnd.choices(vocab, weights=weights, k=rnd.randrange(1, 40))) for _ in range(3000)] + ["", "  ", None]
-    df = spark.createDataFrame([(x,) for x in lines], "value string").repartition(4)
-    counts = Counter(t for x in lines if x is not None for t in x.split(" "))
-    got = {r.word: r["count"] for r in approx_heavy_tokens(df, "value", 0.01, 0.005).collect()}
-    _check_heavy_tokens(got, counts, 0.01, 0.005)
-    assert len(counts) > 2 * 4 * 200
-
-
 @pytest.mark.parametrize("tables", ["sf001", "odd_tables"])
 def test_token_heavy_hitters_on_the_tables(spark, request, tables):
     from riverbank.plans import text
@@ -78,4 +53,4 @@ def test_token_heavy_hitters_on_the_tables(spark, request, tables):
     folder = request.getfixturevalue(tables)
     counts = Counter(dict(duck(folder).execute(text.WORD_COUNT_SQL).fetchall()))
     got = {r.word: r["count"] for r in text.token_heavy_hitters(spark, folder).collect()}
-    _check_heavy_tokens(got, counts, 0.001, 0.0001)
+    assert got == {w: c for w, c in counts.items() if c >= 0.001 * sum(counts.values())}
