@@ -14,5 +14,6 @@ def let(value: Column, body) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The runs of characters between separators."""
-    trimmed = F.regexp_replace(text, rf"^{SPACE}+|{SPACE}+\z", "")
+    # a run of separators is entered at its start only and never given back, so its length costs linear time
+    trimmed = F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE + "+"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.llm.bpe import encode_and_decode
+from riverbank.llm.filteraudit import audit_filters, failed_filters
 from riverbank.llm.jaccard import ngram_jaccard_components
 from riverbank.llm.langid import identify_languages
 from riverbank.llm.licences import licence_labels
@@ -16,9 +17,11 @@ from riverbank.llm.packing import pack_documents
 from riverbank.llm.pii import EXACT, personal_spans
 from riverbank.llm.quality import quality_verdicts
 from riverbank.llm.search import top_inner_products
+from riverbank.llm.tokenfiles import read_token_files, write_token_files
 from riverbank.llm.toxicity import toxicity_scores
 from riverbank.llm.warc import archive_round_trip
 from riverbank.sources.tables import read_table
+from riverbank.streaming.workdir import work_dir
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +87,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.concat(*EXACT)), 256).alias("base_sha256"),
         F.concat_ws(",", F.nullif(listed(F.concat(*EXACT)), F.lit("")), F.nullif(listed(added), F.lit(""))).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove of every source, at each step of every order."""
+    docs, labels = read_table(spark, folder, "documents", ["doc_id", "text", "source"]), read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"])
+    return audit_filters(failed_filters(docs, labels))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and ids in compressed token files, read back from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    index = write_token_files(spark, read_table(spark, folder, "documents", ["doc_id", "text"]), vocabulary, work_dir(spark, "tokens"))
+    return read_token_files(spark, index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -1,5 +1,8 @@
 """Work tables: intermediate results written to the shared folder and read back."""
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbank.streaming.workdir import work_dir
@@ -17,3 +20,8 @@ def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def open_uri(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The filesystem of a path that Spark uses, and the path in it."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))

@@ -12,11 +12,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbank.llm.tables import saved, shuffle_partitions
+from riverbank.llm.tables import open_uri, saved, shuffle_partitions
 from riverbank.streaming.workdir import work_dir
 
 #: Payloads from this size on are stored once.
@@ -26,10 +25,6 @@ READ_GAP, READ_BYTES = 1 << 16, 1 << 23
 INDEX = "id long, url string, digest string, record_type string, refers_to long, archive string, offset long, length long"
 
 
-def _open(uri: str):
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
-
-
 def _clean(value) -> str:
     """A header value on one line."""
     return re.sub(r"[\r\n]+", " ", "" if value is None else str(value))
@@ -62,7 +57,7 @@ def _written(folder: str):
             index = []
             for page in batch.to_pylist():
                 if out is None:
-                    system, path = _open(uri)
+                    system, path = open_uri(uri)
                     system.create_dir(path.rsplit("/", 1)[0])
                     out = system.open_output_stream(path, compression=None)
                 data = record_bytes(page)
@@ -115,7 +110,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _ranges(batch.to_pylist()):
             if run[0]["archive"] != archive:
                 archive = run[0]["archive"]
-                system, path = _open(archive)
+                system, path = open_uri(archive)
                 file = system.open_input_file(path)
             begin = run[0]["offset"]
             data = file.read_at(run[-1]["offset"] + run[-1]["length"] - begin, begin)
