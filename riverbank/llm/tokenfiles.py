@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riverbank.llm.chunks import ChunkEncoder
+from riverbank.llm.chunks import ChunkEncoder, text_slices
 from riverbank.llm.tables import open_uri, saved, shuffle_partitions
 from riverbank.llm.wavelet import WaveletMatrix, pack
 
 #: Tokens of a file, about: a document is never split.
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
 INDEX = "part int, file string, start long, n_documents long, n_tokens long"
 #: The last bytes of a file: the length of its header, and a mark.
 _TAIL = struct.Struct("<q8s")
@@ -65,10 +65,13 @@ def word_encoder(path: str) -> ChunkEncoder:
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: ChunkEncoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Of each batch: the ids of its documents, their tokens with the end id, and the bounds of each among them."""
+    """Of each slice of texts: the ids of their documents, all tokens with the end ids, and the bounds of each text among them."""
     for batch in batches:
-        ids, bounds = encoder.encode(batch["text"])
-        yield batch["id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        first = 0
+        for texts in text_slices(batch["text"]):
+            ids, bounds = encoder.encode(texts)
+            yield batch["id"].slice(first, len(texts)), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            first += len(texts)
 
 
 def _files(encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray]]:

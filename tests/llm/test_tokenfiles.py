@@ -71,3 +71,25 @@ def test_files_are_bounded_and_documents_whole(monkeypatch):
     files = [([i for d in documents for i in d["id"].to_pylist()], ids) for documents, ids in tokenfiles._files([batch, batch])]
     assert [names for names, _ in files] == [[0, 1], [2], [3], [4, 5], [6, 0, 1], [2], [3], [4, 5], [6]]
     assert np.array_equal(np.concatenate([ids for _, ids in files]), np.tile(np.arange(sum(sizes)), 2))
+
+
+def test_chunks_encode_like_whole_texts(monkeypatch):
+    import random
+
+    from tokenizers import Tokenizer
+
+    from riverbank.llm import chunks
+
+    monkeypatch.setattr(chunks, "SLICE_BYTES", 500)
+    monkeypatch.setattr(chunks, "REMEMBERED", 300)
+    path, draw = vocabulary("word_bpe_49k.json"), random.Random(11)
+    library, encoder = Tokenizer.from_file(path), tokenfiles.word_encoder(path)
+    signs = ["It's", "don't,", "A.", "é", "é.", ").", "x!?", "İ", "ΣΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "1st", "12.5", "\t", " ", "漢字。", "s'", "'s.", "\r", "...", " "]
+    texts = ODD + ["".join(draw.choice(signs) + draw.choice(["", " ", "\n", ". "]) for _ in range(draw.randrange(30))) for _ in range(400)]
+    at = 0
+    for part in chunks.text_slices(pa.array(texts)):
+        ids, bounds = encoder.encode(part)
+        for a, b in zip(bounds, bounds[1:]):
+            assert ids[a:b].tolist() == library.encode(texts[at] or "", add_special_tokens=False).ids, texts[at]
+            at += 1
+    assert at == len(texts)
