@@ -13,12 +13,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Encoded chunks that a task remembers before it starts afresh.
+from riverbank.llm.chunks import MARKER, ChunkEncoder, is_plain, text_slices
+
+#: Pairs of tokens that a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
@@ -117,8 +121,8 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in shown)}
 
 
-class WordCodec(dict):
-    """Maps a normalised chunk of text without spaces to its number of ids, its ids and its tokens, joined by spaces."""
+class WordCodec:
+    """Encodes chunks of text word by word, and knows how each id reads when decoded."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -128,70 +132,56 @@ class WordCodec(dict):
         self.encoder = PrefixEncoder(spec["model"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.markers = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.tokens = {i: t for t, i in spec["model"]["vocab"].items()}
         self.letters = _byte_letters()
-        self.words: dict[str, tuple[int, str, str]] = {}
+        tokens = {i: t for t, i in (spec["model"]["vocab"] | self.special).items()}
+        self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
+        self.decimals = pa.array(map(str, range(len(self.tokens))))
 
-    def _split(self, chunk: str) -> list[str]:
+    def _words(self, chunk: str) -> list[str]:
         """The chunk's words in the vocabulary's characters."""
-        if chunk.isalpha() and chunk.isascii():
-            return [chunk]
-        if chunk[:-1].isalpha() and max(chunk) < "\u0250":  # a word, maybe with one sign after it
-            parts = [chunk] if chunk[-1].isalpha() else [chunk[:-1], chunk[-1]]
-            if parts[-1].isalpha() or parts[-1] in ".,;:!?)":
-                return [x.encode().decode("latin-1").translate(self.letters) for x in parts]
-        return [word for word, _ in self.pre_tokenize(chunk)]
-
-    def _word(self, word: str) -> tuple[int, str, str]:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            ids = self.encoder.encode(word)
-            found = self.words[word] = len(ids), " ".join(map(str, ids)), " ".join([self.tokens[i] for i in ids])
-        return found
+        if is_plain(chunk):
+            return [chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self.letters)]
+        return [word for word, _ in self.pre_tokenize(self.normalize(chunk))]
 
-    def __missing__(self, chunk: str) -> tuple[int, str, str]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = [self._word(w) for w in self._split(chunk)] if chunk else []
-        self[chunk] = joined = found[0] if len(found) == 1 else _joined(found)
-        return joined
-
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, the ids and the decoded text. No token crosses a space."""
+    def encode(self, chunks: list[str]) -> list[list[int]]:
         found = []
-        for part in self.markers.split(text) if self.special else [text]:
-            if part in self.special:
-                found.append((1, str(self.special[part]), part))
-            else:
-                found += map(self.__getitem__, self.normalize(part).split(" "))
-        return _joined([x for x in found if x[0]])
-
-
-def _joined(found: list[tuple[int, str, str]]) -> tuple[int, str, str]:
-    return sum([x[0] for x in found]), " ".join([x[1] for x in found]), " ".join([x[2] for x in found])
+        for chunk in chunks:
+            ids: list[int] = []
+            for part in self.markers.split(chunk) if MARKER in chunk else [chunk]:
+                if part in self.special:
+                    ids.append(self.special[part])
+                elif part:
+                    for word in self._words(part):
+                        ids += self.encoder.encode(word)
+            found.append(ids)
+        return found
 
 
 @lru_cache(maxsize=1)
-def _codec(path: str) -> WordCodec:
+def _codec(path: str) -> tuple[WordCodec, ChunkEncoder]:
     """The codec of a vocabulary file, kept for a worker's next tasks."""
-    return WordCodec(path)
+    codec = WordCodec(path)
+    return codec, ChunkEncoder(codec.encode)
+
+
+def _digests(names: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """SHA-256 of each text's ids, written by their names with a space between."""
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, names.take(pa.array(ids))), " ")
+    return pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in joined], pa.string())
 
 
 def _round_trips(file_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import SparkFiles
 
-        codec = _codec(SparkFiles.get(file_name))
+        codec, encoder = _codec(SparkFiles.get(file_name))
         for batch in batches:
-            counts, ids, texts = [], [], []
-            for text in batch["text"]:
-                n, found, decoded = codec.encode(text.as_py() or "")
-                counts.append(n)
-                ids.append(hashlib.sha256(found.encode()).hexdigest())
-                texts.append(hashlib.sha256(decoded.encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            first = 0
+            for texts in text_slices(batch["text"]):
+                ids, bounds = encoder.encode(texts)
+                columns = [batch["id"].slice(first, len(texts)), pa.array(np.diff(bounds)), _digests(codec.decimals, ids, bounds), _digests(codec.tokens, ids, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                first += len(texts)
 
     return run
 

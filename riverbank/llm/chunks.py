@@ -5,7 +5,7 @@ those of its chunks. Arrow cuts many texts at once, and each distinct chunk is e
 """
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,11 @@ def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return chunks.flatten().dictionary_encode(), np.concatenate(([0], np.cumsum(pc.list_value_length(chunks).to_numpy())))
 
 
+def is_plain(chunk: str) -> bool:
+    """Whether a chunk is one lower-case word of Latin letters, which normalising and splitting leave as it is."""
+    return chunk.isalpha() and max(chunk) < "\u0250" and chunk == chunk.lower()
+
+
 def taken(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the items of the given rows lie, row after row, and the new bounds of the rows."""
     sizes = (bounds[1:] - bounds[:-1])[rows]
@@ -70,7 +75,9 @@ class ChunkEncoder:
         words = chunks.dictionary.to_pylist()
         if len(self.numbers) > REMEMBERED:
             self._forget()
-        self._learn([w for w in words if w not in self.numbers])
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = np.arange(len(new)) + len(self.numbers)
+        self._learn([words[i] for i in new.tolist()])
         at, ends = taken(self.bounds, numbers[chunks.indices.to_numpy()])
         return self.ids[at], ends[bounds]

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from riverbank.llm.chunks import ChunkEncoder, text_slices
+from riverbank.llm.chunks import ChunkEncoder, is_plain, text_slices
 from riverbank.llm.tables import open_uri, saved, shuffle_partitions
 from riverbank.llm.wavelet import WaveletMatrix, pack
 
@@ -61,7 +62,18 @@ def word_encoder(path: str) -> ChunkEncoder:
     library = Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
-    return ChunkEncoder(lambda chunks: [x.ids for x in library.encode_batch_fast(chunks, add_special_tokens=False)])
+    plain = Tokenizer(library.model)
+    plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        found, simple = [[]] * len(chunks), [is_plain(c) for c in chunks]
+        for tokenizer, wanted in ((plain, True), (library, False)):
+            rows = [i for i, kind in enumerate(simple) if kind is wanted]
+            for i, x in zip(rows, tokenizer.encode_batch_fast([chunks[i] for i in rows], add_special_tokens=False)):
+                found[i] = x.ids
+        return found
+
+    return ChunkEncoder(encode)
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: ChunkEncoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

@@ -16,10 +16,15 @@ BLOCK = 1 << 16
 CODEC = "zstd"
 
 
+def _dtype(planes: int) -> type:
+    return np.uint16 if planes <= 16 else np.uint32
+
+
 def pack(values: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The compressed blocks of all planes, their ends and the ones in each, as (planes, blocks) arrays."""
     codec, data, ends, ones, at = pa.Codec(CODEC), [], [], [], 0
     planes = max(int(values.max(initial=0)).bit_length(), 1)
+    values = values.astype(_dtype(planes))
     for plane in reversed(range(planes)):
         bits = (values >> plane) & 1 == 1
         for start in range(0, len(values), BLOCK):
@@ -105,9 +110,9 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the splits from the last plane to the first."""
-        found = np.zeros(self.size, np.uint32)
+        found = np.zeros(self.size, _dtype(len(self.ends)))
         if not self.size:
-            return found
+            return found.astype(np.uint32)
         data = self.read_at(int(self.ends[-1, -1]), 0)
         for plane in reversed(range(len(self.ends))):
             first = plane * self.ends.shape[1]
@@ -115,6 +120,6 @@ class WaveletMatrix:
             bits = np.concatenate([self._unpacked(data[a:b], min(BLOCK, self.size - i * BLOCK)) for i, (a, b) in enumerate(zip(edges, edges[1:]))])
             before = np.empty_like(found)
             before[~bits] = found[: self.zeros[plane]]
-            before[bits] = found[self.zeros[plane] :] | np.uint32(1 << (len(self.ends) - 1 - plane))
+            before[bits] = found[self.zeros[plane] :] | found.dtype.type(1 << (len(self.ends) - 1 - plane))
             found = before
-        return found
+        return found.astype(np.uint32)
