@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 
 def _col(c):
@@ -27,45 +27,84 @@ def payload_text(c) -> Column:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def null_struct(schema: StructType) -> Column:
-    """A non-NULL struct of ``schema`` whose fields are all NULL."""
-    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+#: Marks the end of a document; see :func:`read_document`.
+_END = "__end"
 
 
-def parse_json(text, schema: StructType) -> Column:
-    """Parse JSON text against ``schema``, permissively.
+# The expressions below are SQL text: a schema has many fields, and text costs far less to hand to Spark than columns.
 
-    Undeclared fields are ignored and absent or null ones are NULL. A field of
-    the wrong JSON type is NULL while its siblings keep their values, and a
-    number in a string field becomes its text. Malformed text gives a struct of
-    NULLs; NULL or empty text gives NULL.
-
-    When the schema has nested fields, the parser would keep the fields it
-    read before a syntax error deep inside a document (a truncated item
-    list, say); the nested field where the error struck is then NULL. Only
-    for such rows, a second tokenisation (``json_object_keys``, NULL unless
-    the text is one well-formed object) decides, and a malformed document
-    becomes an all-NULL struct, as for any other malformed text.
+
+def json_member(document: str, name: str) -> str:
+    """A member of a JSON object held as a Variant; NULL where there is none."""
+    return f"try_variant_get({document}, '$.{name}', 'variant')"
+
+
+def json_elements(document: str) -> str:
+    """The elements of a JSON array held as a Variant; NULL for anything else."""
+    return f"try_variant_get({document}, '$', 'array<variant>')"
+
+
+def _may_hold_structure(value: str, dtype, depth: int = 0) -> str:
+    """Whether some text starts like a JSON object or array, which the parser may have turned into text."""
+    if isinstance(dtype, StringType):
+        return f"coalesce(left({value}, 1) in ('{{', '['), false)"
+    if isinstance(dtype, StructType):
+        return "(" + " or ".join(["false", *(_may_hold_structure(f"{value}.`{f.name}`", f.dataType, depth) for f in dtype.fields)]) + ")"
+    if isinstance(dtype, ArrayType):
+        return f"coalesce(exists({value}, x{depth} -> {_may_hold_structure(f'x{depth}', dtype.elementType, depth + 1)}), false)"
+    return "false"
+
+
+def _without_structures(value: str, document: str, dtype, depth: int = 0) -> str:
+    """``value`` with NULL for each text that is an object or array in the ``document`` it was parsed from."""
+    if isinstance(dtype, StringType):
+        return f"if(schema_of_variant({document}) rlike '^(OBJECT|ARRAY)', null, {value})"
+    if isinstance(dtype, StructType):
+        fields = [f"'{f.name}', " + _without_structures(f"{value}.`{f.name}`", json_member(document, f.name), f.dataType, depth) for f in dtype.fields]
+        return f"if({value} is null, null, named_struct({', '.join(fields)}))"
+    if isinstance(dtype, ArrayType):
+        inner = _without_structures(f"x{depth}", f"d{depth}", dtype.elementType, depth + 1)
+        return f"if({value} is null, null, zip_with({value}, {json_elements(document)}, (x{depth}, d{depth}) -> {inner}))"
+    return value
+
+
+def _computed_once(value: Column, name: str, body: str) -> Column:
+    """``body``, which refers to ``value`` as ``name``, with ``value`` computed once a row."""
+    return F.call_function("transform", F.array(value), F.expr(f"{name} -> {body}"))[0]
+
+
+def read_document(text, schema: StructType) -> Column:
+    """Parse text that should be exactly one JSON object, as a struct (is_object, fields).
+
+    ``fields`` follows ``schema`` by the rules of :func:`parse_json`. The text is parsed as the first element of an
+    array that ends with a mark of its own, so anything but one whole object, such as more text after it, spoils the
+    array; no second pass over the text is needed to notice. A second pass is made only for the rare record with a
+    text field that starts like an object or array, to tell such text from a structure.
     """
     t = _col(text)
-    return _guarded(F.from_json(t, schema, STRICT), t, schema)
+    element = StructType([*schema.fields, StructField(_END, IntegerType())])
+    closed = F.concat(F.lit("["), t, F.lit(f',{{"{_END}":1}}]'))
+    found = F.struct(t.alias("text"), F.from_json(closed, ArrayType(element), STRICT).alias("rows"))
+    row = "found.rows[0]"
+    fields = "named_struct(" + ", ".join(f"'{f.name}', {row}.`{f.name}`" for f in schema.fields) + ")"
+    exact = f"transform(array(try_parse_json(found.text)), document -> {_without_structures(row, 'document', schema)})[0]"
+    nothing = "named_struct(" + ", ".join(f"'{f.name}', cast(null as {f.dataType.simpleString()})" for f in schema.fields) + ")"
+    is_object = f"coalesce(size(found.rows) = 2 and found.rows[1].`{_END}` = 1 and {row} is not null, false)"
+    cases = f"case when not {is_object} then {nothing} when {_may_hold_structure(row, schema)} then {exact} else {fields} end"
+    return _computed_once(found, "found", f"named_struct('is_object', {is_object}, 'fields', {cases})")
 
 
-def _nested_fields(schema: StructType):
-    return [f.name for f in schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
-
+def parse_json(text, schema: StructType) -> Column:
+    """Parse JSON text against ``schema``, permissively.
 
-def _guarded(parsed: Column, text: Column, schema: StructType) -> Column:
-    """``parsed``, or an all-NULL struct when a nested field is NULL because ``text`` is malformed."""
-    nested = _nested_fields(schema)
-    if not nested:
-        return parsed
-    suspect = None
-    for name in nested:
-        term = parsed.getField(name).isNull()
-        suspect = term if suspect is None else suspect | term
-    broken = suspect & F.json_object_keys(text).isNull()
-    return F.when(parsed.isNull(), parsed).when(broken, null_struct(schema)).otherwise(parsed)
+    Undeclared fields are ignored and absent or null ones are NULL. A field of
+    the wrong JSON type is NULL while its siblings keep their values; that
+    goes for an object or array in a string field too, but a number there
+    becomes its text. Text that is not exactly one JSON object gives a struct
+    of NULLs; NULL or empty text gives NULL.
+    """
+    t = _col(text)
+    return F.when(F.length(t) > 0, read_document(t, schema)["fields"])
 
 
 def encode_json(struct) -> Column:
@@ -89,16 +128,8 @@ def evaluate_once(df, exprs: dict, keep=()):
 
 
 def with_parsed_json(df, text, schema: StructType, name: str, keep=()):
-    """``keep`` columns plus ``name``, the text parsed as by :func:`parse_json`, parsed once per row.
-
-    The parse is evaluated once (see :func:`evaluate_once`), and the
-    malformed-document guard reads its result, so filters on parsed fields
-    and field reads never cause a second parse.
-    """
-    if not _nested_fields(schema):
-        return evaluate_once(df, {name: F.from_json(_col(text), schema, STRICT)}, keep)
-    parsed = evaluate_once(df, {name: F.from_json(_col(text), schema, STRICT), "__text": _col(text)}, keep)
-    return parsed.select(*keep, _guarded(F.col(name), F.col("__text"), schema).alias(name))
+    """``keep`` columns plus ``name``, the text parsed as by :func:`parse_json`, once per row (see :func:`evaluate_once`)."""
+    return evaluate_once(df, {name: parse_json(text, schema)}, keep)
 
 
 def build_struct(*named) -> Column:

@@ -1,42 +1,19 @@
 """Quarantine rules: say why a record cannot be used, in a fixed order of reasons.
 
-The rules compare the same permissive JSON parser the pipelines use under
-three views of a record: with the declared types, with every top-level field
-read as text (which also flags text that is not one JSON object), and, for
-invoice items, with every leaf read as text. A field is of the wrong type
-when its text view holds a value but its typed view is NULL. For trades, a
-Variant parse of the payload also tells an object or array in a string
-field apart from a string. Each view is parsed once per record.
+A record is parsed twice, once each: with the declared types, by the parser
+that the pipelines use, and as a Variant, which keeps every value as it was
+written. A field is of the wrong type when the second holds a value that the
+first could not take.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from riverbank.functions.messages import STRICT, decode_utf8, evaluate_once, payload_text
+from riverbank.functions.messages import decode_utf8, evaluate_once, json_elements, json_member, payload_text, read_document
 from riverbank.functions.times import parse_timestamp_utc
 from riverbank.schemas import INVOICE, TRADE
 
-CORRUPT = "_corrupt_record"
-_NUMERIC = (IntegerType, LongType, DoubleType)
-
-
-def _text_view(schema: StructType) -> StructType:
-    fields = [StructField(f.name, StringType(), True) for f in schema.fields]
-    return StructType(fields + [StructField(CORRUPT, StringType(), True)])
-
-
-def _leaf_text_view(dtype):
-    if isinstance(dtype, StructType):
-        return StructType([StructField(f.name, _leaf_text_view(f.dataType), True) for f in dtype.fields])
-    if isinstance(dtype, ArrayType):
-        return ArrayType(_leaf_text_view(dtype.elementType), True)
-    return StringType()
-
-
-def _mismatch(text: Column, typed: Column) -> Column:
-    return text.isNotNull() & typed.isNull()
-
 
 def _first_reason(rules) -> Column:
     expr = None
@@ -45,106 +22,69 @@ def _first_reason(rules) -> Column:
     return expr
 
 
-def _malformed(text_view: Column) -> Column:
-    return text_view.isNull() | text_view.getField(CORRUPT).isNotNull()
-
-
-def _parsed_views(df: DataFrame, value_col: str, views: dict, keep) -> DataFrame:
-    """``keep``, the value and each parsed view as a column, in a projection of their own.
-
-    Each view is parsed once per row (see :func:`evaluate_once`), however many
-    of its fields the rules read.
-    """
+def wrong_type(value: str, document: str, dtype, depth: int = 0) -> str:
+    """SQL for whether ``document`` holds something, at any depth, that the typed ``value`` parsed from it could not take."""
+    lost = f"{value} is null and {document} is not null and not is_variant_null({document})"
+    if isinstance(dtype, StructType):
+        inner = " or ".join(wrong_type(f"{value}.`{f.name}`", json_member(document, f.name), f.dataType, depth) for f in dtype.fields)
+    elif isinstance(dtype, ArrayType):
+        item = f"x{depth}"
+        pairs = f"zip_with({value}, {json_elements(document)}, (v, d) -> named_struct('v', v, 'd', d))"
+        inner = f"exists({pairs}, {item} -> {wrong_type(f'{item}.v', f'{item}.d', dtype.elementType, depth + 1)})"
+    else:
+        return f"coalesce({lost}, false)"
+    return f"coalesce(if({value} is null, {lost}, {inner}), false)"
+
+
+def _checked(df: DataFrame, value_col: str, keep, schema: StructType, rules) -> DataFrame:
+    """``keep``, the value and the reason that ``rules(value, read, mistyped)`` gives, each record being parsed once."""
     text = payload_text(value_col)
-    exprs = {"__value": F.col(value_col), **{name: expr(text) for name, expr in views.items()}}
-    return evaluate_once(df, exprs, keep)
-
-
-def invoice_reason(value: Column, typed: Column, flat: Column, item_text: Column) -> Column:
-    """The first failing reason from the parsed views of an invoice payload, or NULL."""
-    wrong = None
-    for field in INVOICE.fields:
-        if isinstance(field.dataType, _NUMERIC) or field.name in ("DeliveryAddress", "InvoiceLineItems"):
-            term = _mismatch(flat.getField(field.name), typed.getField(field.name))
-            wrong = term if wrong is None else wrong | term
-    items_type = INVOICE["InvoiceLineItems"].dataType
-    numeric_item_fields = [f.name for f in items_type.elementType.fields if isinstance(f.dataType, _NUMERIC)]
-    pairs = F.arrays_zip(typed.getField("InvoiceLineItems").alias("t"), item_text.getField("InvoiceLineItems").alias("s"))
-
-    def bad_item(x):
-        cond = _mismatch(x["s"], x["t"])
-        for name in numeric_item_fields:
-            cond = cond | _mismatch(x["s"][name], x["t"][name])
-        return cond
-
-    wrong = wrong | F.coalesce(F.exists(pairs, bad_item), F.lit(False))
-    return _first_reason(
-        [
-            ("null_value", value.isNull()),
-            ("empty_value", F.octet_length(value) == 0),
-            ("malformed_json", _malformed(flat)),
-            ("wrong_type", wrong),
-            ("no_invoice_number", typed.getField("InvoiceNumber").isNull()),
-        ]
-    )
+    parsed = evaluate_once(df, {"__value": F.col(value_col), "__read": read_document(text, schema), "__written": F.try_parse_json(text)}, keep)
+    mistyped = F.expr(wrong_type("__read.fields", "__written", schema))
+    reason = _first_reason(rules(F.col("__value"), F.col("__read"), mistyped))
+    return parsed.select(*keep, F.col("__value").alias(value_col), reason.alias("reason"))
 
 
 def with_invoice_reason(df: DataFrame, value_col: str = "value", keep=()) -> DataFrame:
     """``keep``, ``value`` and ``reason``: why an invoice payload fails, NULL when it passes.
 
-    Reasons, in order: null_value, empty_value, malformed_json, wrong_type,
-    no_invoice_number. A number in a string field and JSON null are fine.
+    Reasons, in order: null_value, empty_value, malformed_json (not exactly one
+    JSON object), wrong_type, no_invoice_number. A number in a string field and
+    JSON null are fine.
     """
-    items_type = INVOICE["InvoiceLineItems"].dataType
-    item_view = StructType([StructField("InvoiceLineItems", _leaf_text_view(items_type), True)])
-    views = {
-        "__typed": lambda t: F.from_json(t, INVOICE, STRICT),
-        "__flat": lambda t: F.from_json(t, _text_view(INVOICE), {**STRICT, "columnNameOfCorruptRecord": CORRUPT}),
-        "__items": lambda t: F.from_json(t, item_view, STRICT),
-    }
-    parsed = _parsed_views(df, value_col, views, keep)
-    reason = invoice_reason(F.col("__value"), F.col("__typed"), F.col("__flat"), F.col("__items"))
-    return parsed.select(*keep, F.col("__value").alias(value_col), reason.alias("reason"))
-
 
-def _json_kind(doc: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
-
-
-def trade_reason(value: Column, typed: Column, flat: Column, doc: Column, time_pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """The first reason, from the parsed views of a trade payload, that the window totals would drop or zero it."""
-    wrong = _mismatch(flat.getField("Amount"), typed.getField("Amount"))
-    for field in TRADE.fields:
-        if isinstance(field.dataType, StringType):
-            kind = _json_kind(doc, field.name)
-            wrong = wrong | F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
-    trade_type = typed.getField("Type")
-    return _first_reason(
-        [
-            ("null_value", value.isNull() | (F.octet_length(value) == 0)),
-            ("malformed_json", _malformed(flat)),
-            ("wrong_type", wrong),
-            ("bad_time", parse_timestamp_utc(typed.getField("CreatedTime"), time_pattern).isNull()),
-            ("bad_type", ~F.coalesce(trade_type.isin("BUY", "SELL"), F.lit(False))),
-            ("no_amount", typed.getField("Amount").isNull()),
+    def rules(value: Column, read: Column, mistyped: Column) -> list:
+        return [
+            ("null_value", value.isNull()),
+            ("empty_value", F.octet_length(value) == 0),
+            ("malformed_json", ~read["is_object"]),
+            ("wrong_type", mistyped),
+            ("no_invoice_number", read["fields"]["InvoiceNumber"].isNull()),
         ]
-    )
+
+    return _checked(df, value_col, keep, INVOICE, rules)
 
 
 def with_trade_reason(df: DataFrame, value_col: str = "value", keep=(), time_pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """``keep``, ``value`` and ``reason``: why a trade would be dropped or zeroed, NULL when it passes.
 
-    Reasons, in order: null_value (NULL or empty), malformed_json, wrong_type,
-    bad_time, bad_type (not exactly BUY or SELL), no_amount.
+    Reasons, in order: null_value (NULL or empty), malformed_json (not exactly
+    one JSON object), wrong_type, bad_time, bad_type (not exactly BUY or SELL),
+    no_amount.
     """
-    views = {
-        "__typed": lambda t: F.from_json(t, TRADE, STRICT),
-        "__flat": lambda t: F.from_json(t, _text_view(TRADE), {**STRICT, "columnNameOfCorruptRecord": CORRUPT}),
-        "__doc": lambda t: F.try_parse_json(t),
-    }
-    parsed = _parsed_views(df, value_col, views, keep)
-    reason = trade_reason(F.col("__value"), F.col("__typed"), F.col("__flat"), F.col("__doc"), time_pattern)
-    return parsed.select(*keep, F.col("__value").alias(value_col), reason.alias("reason"))
+
+    def rules(value: Column, read: Column, mistyped: Column) -> list:
+        trade = read["fields"]
+        return [
+            ("null_value", value.isNull() | (F.octet_length(value) == 0)),
+            ("malformed_json", ~read["is_object"]),
+            ("wrong_type", mistyped),
+            ("bad_time", parse_timestamp_utc(trade["CreatedTime"], time_pattern).isNull()),
+            ("bad_type", ~F.coalesce(trade["Type"].isin("BUY", "SELL"), F.lit(False))),
+            ("no_amount", trade["Amount"].isNull()),
+        ]
+
+    return _checked(df, value_col, keep, TRADE, rules)
 
 
 def quarantine(checked: DataFrame, keep=("partition", "offset"), value_col: str = "value") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.functions.avro import avro_record
-from riverbank.functions.messages import STRICT, build_struct, decode_utf8, encode_json, evaluate_once, payload_text, with_parsed_json
+from riverbank.functions.messages import build_struct, decode_utf8, encode_json, evaluate_once, parse_json, payload_text, with_parsed_json
 from riverbank.functions.numbers import loyalty_points
 from riverbank.functions.times import epoch_millis_to_date, epoch_millis_to_timestamp
 from riverbank.operators.aggregates import count_by_key
@@ -240,10 +240,8 @@ def redelivered_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     narrow however long the invoices are.
     """
     msgs = _messages(spark, tables_dir, ["value"])
-    text = payload_text("value")
-    numbers = evaluate_once(
-        msgs, {"invoice": F.from_json(text, subset(INVOICE, ["InvoiceNumber"]), STRICT), "digest": F.sha2(F.col("value"), 256)}
-    )
+    invoice = parse_json(payload_text("value"), subset(INVOICE, ["InvoiceNumber"]))
+    numbers = evaluate_once(msgs, {"invoice": invoice, "digest": F.sha2(F.col("value"), 256)})
     parsed = numbers.select(F.col("invoice.InvoiceNumber").alias("InvoiceNumber"), "digest").where(
         F.col("InvoiceNumber").isNotNull()
     )

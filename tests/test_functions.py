@@ -112,6 +112,38 @@ def test_wrong_type_inside_items_keeps_siblings(spark):
     assert row.i.InvoiceNumber == "1" and items == [("a", None), ("b", 2)]
 
 
+NOT_ONE_OBJECT = [
+    '{"Type":"BUY"} junk', '{"Type":"BUY"}{"Type":"SELL"}', '{"Type":"BUY"},{"Type":"SELL"}', '{"Type":"BUY"}]', '{"Type":"BUY"}}', '{"Type":"BUY"},',
+    '[{"Type":"BUY"}]', "null", "5", '"BUY"', "  ", '{"Type":"BUY"', '{"Type":BUY}', ',{"Type":"BUY"}',
+]
+
+
+@pytest.mark.parametrize("text", NOT_ONE_OBJECT)
+def test_text_that_is_not_one_object_gives_no_fields(spark, text):
+    found = one_col(spark, [text, f' \n{{"Type":"BUY"}}\r\n '], "string").select(parse_json("x", TRADE).alias("t")).collect()
+    assert tuple(found[0].t) == (None,) * 4 and found[1].t.Type == "BUY"
+
+
+#: For each kind of declared field, JSON values and what becomes of them.
+TYPE_CASES = {
+    "string": [('"a"', "a"), ('"{a"', "{a"), ('"[1]"', "[1]"), ("7", "7"), ("true", "true"), ('{"k":1}', None), ("[1]", None), ("[]", None), ("null", None)],
+    "int": [("7", 7), ("7.5", None), ('"7"', None), ("3000000000", None), ("{}", None), ("[7]", None)],
+    "bigint": [("3000000000", 3_000_000_000), ('"7"', None), ("1.5", None), ("[]", None)],
+    "double": [("1.5", 1.5), ("7", 7.0), ('"1.5"', None), ('{"a":1}', None)],
+    "struct<k:string>": [('{"k":"v"}', ("v",)), ('{"k":{"x":1}}', (None,)), ("5", None), ('"{}"', None), ('[{"k":"v"}]', None)],
+    "array<struct<k:string>>": [('[{"k":"v"},{"k":["v"]},{"k":"["}]', [("v",), (None,), ("[",)]), ('{"k":"v"}', None), ('"a"', None)],
+}
+
+
+@pytest.mark.parametrize("kind", TYPE_CASES)
+def test_a_field_of_the_wrong_type_is_null_and_its_siblings_stay(spark, kind):
+    schema = StructType.fromDDL(f"f {kind}, other string")
+    texts = [f'{{"other":"kept","f":{value}}}' for value, _ in TYPE_CASES[kind]]
+    rows = [r.t for r in one_col(spark, texts, "string").select(parse_json("x", schema).alias("t")).collect()]
+    plain = lambda x: [tuple(i) for i in x] if isinstance(x, list) else tuple(x) if isinstance(x, tuple) else x
+    assert [(plain(r.f), r.other) for r in rows] == [(expected, "kept") for _, expected in TYPE_CASES[kind]]
+
+
 def test_decode_utf8_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(bytes([0x61, 0xFF, 0x62]),), (b"",), (None,), ("é".encode(),)], "b binary")
     assert [r[0] for r in df.select(decode_utf8("b")).collect()] == ["a�b", "", None, "é"]

@@ -37,7 +37,7 @@ def test_json_is_parsed_once_per_record(spark, sf001):
 
 def test_quarantine_parses_each_view_once_and_after_the_spread(spark, sf001):
     plan = physical(retail.invoice_parse_quarantine(spark, sf001))
-    assert plan.count("from_json(") == 3
+    assert plan.count("from_json(") == 1
     scan_side = plan[plan.index("Exchange"):]
     assert "from_json(" not in scan_side
 

@@ -21,6 +21,12 @@ INVOICE_CASES = [
     ('{"invoiceNumber":"1"}', "no_invoice_number"),
     ('{"InvoiceNumber":null,"StoreID":"S"}', "no_invoice_number"),
     (GOOD_INVOICE, None),
+    (GOOD_INVOICE + " x", "malformed_json"),
+    (GOOD_INVOICE + GOOD_INVOICE, "malformed_json"),
+    ('{"InvoiceNumber":"1","StoreID":{"id":5}}', "wrong_type"),
+    ('{"InvoiceNumber":"1","StoreID":"{5}"}', None),
+    ('{"InvoiceNumber":"1","DeliveryAddress":{"City":["Pune"]}}', "wrong_type"),
+    ('{"InvoiceNumber":"1","InvoiceLineItems":[{"ItemCode":"a"},{"ItemCode":{"a":1}}]}', "wrong_type"),
     ('{"InvoiceNumber":1234}', None),
 ]
 
@@ -37,7 +43,7 @@ def test_quarantine_and_pass_split_the_records(spark):
     bad = quarantine(checked)
     good = passing(checked)
     assert bad.count() + good.count() == len(INVOICE_CASES)
-    assert sorted(r.offset for r in good.collect()) == [16, 17]
+    assert sorted(r.offset for r in good.collect()) == [i for i, (_, reason) in enumerate(INVOICE_CASES) if reason is None]
     first = bad.where("offset = 0").first()
     assert first.value_text is None and bad.where("offset = 1").first().value_text == ""
 
@@ -56,6 +62,7 @@ TRADE_CASES = [
     (trade("2026-01-05 10:00:00", "HOLD", 5), "bad_type"),
     (trade("2026-01-05 10:00:00", "SELL", None), "no_amount"),
     (trade("2026-01-05 10:00:00", "SELL", 5), None),
+    (trade("2026-01-05 10:00:00", "SELL", 5) + "]", "malformed_json"),
     ('{"CreatedTime":"2026-01-05 10:00:00","Type":"BUY","Amount":5,"BrokerCode":7,"Exchange":"X"}', None),
 ]
 
