@@ -14,10 +14,10 @@ from riverbank.functions.messages import parse_json
 from riverbank.plans import jobs, quotes, retail, trades
 from riverbank.schemas import ENVELOPE, INVOICE, INVOICE_LINE, QUOTE_CSV, subset
 from riverbank.sinks.files import write_parquet_files
-from riverbank.sinks.results import latest_rows, read_batches, write_batches
+from riverbank.sinks.results import current_rows, last_batch, read_batches, write_batches
 from riverbank.sources.files import read_csv_files, read_csv_table, read_json_files, read_text_lines
 from riverbank.sources.topic import topic_stream
-from riverbank.streaming.control import drain, start_named, state_partitions, stop_gracefully, trigger
+from riverbank.streaming.control import drain, follow, start_named, state_partitions, stop_gracefully, trigger
 from riverbank.streaming.workdir import work_dir
 
 WINDOW_COLUMNS = ["start", "end", "TotalBuy", "TotalSell"]
@@ -30,10 +30,16 @@ def _paths(work: str):
 # Trade windows over a topic whose segments arrive over time.
 
 
-def run_trade_windows(spark: SparkSession, source: str, work: str, max_files: int = 1, watermark: str = None) -> None:
-    """Run (or resume) the window totals job on every segment available, one batch per ``max_files``."""
+def run_trade_windows(spark: SparkSession, source: str, work: str, max_files: int = 1, watermark: str = None, compact_every: int = None) -> None:
+    """Run (or resume) the window totals job on every segment available, one batch per ``max_files`` or one for all."""
     out, chk = _paths(work)
-    drain(spark, jobs.trade_window_totals_job(spark, source, out, chk, max_files=max_files, watermark=watermark))
+    drain(spark, jobs.trade_window_totals_job(spark, source, out, chk, max_files=max_files, watermark=watermark, compact_every=compact_every))
+
+
+def follow_trade_windows(spark: SparkSession, source: str, work: str, arrivals, watermark: str = None, compact_every: int = None) -> None:
+    """Run the window totals job while segments arrive; what one step of ``arrivals`` lands is one batch."""
+    out, chk = _paths(work)
+    follow(spark, jobs.trade_window_totals_job(spark, source, out, chk, watermark=watermark, compact_every=compact_every), arrivals)
 
 
 def emitted_windows(spark: SparkSession, work: str) -> DataFrame:
@@ -42,8 +48,8 @@ def emitted_windows(spark: SparkSession, work: str) -> DataFrame:
 
 
 def current_windows(spark: SparkSession, work: str) -> DataFrame:
-    """The latest emitted row of every window: the current totals."""
-    return latest_rows(emitted_windows(spark, work), ["start"]).select(*WINDOW_COLUMNS)
+    """The latest emitted row of every window: the current totals, from the newest snapshot and the batches after it."""
+    return current_rows(spark, _paths(work)[0], ["start"]).select(*WINDOW_COLUMNS)
 
 
 def window_revisions(spark: SparkSession, work: str) -> DataFrame:
@@ -91,10 +97,17 @@ def run_text_lines(spark: SparkSession, input_dir: str, work: str) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, input_dir: str, work: str, max_files: int = 1, input_format: str = "text") -> DataFrame:
-    """Run the word count in complete mode; every batch writes the whole table. Returns the last one."""
+    """Run the word count in complete mode; every batch writes the whole table. Returns the last one, and keeps two."""
+    out, chk = _paths(work)
+    drain(spark, jobs.word_count_job(spark, input_dir, out, chk, max_files=max_files, input_format=input_format, keep=2))
+    return last_batch(spark, out).select("word", "count")
+
+
+def follow_word_count(spark: SparkSession, input_dir: str, work: str, arrivals, input_format: str = "text") -> DataFrame:
+    """Run the word count while input arrives, one batch for each step of ``arrivals``; returns the last batch's table."""
     out, chk = _paths(work)
-    drain(spark, jobs.word_count_job(spark, input_dir, out, chk, max_files=max_files, input_format=input_format))
-    return latest_rows(read_batches(spark, out), ["word"]).select("word", "count")
+    follow(spark, jobs.word_count_job(spark, input_dir, out, chk, input_format=input_format, keep=2), arrivals)
+    return last_batch(spark, out).select("word", "count")
 
 
 def run_invoice_records(spark: SparkSession, input_dir: str, work: str, max_files: int = 1) -> DataFrame:
@@ -136,9 +149,7 @@ def run_yearly_price_range(spark: SparkSession, input_dir: str, work: str, max_f
     """The streaming yearly price range (complete mode, whole sorted result each batch); returns the last batch."""
     out, chk = _paths(work)
     drain(spark, jobs.yearly_price_range_job(spark, input_dir, out, chk, max_files=max_files))
-    batches = read_batches(spark, out)
-    last = batches.agg(F.max("batch_id").alias("last"))
-    return batches.join(last, batches["batch_id"] == last["last"]).select("Name", "Year", "lowest", "highest", "percent_change")
+    return last_batch(spark, out).select("Name", "Year", "lowest", "highest", "percent_change")
 
 
 def csv_table(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -208,4 +219,4 @@ def interval_window_totals(spark: SparkSession, tables_dir: str, interval: str =
         query = jobs.trade_window_totals_job(spark, source, out, chk, trigger=trigger(interval=interval), glob=glob).start()
         query.processAllAvailable()
         stop_gracefully(query)
-    return latest_rows(read_batches(spark, out), ["start"]).select(*WINDOW_COLUMNS)
+    return current_rows(spark, out, ["start"]).select(*WINDOW_COLUMNS)

@@ -1,7 +1,7 @@
 """Writers for streams: JSON-lines folders, broker topics and batch-keyed result tables."""
 
 from riverbank.sinks.files import write_json_files
-from riverbank.sinks.results import batch_table_writer, latest_rows, write_batches
+from riverbank.sinks.results import batch_table_writer, current_rows, last_batch, latest_rows, write_batches
 from riverbank.sinks.topic import write_topic, write_topic_files
 
-__all__ = ["write_json_files", "batch_table_writer", "latest_rows", "write_batches", "write_topic", "write_topic_files"]
+__all__ = ["write_json_files", "batch_table_writer", "current_rows", "last_batch", "latest_rows", "write_batches", "write_topic", "write_topic_files"]

@@ -34,6 +34,14 @@ def read_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int
     return limited(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger).text(folder)
 
 
+def landed_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = None, glob: str = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """Stream the lines of landed text files that are not blank, with Spark's ``_metadata`` of their file."""
+    reader = limited(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger, max_file_age)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.text(folder).where(~F.col("value").rlike(r"^\s*$"))
+
+
 def read_json_files(
     spark: SparkSession,
     folder: str,
@@ -41,6 +49,7 @@ def read_json_files(
     max_files_per_trigger: int = None,
     infer_schema: bool = False,
     glob: str = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Stream JSON-lines files with a declared schema, one row per record.
 
@@ -55,10 +64,7 @@ def read_json_files(
         if glob:
             batch = batch.option("pathGlobFilter", glob)
         schema = batch.json(folder).schema
-    reader = limited(spark.readStream.option("recursiveFileLookup", True), max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(folder).where(~F.col("value").rlike(r"^\s*$"))
+    lines = landed_lines(spark, folder, max_files_per_trigger, glob, max_file_age)
     return with_parsed_json(lines, "value", schema, "record").select("record.*")
 
 

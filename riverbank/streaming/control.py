@@ -6,7 +6,9 @@ every interval, as soon as possible (no trigger), or once over everything
 available (``available_now``), which suits backfills and tests.
 """
 
+from collections.abc import Iterable
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -60,6 +62,11 @@ def run_available(writer: DataStreamWriter, name: str = None) -> StreamingQuery:
     return query
 
 
+def batch_starts(query: StreamingQuery) -> list[datetime]:
+    """When each recent batch that read input was started, from the query's progress reports."""
+    return [datetime.fromisoformat(p["timestamp"]) for p in query.recentProgress if p["numInputRows"]]
+
+
 def stop_gracefully(query: StreamingQuery, timeout_seconds: float = 60.0) -> None:
     """Stop the query and wait for it to end.
 
@@ -94,3 +101,19 @@ def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int = None,
     """:func:`run_available` with the state partitions chosen by :func:`state_partitions`."""
     with state_partitions(spark, partitions):
         return run_available(writer, name)
+
+
+def follow(spark: SparkSession, writer: DataStreamWriter, arrivals: Iterable, partitions: int = None) -> StreamingQuery:
+    """Run the query while input arrives: each step of ``arrivals`` lands some, which is processed before the next step.
+
+    With a writer that limits nothing, everything that a step lands at once is one batch.
+    """
+    with state_partitions(spark, partitions):
+        query = writer.start()
+        try:
+            query.processAllAvailable()
+            for _ in arrivals:
+                query.processAllAvailable()
+        finally:
+            stop_gracefully(query)
+    return query

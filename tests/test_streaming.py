@@ -167,6 +167,52 @@ def test_latest_rows_picks_highest_batch(spark):
     assert {(r.k, r.x) for r in latest_rows(df, ["k"]).collect()} == {("w", 3), ("v", 9)}
 
 
+def test_batches_start_on_the_interval(spark, scratch):
+    from riverbank.streaming.control import batch_starts, stop_gracefully, trigger
+
+    topic = os.path.join(scratch, "topic")
+    for i in range(3):
+        land(envelope(spark, SAMPLE_TRADES[i : i + 1], start=i), topic, f"seg-{i}", 1_000 * (i + 1))
+    writer = jobs.trade_window_totals_job(spark, topic, os.path.join(scratch, "out"), os.path.join(scratch, "chk"), trigger=trigger(interval="4 seconds"), max_files=1)
+    query = writer.start()
+    query.processAllAvailable()
+    stop_gracefully(query)
+    starts = [t.timestamp() for t in batch_starts(query)]
+    assert len(starts) == 3
+    assert all(start % 4 < 1 for start in starts[1:]) and starts[2] - starts[1] > 3
+
+
+def test_snapshots_hold_the_latest_rows_and_spare_older_batches(spark, scratch):
+    from riverbank.sinks.results import batch_table_writer, current_rows
+
+    out = os.path.join(scratch, "out")
+    write = batch_table_writer(out, compact_every=3, keys=["k"])
+    current = {}
+    for n in range(8):
+        rows = {f"k{n % 4}": n, "all": n}
+        current |= rows
+        for _ in range(2 if n in (2, 4) else 1):  # a batch that is replayed changes nothing
+            write(spark.createDataFrame(list(rows.items()), "k string, x long"), n)
+        found = current_rows(spark, out, ["k"])
+        assert {r.k: r.x for r in found.collect()} == current
+    opened = {part for f in found.inputFiles() for part in f.split("/") if "=" in part}
+    assert opened == {"upto=5", "batch_id=6", "batch_id=7"}
+    assert read_batches(spark, out).count() == 16
+
+
+def test_only_the_latest_whole_results_are_kept_and_read(spark, scratch):
+    from riverbank.sinks.results import last_batch
+
+    folder, work = os.path.join(scratch, "lines"), os.path.join(scratch, "work")
+    for i in range(4):
+        write_text(folder, f"{i}.txt", [f"w{i}"], 1_000 + i)
+    found = streams.run_word_count(spark, folder, work, max_files=1)
+    assert {r.word for r in found.collect()} == {"w0", "w1", "w2", "w3"}
+    out = os.path.join(work, "output")
+    assert sorted(os.listdir(out)) == ["batch_id=2", "batch_id=3"]
+    assert all("batch_id=3" in f for f in last_batch(spark, out).inputFiles())
+
+
 def test_quarantine_job_splits_each_batch(spark, scratch):
     from riverbank.schemas import ENVELOPE
 
