@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbank.llm.tables import saved
+from riverbank.llm.tables import saved, shuffle_partitions
+
+#: A task takes about so many links, so that a few links are not spread over very many tasks.
+TASK_LINKS = 50_000
 
 
 def component_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -17,15 +20,17 @@ def component_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
     pairs = lambda *rows: F.inline(F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in rows]))
     by_node = Window.partitionBy("u")
 
-    def kept(edges: DataFrame) -> tuple[DataFrame, Row]:
-        edges = saved(spark, edges.distinct(), "links")
+    def kept(edges: DataFrame, tasks: int) -> tuple[DataFrame, Row]:
+        edges = saved(spark, edges.distinct().coalesce(tasks), "links")
         return edges, edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
 
-    edges, state = kept(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root"))
+    most = shuffle_partitions(spark)
+    edges, state = kept(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root"), most)
     seen = None
     while state.n and state != seen:
+        tasks = min(most, 8 + state.n // TASK_LINKS)
         both = edges.select(pairs(("node", "root"), ("root", "node")))
-        large = both.withColumn("m", F.least("u", F.min("v").over(by_node))).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = large.withColumn("m", F.min("v").over(by_node)).select(pairs(("u", "m"), ("v", "m")))
-        seen, (edges, state) = state, kept(small.toDF("node", "root").where("node != root"))
+        large = both.withColumn("m", F.least("u", F.min("v").over(by_node))).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
+        small = large.withColumn("m", F.min("v").over(by_node)).select(pairs(("u", "m"), ("v", "m"))).coalesce(tasks)
+        seen, (edges, state) = state, kept(small.toDF("node", "root").where("node != root"), tasks)
     return edges

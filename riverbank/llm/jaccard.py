@@ -12,6 +12,10 @@ the threshold. The columns are hashed n-grams, cut into ranges:
 2. For the row pairs left, the product is taken range by range. Overlap counts add up, and a pair is dropped as
    soon as the n-grams still to come can't lift it to the bound that the two sizes set.
 
+Most rows that agree on a range only share a passage. So before any n-grams are moved, pairs are told apart by
+signatures: how many n-grams of a set fall into each of a number of buckets. The differences of two signatures add up to
+no more than the n-grams in which the sets differ, so a pair that they rule out can't reach the threshold.
+
 The search is exact but for collisions of 64-bit hashes. Documents with equal sets share one matrix row, so exact
 copies are never compared. Rows that agree on a range form a group, and each is first compared with one pivot of its
 group, which connects most near copies at one comparison a row. Groups that stay apart are joined to clusters; the
@@ -31,6 +35,8 @@ from riverbank.llm.tables import saved, shuffle_partitions
 PRODUCT_RANGES = 8
 #: N-grams of the rows of one block of a tile, about.
 TILE_GRAMS = 400_000
+#: The same for tiles of signatures, which take a sixteenth of the bytes.
+TILE_MARKS = 6_400_000
 #: One in this many distinct sets is read to find common n-grams: those in COMMON_SETS of them or more, the most
 #: frequent MOST_COMMON at most. They only steer the search to rarer n-grams first; results don't depend on them.
 COMMON_SAMPLE, COMMON_SETS, MOST_COMMON = 32, 3, 500_000
@@ -192,6 +198,72 @@ def _gram_sets(text_column: str, size: int):
     return run
 
 
+def signature(grams: np.ndarray) -> np.ndarray:
+    """Counts of a sorted set's n-grams in 2 ** k buckets, about half as many as n-grams; large counts are cut to a byte."""
+    bits = max(len(grams).bit_length() - 2, 3)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def _folded(marks: np.ndarray, size: int) -> np.ndarray:
+    """Signatures (rows, buckets) with neighbouring buckets summed up until ``size`` are left."""
+    return marks.reshape(len(marks), size, -1).sum(axis=2, dtype=np.int32)
+
+
+class Signatures:
+    """Signatures of many sets, by number of buckets, for comparing one set with all of them."""
+
+    def __init__(self, blobs: list[np.ndarray], sizes: np.ndarray, percent: int):
+        self.sizes, self.percent = sizes, percent
+        lengths = np.array([len(x) for x in blobs])
+        self.classes = {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+        self.marks = {n: np.stack([blobs[i] for i in rows]) for n, rows in self.classes.items()}
+
+    def near(self, mark: np.ndarray, size: int) -> np.ndarray:
+        """The sets that a set with this signature may reach the threshold with."""
+        found = []
+        for n, rows in self.classes.items():
+            sizes = self.sizes[rows]
+            rows = np.flatnonzero(100 * np.minimum(sizes, size) >= self.percent * np.maximum(sizes, size))
+            if len(rows):
+                width = min(n, len(mark))
+                apart = np.abs(_folded(self.marks[n][rows], width) - _folded(mark[None], width)).sum(axis=1)
+                found.append(self.classes[n][rows[may_reach(apart, sizes[rows] + size, self.percent)]])
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def may_reach(apart, total, percent: int):
+    """Whether sets with ``total`` n-grams together that differ in ``apart`` at least can reach the threshold."""
+    return (100 + percent) * apart <= (100 - percent) * total
+
+
+def _signatures(text_column: str, size: int):
+    def run(batches):
+        for batch in batches:
+            for _, _, grams, bounds in _sets(batch[text_column], size):
+                blobs = [signature(grams[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(_row_ids(grams, bounds)), pa.array(np.diff(bounds)), pa.array(blobs, pa.binary())], ["node", "n", "mark"])
+
+    return run
+
+
+def _possible(percent: int):
+    """Pairs whose signatures don't rule them out."""
+
+    def run(batches):
+        for batch in batches:
+            sizes = np.stack([batch[c].to_numpy() for c in ("n_a", "n_b")], axis=1)
+            keep = []
+            for a, b, (n, m) in zip(batch["mark_a"], batch["mark_b"], sizes.tolist()):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint8)[None] for x in (a, b))
+                width = min(a.shape[1], b.shape[1])
+                apart = int(np.abs(_folded(a, width) - _folded(b, width)).sum())
+                keep.append(100 * min(n, m) >= percent * max(n, m) and may_reach(apart, n + m, percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Overlap of each pair of sorted sets, or -1 where it can't reach the bound that the sizes set."""
     sizes = np.array([len(x) for x in left]), np.array([len(x) for x in right])
@@ -247,10 +319,14 @@ def ngram_jaccard_components(
     groups = blocks.groupBy("bucket").applyInArrow(_groups, "group long, node long, rank long")
     groups = saved(spark, groups.dropDuplicates(["group", "node"]), "groups")
 
-    wanted = groups.select("node").distinct().join(nodes, "node").select("id")
-    found = texts.join(wanted, "id", "left_semi").select("text")
-    sets = saved(spark, found.mapInArrow(_gram_sets("text", shingle_words), "node long, grams binary"), "sets")
-    roots, joined = _resolve(spark, groups, sets, percent)
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """One text of each wanted row; with ids that repeat, maybe others too."""
+        return texts.join(wanted.select("node").distinct().join(nodes, "node").select("id").distinct(), "id", "left_semi").select("text")
+
+    marks = texts_of(groups).mapInArrow(_signatures("text", shingle_words), "node long, n long, mark binary")
+    marks = saved(spark, marks, "signatures")
+    sets = lambda wanted, label: saved(spark, texts_of(wanted).mapInArrow(_gram_sets("text", shingle_words), "node long, grams binary"), label)
+    roots, joined = _resolve(spark, groups, marks, sets, percent)
 
     known = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = known.join(joined, "root", "left").withColumn("root", F.coalesce("top", "root"))
@@ -261,18 +337,19 @@ def ngram_jaccard_components(
     )
 
 
-def _resolve(spark: SparkSession, groups: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Components (node, root) of the links to pivots, and those of them that other links join (root, top)."""
+def _resolve(spark: SparkSession, groups: DataFrame, marks: DataFrame, sets, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Components (node, root) of the links to pivots, and those of them that other links join (root, top).
+
+    ``sets`` gives the n-gram sets of the rows that it is asked for.
+    """
     first = groups.where("rank = 1").select("group", F.col("node").alias("a"))
     stars = groups.where("rank > 1").join(first, "group").select("group", "a", F.col("node").alias("b"), "rank")
-    compared = (
-        stars.select("a", "b")
-        .distinct()
-        .join(sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
-    )
-    links = saved(spark, compared.mapInArrow(_linked(percent), "a long, b long"), "linked")
-    roots = component_roots(spark, links)
+    side = lambda table, value, name: table.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in value])
+    marked = stars.select("a", "b").distinct().join(side(marks, ["n", "mark"], "a"), "a").join(side(marks, ["n", "mark"], "b"), "b")
+    pairs = saved(spark, marked.mapInArrow(_possible(percent), "a long, b long"), "pairs")
+    found = sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), "sets")
+    compared = pairs.join(side(found, ["grams"], "a"), "a").join(side(found, ["grams"], "b"), "b")
+    roots = component_roots(spark, saved(spark, compared.mapInArrow(_linked(percent), "a long, b long"), "linked"))
 
     labelled = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     state = labelled.groupBy("group").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("rank").alias("size"))
@@ -280,38 +357,63 @@ def _resolve(spark: SparkSession, groups: DataFrame, sets: DataFrame, percent: i
     clusters = component_roots(spark, stars.join(unsettled, "group", "left_semi").select("a", "b"))
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")
     members = clusters.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = _tiles(members, sets).groupBy("cluster", "row_block", "column_block").applyInArrow(_tile_links(percent), "a long, b long")
+    # only rows with a possible partner in another component take part in the product
+    blocks = ["cluster", "row_block", "column_block"]
+    marked = members.join(marks.withColumnRenamed("mark", "value"), "node")
+    open_rows = _tiles(marked, "n", TILE_MARKS).groupBy(*blocks).applyInArrow(_tile_partners(percent), "cluster long, node long, root long").distinct()
+    open_rows = saved(spark, open_rows, "open-rows")
+    valued = open_rows.join(sets(open_rows, "open-sets").select("node", F.col("grams").alias("value"), (F.octet_length("grams") / 8).alias("n")), "node")
+    more = _tiles(valued, "n", TILE_GRAMS).groupBy(*blocks).applyInArrow(_tile_links(percent), "a long, b long")
     return roots, component_roots(spark, more).toDF("root", "top")
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(sized: DataFrame, size: str, most: int) -> DataFrame:
     """The tiles of each cluster's product: its loose rows, those outside its largest component, by all its rows.
 
-    Rows are dealt to blocks of about TILE_GRAMS n-grams, so a tile fits in memory whatever the cluster's size.
+    ``sized`` has cluster, node, root, n and value. Rows are dealt to blocks of about ``most`` n-grams, so a tile fits
+    in memory whatever the cluster's size.
     """
-    sized = members.join(sets.withColumn("n", F.octet_length("grams") / 8), "node")
-    parts = sized.groupBy("cluster", "root").agg(F.count("*").alias("rows"), F.max("n").alias("longest"))
+    parts = sized.groupBy("cluster", "root").agg(F.count("*").alias("rows"), F.max(size).alias("longest"))
     shape = parts.groupBy("cluster").agg(
         F.max(F.struct("rows", "root"))["root"].alias("largest"),
-        F.ceil(F.sum("rows") * F.max("longest") / TILE_GRAMS).cast("int").alias("columns"),
-        F.ceil((F.sum("rows") - F.max("rows")) * F.max("longest") / TILE_GRAMS).cast("int").alias("blocks"),
+        F.ceil(F.sum("rows") * F.max("longest") / most).cast("int").alias("columns"),
+        F.ceil((F.sum("rows") - F.max("rows")) * F.max("longest") / most).cast("int").alias("blocks"),
     )
     rows = sized.join(shape, "cluster").withColumn("loose", F.col("root") != F.col("largest"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    kept = ["cluster", "root", "grams"]
+    kept = ["cluster", "node", "root", "n", "value"]
+    rows = rows.where("blocks > 0")
     left = rows.where("loose").select(*kept, F.lit(True).alias("is_row"), own("blocks").alias("row_block"), every("columns").alias("column_block"))
     right = rows.select(*kept, F.lit(False).alias("is_row"), every("blocks").alias("row_block"), own("columns").alias("column_block"))
     return left.union(right)
 
 
+def _tile_partners(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The rows of a tile, on either side, whose signature allows a link to another component."""
+        table = table.combine_chunks()
+        is_row, roots, sizes = table["is_row"].to_numpy(), table["root"].to_numpy(), table["n"].to_numpy()
+        marks = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["value"]]
+        columns, partners = np.flatnonzero(~is_row), np.zeros(len(marks), dtype=bool)
+        known = Signatures([marks[i] for i in columns], sizes[columns], percent)
+        for i in np.flatnonzero(is_row):
+            near = columns[known.near(marks[i], sizes[i])]
+            near = near[roots[near] != roots[i]]
+            partners[near] = True
+            partners[i] = len(near) > 0
+        return table.select(["cluster", "node", "root"]).filter(pa.array(partners))
+
+    return run
+
+
 def _tile_links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         """Links between the components of a tile's rows."""
         table = table.combine_chunks()
         is_row = table["is_row"].to_numpy()
         roots = table["root"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["grams"]]
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["value"]]
         columns = np.flatnonzero(~is_row)
         sizes = np.array([len(sets[i]) for i in columns], dtype=np.int64)
         values = np.concatenate([sets[i] for i in columns]) if len(columns) else np.zeros(0, np.uint64)

@@ -152,16 +152,17 @@ def pooled(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total / np.maximum(sizes, 1)[:, None]
 
 
-def training_windows(docs: DataFrame, text: Column, lang: Column, key: Column, per_language: int, languages: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Byte windows of labelled texts: one from each of about ``per_language`` texts of each of the most frequent languages.
+def training_windows(docs: DataFrame, text: Column, lang: Column, key: Column, per_language: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Byte windows of labelled texts: one from each of about ``per_language`` texts of each language.
 
     Texts are chosen, and windows placed, by a hash of ``key``.
     """
     rows = docs.select(text.alias("text"), lang.alias("lang"), F.xxhash64(key).alias("h")).where("lang is not null and text rlike '\\\\p{L}'")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages).collect()}
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return np.zeros((0, WINDOW), np.uint8), np.zeros(0, np.int64), []
-    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, per_language / n))) for k, n in counts.items()], F.lit(0.0))
+    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
+    share = F.try_element_at(shares, F.col("lang"))
     chosen = rows.where(F.pmod("h", F.lit(1_000_003)) < share * 1_000_003)
     start = F.pmod(F.shiftright("h", 20), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     found = chosen.select("lang", F.substring("text", start, F.lit(WINDOW)).alias("text")).orderBy("lang", "text").collect()
@@ -184,15 +185,15 @@ def _labelled(net):
 
 
 def identify_languages(
-    spark: SparkSession, docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", per_language: int = 1500, languages: int = 64
+    spark: SparkSession, docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", per_language: int = 1500
 ) -> DataFrame:
     """Predict the language of every text of ``docs``, learning from ``labelled`` only.
 
     Returns ``id_column``, lang_pred (a language of ``labelled``, or ``und`` for a text that is null or has no
-    letter) and score (mean probability, 0 to 1; 0 for ``und``), one row per row. At most about ``per_language``
-    windows are learned for each of the ``languages`` most frequent ones. Without labelled texts all are ``und``.
+    letter) and score (mean probability, 0 to 1; 0 for ``und``), one row per row. About ``per_language``
+    windows at most are learned for each language. Without labelled texts all are ``und``.
     """
-    windows, labels, names = training_windows(labelled, F.col(text_column), F.col(lang_column), F.col(id_column), per_language, languages)
+    windows, labels, names = training_windows(labelled, F.col(text_column), F.col(lang_column), F.col(id_column), per_language)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     if not names:
         return rows.select(F.col("id").alias(id_column), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

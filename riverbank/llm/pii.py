@@ -19,7 +19,7 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 #: Exact kinds: a cheap test whether a text can hold one, and the pattern. Runs are entered at their start only,
 #: which keeps long runs linear.
 EXACT = {
-    "email": ("@", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
+    "email": ("@", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     "ip": (r"[0-9]\.[0-9]", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": (r"[0-9](?:[ -]?[0-9]){15}", r"[0-9][0-9 -]*[0-9]"),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
@@ -43,9 +43,18 @@ FEATURES = {
 TREES, RATE, PRECISION = 24, 0.4, 0.9
 #: Scores equal to this many decimals are one group.
 DIGITS = 6
+#: Spans are gathered from so many pieces of text at once; an array that grows span by span is copied each time.
+BLOCK = 256
+#: Texts are redacted in blocks of so many code points.
+TEXT_BLOCK = 2000
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 
 
+def _starts(sizes: Column) -> Column:
+    """The sum of all sizes before each one."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda found, n: F.concat(found, F.array(F.element_at(found, -1) + n)))
+
+
 def _spans(text: Column, kind: str, likely: str, pattern: str) -> Column:
     """Matches of ``pattern`` from left to right, with their places in code points and the text before them."""
     pieces = F.split(F.regexp_replace(text, pattern, "\x01$0\x01"), "\x01", -1)
@@ -58,8 +67,18 @@ def _spans(text: Column, kind: str, likely: str, pattern: str) -> Column:
             f"struct<end:int,inside:boolean,before:string,found:array<{SPAN}>>"
         )
 
-    start = F.struct(F.lit(0).alias("end"), F.lit(False).alias("inside"), F.lit("").alias("before"), none.alias("found"))
-    return F.when(text.rlike(likely), F.aggregate(pieces, start.cast(f"struct<end:int,inside:boolean,before:string,found:array<{SPAN}>>"), step, lambda s: s["found"])).otherwise(none)
+    def of_block(found: Column, start: Column, i: Column) -> Column:
+        # every other piece is a match, and blocks have an even number of pieces, so each begins outside a match
+        before = F.coalesce(F.right(F.get(found, i * BLOCK - 1), F.lit(24)), F.lit(""))
+        state = F.struct(start.alias("end"), F.lit(False).alias("inside"), before.alias("before"), none.alias("found"))
+        return F.aggregate(F.slice(found, i * BLOCK + 1, F.lit(BLOCK)), state.cast(f"struct<end:int,inside:boolean,before:string,found:array<{SPAN}>>"), step, lambda s: s["found"])
+
+    def of_pieces(found: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / BLOCK).cast("int"))
+        sizes = F.transform(blocks, lambda i: F.length(F.array_join(F.slice(found, i * BLOCK + 1, F.lit(BLOCK)), "")))
+        return F.flatten(F.zip_with(blocks, F.slice(_starts(sizes), F.lit(1), F.size(blocks)), lambda i, start: of_block(found, start, i)))
+
+    return F.when(text.rlike(likely), let(pieces, of_pieces)).otherwise(none)
 
 
 def _valid(span: Column, kind: str) -> Column:
@@ -155,12 +174,22 @@ def personal_spans(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, F.concat(state["out"], before, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(state["out"]).alias("out"))
+    def of_block(ordered: Column, block: Column, i: Column) -> Column:
+        first = i * TEXT_BLOCK
+        # a span that began in an earlier block may reach into this one
+        earlier = F.array_max(F.transform(F.filter(ordered, lambda s: s["start"] < first), lambda s: s["end"]))
+        start = F.struct(F.greatest(F.coalesce(earlier, F.lit(0)), first).alias("at"), F.lit("").alias("out"))
+
+        def step(state: Column, s: Column) -> Column:
+            fresh = s["start"] >= state["at"]
+            before = F.substring(block, state["at"] - first + 1, s["start"] - state["at"])
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, F.concat(state["out"], before, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(state["out"]).alias("out"))
+
+        own = F.filter(ordered, lambda s: (s["start"] >= first) & (s["start"] < first + TEXT_BLOCK))
+        return F.aggregate(own, start, step, lambda s: F.concat(s["out"], F.substring(block, s["at"] - first + 1, F.lit(TEXT_BLOCK))))
 
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+    whole = let(ordered, lambda o: F.array_join(F.transform(blocks, lambda block, i: of_block(o, block, i)), ""))
+    return F.when(F.size(spans) == 0, text).otherwise(whole)

@@ -88,11 +88,13 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, is_query, k: int
     Components are turned into floor(scale * component), so scores are exact integers. Returns query_id, rank (from
     1), vec_id and score; ties go to the smaller id, and a query's own id is left out. Vectors that are null or hold
     a null or non-finite component take no part. A shorter vector counts as filled up with zeros.
+    Of rows that repeat an id, the one with the largest vector counts, compared component by component.
     """
     whole = F.transform(vector_column, lambda x: F.floor(F.lit(scale) * x.cast("double")))
     sound = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = vectors.where(F.col(id_column).isNotNull() & F.coalesce(sound, F.lit(False)))
     rows = rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), is_query.alias("asked"))
+    rows = rows.groupBy("id").agg(F.max("vector").alias("vector"), F.max("asked").alias("asked"))
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asked").alias("queries")).first()
     blocks, query_blocks = -(-counts.n // BLOCK_VECTORS) or 1, -(-counts.queries // BLOCK_QUERIES) or 1
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

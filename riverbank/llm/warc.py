@@ -10,6 +10,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from riverbank.streaming.workdir import work_dir
 
 #: Payloads from this size on are stored once.
 LEAST_REVISIT_BYTES = 1000
+#: What a revisit means: its payload equals that of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Ranges with a smaller gap are read at once, up to this many bytes a read.
 READ_GAP, READ_BYTES = 1 << 16, 1 << 23
 INDEX = "id long, url string, digest string, record_type string, refers_to long, archive string, offset long, length long"
@@ -36,9 +39,9 @@ def record_bytes(page: dict) -> bytes:
     payload = b"" if revisit else page["payload"]
     headers = [
         "WARC/1.1", f"WARC-Type: {page['record_type']}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Target-URI: {_clean(page['url'])}",
-        f"WARC-Payload-Digest: sha1:{page['digest']}", f"Page-ID: {_clean(page['id'])}", f"Payload-Length: {page['payload_bytes']}",
+        f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{page['digest']}", f"Page-ID: {_clean(page['id'])}", f"Payload-Length: {page['payload_bytes']}",
         "Content-Type: text/html", f"Content-Length: {len(payload)}",
-    ] + [f"WARC-Refers-To-Page: {page['refers_to']}"] * revisit
+    ] + [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To-Page: {page['refers_to']}"] * revisit
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n", compresslevel=3, mtime=0)
 
 

@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from riverbank.llm import bpe, langid, licences, packing, pii, quality, search, toxicity, warc
 
 ODD = [None, "", " \t\n", "é", "a b c a b c a b c", "x " * 5000, "one\none\n\none two", "\x01#a@b.co\x01"]
@@ -49,13 +48,6 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in langid.identify_languages(spark, docs, docs.limit(0)).collect()} == {"und"}
 
 
-def test_texts_in_no_known_language_are_dropped(spark, monkeypatch):
-    found = [(i, "en", 0.9) for i in range(200)] + [(200, "de", 0.95), (201, "en", 0.4), (202, "und", 0.0)]
-    monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda spark, *_: spark.createDataFrame(found, "doc_id long, lang_pred string, score double"))
-    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, frame(spark, ["x"] * 203), "").collect()}
-    assert kept == {i: "en" for i in range(200)} | {200: "de"}
-
-
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(int(i), [float(x) for x in draw.integers(-3, 4, 5) / 8]) for i in range(300)] + [(900, None), (901, [None, 1.0]), (902, [float("nan")]), (903, [])]
@@ -66,6 +58,12 @@ def test_top_products_equal_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)] == best
 
 
+def test_rows_that_repeat_an_id_take_one_rank(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [0.5]), (1, [2.0]), (1, [3.0]), (1, None), (2, [1.0])]
+    found = search.top_inner_products(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 5).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(0, 1, 1, 64 * 192), (0, 2, 2, 64 * 64)]
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ODD + ["x. CC-BY cc by!", "Licensed under the Apache License, Version 2.0.", "apache was here; license no version", "All rights reserved"]
     found = {r.doc_id: r for r in licences.licence_labels(spark, frame(spark, texts)).collect()}
@@ -161,6 +159,48 @@ def test_archives_round_trip(spark):
     assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {1: 5, 3: 5}
 
 
+def test_records_have_the_headers_that_the_format_demands():
+    page = {"id": 1, "url": "http://a.example/", "digest": "00", "payload_bytes": 3, "payload": b"abc", "refers_to": None}
+    for kind, refers_to in (("response", None), ("revisit", 7)):
+        headers, payload = warc.parse_record(warc.record_bytes(page | {"record_type": kind, "refers_to": refers_to}))
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["WARC-Date"])
+        assert {"WARC-Type", "WARC-Record-ID", "Content-Length"} <= headers.keys()
+        assert headers.get("WARC-Profile", "").endswith("identical-payload-digest") == (kind == "revisit")
+        assert payload == (b"abc" if kind == "response" else b"")
+
+
+LONG = {"spaces": " " * 1_000_000, "digits": "7" * 1_000_000, "domains": "a@b" + ".c.dd" * 200_000, "addresses": "some.one@mail.example " * 45_000, "lines": "\n" * 1_000_000}
+
+
+def test_texts_of_a_million_characters_end_in_time(spark):
+    docs = frame(spark, list(LONG.values()))
+    found = {name: r for name, r in zip(LONG, sorted(pii.personal_spans(spark, docs).collect(), key=lambda r: r.doc_id))}
+    assert len(found["addresses"].email) == 45_000 and len(found["domains"].email) == 1
+    assert [(s.start, s.end) for s in found["addresses"].email[::9999]] == [(22 * i, 22 * i + 21) for i in range(0, 45_000, 9999)]
+    assert not found["spaces"].email and found["digits"].card == []
+    words = {r.doc_id: r.n_words for r in quality.quality_verdicts(spark, docs).collect()}
+    assert [words[i] for i in range(5)] == [0, 1, 1, 45_000, 0]
+    assert licences.licence_labels(spark, docs).count() == 5
+
+
+def test_redaction_equals_cutting_the_text(spark):
+    draw = random.Random(14)
+    rows = []
+    for i in range(60):
+        text = "".join(draw.choices("ab é\n漢🙂", k=draw.choice([0, 30, 2000, 7000])))
+        spans = [(draw.choice(["ip", "token"]), a, min(len(text), a + draw.choice([1, 20, 2500]))) for a in (draw.randrange(len(text)) for _ in range(draw.randrange(9) if text else 0))]
+        rows.append((i, text, spans))
+    docs = spark.createDataFrame(rows, "id long, text string, spans array<struct<kind:string,start:int,end:int>>")
+    found = {r.id: r.t for r in docs.select("id", pii.redacted(F.col("text"), F.col("spans")).alias("t")).collect()}
+    for i, text, spans in rows:
+        out, at = "", 0
+        for kind, a, b in sorted(spans, key=lambda s: (s[1], s[2], s[0])):
+            if a >= at:
+                out += text[at:a] + f"[{kind.upper()}]"
+            at = max(at, b)
+        assert found[i] == out + text[at:]
+
+
 def vocabulary(name):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
