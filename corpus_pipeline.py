@@ -21,13 +21,17 @@ from riverbank.sources.tables import read_table
 LEAST_CERTAINTY = 0.6
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns beside the whole row as ``row``, which an operator hands on as the row's id.
+
+    So each row gets its own result, also where ids or whole rows repeat, and nothing has to be joined back.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short, repetitive or unlike ordinary text of their language."""
-    return _without(docs, quality_verdicts(spark, docs).where("not kept"))
+    return quality_verdicts(spark, _carried(docs, "text", "lang"), "row").where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,24 +39,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text stays from LEAST_CERTAINTY of the score that 99% of the rightly recognised texts reach.
     """
-    found = saved(spark, identify_languages(spark, docs, docs).dropDuplicates(["doc_id"]), "languages")
-    right = found.join(docs.select("doc_id", "lang"), "doc_id").where("lang = lang_pred")
-    usual = right.agg(F.percentile_approx("score", 0.01, 10_000)).first()[0] or 0.0
+    rows = _carried(docs, "text", "lang")
+    found = saved(spark, identify_languages(spark, rows, rows, "row"), "languages")
+    usual = found.where("row.lang = lang_pred").agg(F.percentile_approx("score", 0.01, 10_000)).first()[0] or 0.0
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY * usual))
-    return docs.drop("lang").join(known.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id").select(docs.columns)
+    return known.select("row.*", F.col("lang_pred").alias("__lang")).withColumn("lang", F.col("__lang")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return _without(docs, ngram_jaccard_components(spark, docs).where("doc_id != component_id"))
+    """Keep one document of each group of near copies, and one of equal rows."""
+    keyed = docs.withColumn("__key", F.xxhash64(*docs.columns))
+    kept = ngram_jaccard_components(spark, keyed, "__key").where("__key = component_id").select("__key").distinct()
+    return keyed.join(kept, "__key").dropDuplicates(["__key", "doc_id"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    spans = F.concat(*EXACT, "added")
-    found = personal_spans(spark, docs).select("doc_id", spans.alias("spans")).where(F.size("spans") > 0)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
-    return docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = personal_spans(spark, _carried(docs, "text"), "row").select("row", F.concat(*EXACT, "added").alias("found"))
+    text = redacted(F.col("row.text"), F.col("found"))
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("text", "n_chars")]
+    return found.select(*others, text.alias("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
