@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riverbank.llm.chunks import MARKER, ChunkEncoder, is_plain, text_slices
+from riverbank.llm.chunks import MARKER, ChunkEncoder, plain_word, text_slices
 
 #: Pairs of tokens that a task remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -139,8 +139,8 @@ class WordCodec:
 
     def _words(self, chunk: str) -> list[str]:
         """The chunk's words in the vocabulary's characters."""
-        if is_plain(chunk):
-            return [chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self.letters)]
+        if word := plain_word(chunk):
+            return [word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)]
         return [word for word, _ in self.pre_tokenize(self.normalize(chunk))]
 
     def encode(self, chunks: list[str]) -> list[list[int]]:

@@ -32,14 +32,15 @@ def text_slices(column: pa.Array) -> Iterator[pa.Array]:
 def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The chunks of all texts, and the bounds of each text among them."""
     spaced = pc.replace_substring(texts, "\n", " ")
-    words = pc.replace_substring_regex(pc.ascii_lower(spaced), "([a-z])([.,;:!?]+ )", r"\1 \2")
+    words = pc.replace_substring_regex(pc.ascii_lower(spaced), "([a-zß-öø-ÿ])([.,;:!?]+ )", r"\1 \2")
     chunks = pc.split_pattern(pc.if_else(pc.match_substring(texts, MARKER), spaced, words), " ")
     return chunks.flatten().dictionary_encode(), np.concatenate(([0], np.cumsum(pc.list_value_length(chunks).to_numpy())))
 
 
-def is_plain(chunk: str) -> bool:
-    """Whether a chunk is one lower-case word of Latin letters, which normalising and splitting leave as it is."""
-    return chunk.isalpha() and max(chunk) < "\u0250" and chunk == chunk.lower()
+def plain_word(chunk: str) -> str | None:
+    """A chunk that is one word of Latin letters, in lower case; nothing else of it changes when it is normalised and split."""
+    word = chunk.lower()
+    return word if word.isalpha() and max(word) < "\u0250" else None
 
 
 def taken(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from riverbank.llm.chunks import ChunkEncoder, is_plain, text_slices
+from riverbank.llm.chunks import ChunkEncoder, plain_word, text_slices
 from riverbank.llm.tables import open_uri, saved, shuffle_partitions
 from riverbank.llm.wavelet import WaveletMatrix, pack
 
@@ -66,10 +66,11 @@ def word_encoder(path: str) -> ChunkEncoder:
     plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(chunks: list[str]) -> list[list[int]]:
-        found, simple = [[]] * len(chunks), [is_plain(c) for c in chunks]
-        for tokenizer, wanted in ((plain, True), (library, False)):
-            rows = [i for i, kind in enumerate(simple) if kind is wanted]
-            for i, x in zip(rows, tokenizer.encode_batch_fast([chunks[i] for i in rows], add_special_tokens=False)):
+        found, words = [[]] * len(chunks), [plain_word(c) for c in chunks]
+        simple = [i for i, word in enumerate(words) if word]
+        others = [i for i, word in enumerate(words) if not word]
+        for tokenizer, texts, rows in ((plain, words, simple), (library, chunks, others)):
+            for i, x in zip(rows, tokenizer.encode_batch_fast([texts[i] for i in rows], add_special_tokens=False)):
                 found[i] = x.ids
         return found
 
