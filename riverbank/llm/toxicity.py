@@ -3,177 +3,242 @@
 One model is fitted to toxic texts and one to ordinary ones. Each discounts its own word-pair and word counts and
 backs off to a distribution that both share, built from the number of different words that each word follows. An
 expression that is rare in both classes thus gets about the same probability from both. A word that neither model has
-seen is judged by how it begins. All counts stay in Spark tables: each block of texts looks up the ratios of the words
-and word pairs that it holds, so the vocabulary may grow with the corpus. A text is scored by the
-log-likelihood ratio per word, over the whole text and in its most toxic stretch, since a few words can make a long
-text toxic. A logistic curve fitted on labelled texts that the models did not see turns both into a probability.
+seen is judged by how it begins. Texts are coded once, as chunks of word numbers. The chunks add up their counts by key
+and get back the totals of the words and word pairs that they hold, so the vocabulary may grow with the corpus. A text
+is scored by the log-likelihood ratio per word, over the whole text and in its most toxic stretch, since a few words can
+make a long text toxic. A logistic curve fitted on labelled texts that the models did not see turns both into a
+probability.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.llm import keysums
 from riverbank.llm import words as W
+from riverbank.llm.keysums import packed, unpacked
 from riverbank.llm.tables import saved
 
 #: Words in the stretch that is scored on its own.
 STRETCH = 4
-#: Characters of text that look up their ratios together, about.
-BLOCK_CHARS = 8_000_000
-
-#: Bytes of a word's beginning, and what tells the ids of beginnings from those of words.
+#: Words of a chunk, about; a longer text is in one chunk all the same.
+CHUNK_WORDS = 4_000_000
+#: Bytes of a word's beginning.
 BEGINNING = 6
-_BEGINS = np.full(1, 0x5BF03635, dtype=np.uint64)
 
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_HALF = np.uint64(32)
 
 
-def _words(column) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row range, hashes of words and of their beginnings, and bounds of each slice of a text column; any ASCII sign parts words."""
-    data, offsets = W.text_bytes(column)
-    for first, last in W.slices(offsets):
-        words, bounds = W.word_hashes(data, offsets[first : last + 1], _SEPARATORS)
-        begins, _ = W.word_hashes(data, offsets[first : last + 1], _SEPARATORS, BEGINNING)
-        yield first, last, words, pair_ids(_BEGINS, begins), bounds
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts (id, copy, text): their distinct words, most frequent first, and the texts as numbers of these."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        data, offsets = W.text_bytes(batch["text"])
+        for first, last in W.slices(offsets):
+            words, bounds = W.word_hashes(data, offsets[first : last + 1], _SEPARATORS)
+            begins, _ = W.word_hashes(data, offsets[first : last + 1], _SEPARATORS, BEGINNING)
+            # the upper half of a word's id tells how it begins
+            ids = (begins >> _HALF << _HALF) | (words >> _HALF)
+            rows = pa.array(np.arange(first, last))
+            held.append((batch["id"].take(rows), batch["copy"].take(rows), np.diff(bounds), ids))
+            size += len(words) + last - first
+            if size >= CHUNK_WORDS:
+                yield _chunk(number, *zip(*held))
+                number, held, size = number + 1, [], 0
+    if held:
+        yield _chunk(number, *zip(*held))
+
+
+def _chunk(number: int, ids, copies, sizes, words) -> pa.RecordBatch:
+    found, at, times = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    listed = lambda parts: pa.ListArray.from_arrays(pa.array([0, sum(map(len, parts))], pa.int32()), pa.concat_arrays(parts))
+    coded = {"sizes": np.concatenate(sizes).astype(np.int64), "words": found[order], "sequence": rank[at]}
+    return pa.RecordBatch.from_pydict({"chunk": [number], "n_words": [len(at)], "ids": listed(ids), "copies": listed(copies)} | {k: [packed(v)] for k, v in coded.items()})
+
+
+class Chunk:
+    """The words, word pairs and texts of one chunk. A word that begins a text follows number ``len(words)``."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        self.batch, self.row, self.number = batch, row, batch["chunk"][row].as_py()
+        self.words = self._column("words", np.uint64)
+
+    def _column(self, name: str, dtype: type) -> np.ndarray:
+        return unpacked(self.batch[name][self.row].as_py(), dtype)
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        return np.concatenate(([0], np.cumsum(self._column("sizes", np.int64))))
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word before and the word of each distinct pair, and the pair at each place."""
+        places, n = self._column("sequence", np.uint32).astype(np.int64), max(len(self.words), 1)
+        before = np.concatenate(([0], places[:-1]))[: len(places)]
+        before[self.bounds[:-1][np.diff(self.bounds) > 0]] = len(self.words)
+        pairs, at = np.unique(before * n + places, return_inverse=True)
+        return *np.divmod(pairs, n), at
+
+    @cached_property
+    def pair_keys(self) -> np.ndarray:
+        before, word, _ = self.pairs
+        return W.mix(np.append(self.words, np.uint64(0))[before] * np.uint64(0x9E3779B97F4A7C15) + W.mix(self.words)[word])
+
+    @cached_property
+    def begins(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct beginnings of words, and that of each word."""
+        return np.unique(self.words >> _HALF, return_inverse=True)
+
+    @cached_property
+    def word_keys(self) -> np.ndarray:
+        """Keys of all words, then of all beginnings."""
+        return W.mix(np.concatenate((self.words, self.begins[0])))
+
+    def pair_counts(self, places: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Ordinary and toxic texts that have each pair, among the texts at ``places``; repeats in a text count once."""
+        _, word, at = self.pairs
+        marks, sizes = np.full(len(self.bounds) - 1, -1), np.diff(self.bounds)
+        marks[places] = toxic
+        counted = np.repeat(marks, sizes) >= 0
+        text, pair = np.divmod(np.unique(np.repeat(np.arange(len(sizes)), sizes)[counted] * len(word) + at[counted]), max(len(word), 1))
+        return np.stack([np.bincount(pair[marks[text] == c], minlength=len(word)) for c in (0, 1)])
+
+    def word_counts(self, n0: np.ndarray, n1: np.ndarray, mine: np.ndarray) -> np.ndarray:
+        """What the pairs that this chunk answers for add to each word and beginning.
+
+        That is the counts of pairs that end in it and how many they are, then the same of pairs that begin with it.
+        """
+        before, word, _ = self.pairs
+        mine, size = mine * (n0 + n1 > 0), len(self.words)
+        of_words = np.stack([np.bincount(at, n * mine, size + 1)[:size] for at in (word, before) for n in (n0, n1, 1)])
+        found, begin = self.begins
+        of_begins = [np.bincount(begin, n, len(found)) for n in of_words[:3]]
+        return np.concatenate((of_words, np.stack(of_begins + [np.zeros(len(found))] * 3)), axis=1)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    return (Chunk(batch, i) for batch in batches for i in range(len(batch)))
 
 
-def _preceding(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word before each word; 0 at the start of a text."""
-    before = np.concatenate(([np.uint64(0)], words[:-1]))[: len(words)]
-    before[bounds[:-1][np.diff(bounds) > 0]] = 0
-    return before
+def discounts(singles: float, twos: float, threes: float, fours: float) -> np.ndarray:
+    """What to take off counts of 0, 1, 2 and 3 or more, from how many expressions have counts of 1 to 4."""
+    share = singles / max(singles + 2 * twos, 1)
+    n = [max(x, 1) for x in (singles, twos, threes, fours)]
+    return np.array([0, *(float(np.clip(k - (k + 1) * share * n[k] / n[k - 1], 0.5 * k, 0.95 * k)) for k in (1, 2, 3))])
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        toxic = batch["toxic"].to_numpy()
-        for first, _, words, begins, bounds in _words(batch["text"]):
-            if not len(words):
-                continue
-            before = _preceding(words, bounds)
-            text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
-            # a text counts once for each pair, however often it repeats it
-            order = np.lexsort((text, words, before))
-            b, w, t, begins = before[order], words[order], text[order], begins[order]
-            once = np.concatenate(([True], (b[1:] != b[:-1]) | (w[1:] != w[:-1]) | (t[1:] != t[:-1])))
-            b, w, t, begins = b[once], w[once], toxic[t[once]].astype(np.int64), begins[once]
-            starts = np.flatnonzero(np.concatenate(([True], (b[1:] != b[:-1]) | (w[1:] != w[:-1]))))
-            total, marked = np.diff(np.append(starts, len(w))), np.add.reduceat(t, starts)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b[starts].view(np.int64), w[starts].view(np.int64), begins[starts].view(np.int64), total - marked, marked)], ["before", "word", "begin", "n0", "n1"])
-
-
-@dataclass
-class Ratios:
-    """Log-likelihood ratios (toxic over ordinary) of words, beginnings and word pairs, by sorted id."""
-
-    ids: np.ndarray
-    ratio: np.ndarray
-
-    def _find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.ids):
-            return np.zeros(len(values), bool), np.zeros(len(values))
-        at = np.minimum(np.searchsorted(self.ids, values), len(self.ids) - 1)
-        return self.ids[at] == values, self.ratio[at]
-
-    def features(self, words: np.ndarray, begins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Mean ratio per word of each text and of its most toxic stretch."""
-        known, ratio = self._find(words)
-        begun, of_begin = self._find(begins)
-        ratio = np.where(known, ratio, np.where(begun, of_begin, 0))
-        paired, of_pair = self._find(pair_ids(_preceding(words, bounds), words))
-        ratio = np.where(paired, of_pair, ratio)
-        sums, sizes = np.concatenate(([0], np.cumsum(ratio))), np.diff(bounds)
-        ends = np.minimum(np.arange(len(words)) + STRETCH, np.repeat(bounds[1:], sizes))
-        stretch = sums[ends] - sums[:-1]
-        out = np.zeros((len(sizes), 2))
-        full = np.flatnonzero(sizes)
-        if len(full):
-            out[full, 0] = (sums[bounds[1:]] - sums[bounds[:-1]])[full] / sizes[full]
-            out[full, 1] = np.maximum.reduceat(stretch, bounds[:-1][full]) / STRETCH
+class Models:
+    """Both models, from sums over all words: counts in each class, words with any, preceding words, and words with counts 1 to 4."""
+
+    def __init__(self, sums: list[float]):
+        self.sizes, self.off = [max(x, 1) for x in sums[:2]], discounts(*sums[5:])
+        # Both models give the shared distribution the same weight, so the sizes of the classes don't matter.
+        self.weight = (self.off[1] * (sums[2] + sums[3]) + 1) / (sums[0] + sums[1] + 1) / max(sums[4], 1)
+
+    def taken(self, n: np.ndarray) -> np.ndarray:
+        return self.off[np.minimum(n, 3)]
+
+    def less(self, n: np.ndarray) -> np.ndarray:
+        return np.maximum(n - self.taken(n), 0)
+
+    def probabilities(self, n: np.ndarray, lean: np.ndarray | float = 1.0) -> np.ndarray:
+        """Of words or beginnings in each class, from their counts in both and the number of words before them.
+
+        The shared part is at least what the discount takes off in the smaller class, so a few sightings there prove little.
+        """
+        shared = np.maximum(n[2] * self.weight, self.taken(n[0] + n[1]) / min(self.sizes))
+        return np.stack([self.less(n[c]) / self.sizes[c] for c in (0, 1)]) + shared * lean
+
+    def pair_ratios(self, chunk: Chunk, of_pairs: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+        """Log-likelihood ratio (toxic over ordinary) of the second word of each pair of a chunk."""
+        words, begins = of_words[:, : len(chunk.words)], of_words[:3, len(chunk.words) :]
+        ratio = lambda p, known: np.where(known, np.log(np.where(known, p[1], 1) / np.where(known, p[0], 1)), 0)
+        # a word backs off to the other words that begin like it
+        others = begins[:, chunk.begins[1]] - words[:3]
+        alike = self.probabilities(others)
+        lean = np.where(others[2] > 0, 2 * alike / np.maximum(alike.sum(axis=0), 1e-300), 1.0)
+        base, known = self.probabilities(words[:3], lean), words[2] > 0
+        single = np.where(known, ratio(base, known), ratio(self.probabilities(begins), begins[2] > 0)[chunk.begins[1]])
+        before, word, _ = chunk.pairs
+        after = np.concatenate((words[3:6], np.zeros((3, 1), np.int64)), axis=1)[:, before]
+        # what follows a word that only one class has can't be compared; there the next word counts by itself
+        both = of_pairs[0] + of_pairs[1]
+        paired = np.flatnonzero((both > 0) & (after[0] > 0) & (after[1] > 0))
+        after, both, base = after[:, paired], both[paired], base[:, word[paired]]
+        mean = base.mean(axis=0)
+        rest = np.maximum(self.off[1] * after[2] / (after[0] + after[1]) * mean, self.taken(both) / np.minimum(after[0], after[1]))
+        p = [self.less(of_pairs[c][paired]) / after[c] + rest * base[c] / mean for c in (0, 1)]
+        out = single[word]
+        out[paired] = np.log(p[1] / p[0])
         return out
 
 
-def pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return W.mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+def stretches(ratio: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mean ratio per word of each text and of its most toxic stretch."""
+    sums, sizes = np.concatenate(([0], np.cumsum(ratio))), np.diff(bounds)
+    ends = np.minimum(np.arange(len(ratio)) + STRETCH, np.repeat(bounds[1:], sizes))
+    stretch = sums[ends] - sums[:-1]
+    out = np.zeros((len(sizes), 2))
+    full = np.flatnonzero(sizes)
+    if len(full):
+        out[full, 0] = (sums[bounds[1:]] - sums[bounds[:-1]])[full] / sizes[full]
+        out[full, 1] = np.maximum.reduceat(stretch, bounds[:-1][full]) / STRETCH
+    return out
 
 
-def discounts(singles: float, twos: float, threes: float, fours: float) -> np.ndarray:
-    """What to take off counts of 0, 1, 2 and 3 or more, from how many expressions have counts of 1 to 4."""
-    share = singles / max(singles + 2 * twos, 1)
-    n = [max(x, 1) for x in (singles, twos, threes, fours)]
-    return np.array([0, *(float(np.clip(k - (k + 1) * share * n[k] / n[k - 1], 0.5 * k, 0.95 * k)) for k in (1, 2, 3))])
+def text_features(spark: SparkSession, rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Mean ratio per word of every text (id, text) and of its most toxic stretch, one row per row.
+
+    Both models are fitted to the texts whose ids are in ``marks`` (id, toxic as 0 or 1), each distinct text once.
+    """
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"chunk long, n_words long, ids array<{kind}>, copies array<long>, sizes binary, words binary, sequence binary"
+    chunks = saved(spark, rows.select("id", F.xxhash64("text").alias("copy"), "text").mapInArrow(_coded, schema), "coded-texts")
+    ranges = (chunks.agg(F.sum("n_words")).first()[0] or 0) // keysums.RANGE_KEYS + 1
+    places = chunks.select("chunk", F.posexplode(F.arrays_zip("ids", "copies")).alias("place", "of")).select("chunk", "place", "of.*")
+    learned = places.join(marks.withColumnRenamed("id", "ids"), "ids").groupBy("copies").agg(F.min(F.struct("ids", "toxic", "chunk", "place")).alias("first"))
+    marked = keysums.stored_by_chunk(spark, learned.select("first.chunk", "first.place", F.col("first.toxic").cast("long").alias("toxic")), "learned")
 
+    def send_pairs(batches):
+        for chunk in _chunks(batches):
+            found = keysums.of_chunk(marked, chunk.number)
+            texts = [found[c].to_numpy() for c in ("place", "toxic")] if found is not None else [np.zeros(0, np.int64)] * 2
+            yield from keysums.sent(chunk.number, chunk.pair_keys, chunk.pair_counts(*texts), ranges)
 
-def fit_ratios(spark: SparkSession, labelled: DataFrame) -> DataFrame:
-    """Fit both models to ``labelled`` (text, toxic as 0 or 1); one row (key, ratio) for each word, beginning and pair seen."""
-    counted = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(_pair_counts, "before long, word long, begin long, n0 long, n1 long")
-    sums = [F.sum(c).alias(c) for c in ("n0", "n1")]
-    pairs = saved(spark, counted.groupBy("before", "word").agg(F.max("begin").alias("begin"), *sums), "pairs")
-    words = saved(spark, pairs.groupBy("word").agg(F.max("begin").alias("begin"), *sums, F.count("*").alias("preceding")), "words")
-    total = words.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("double") for x in (F.col("n0"), F.col("n1"), (F.col("n0") > 0).cast("int"), (F.col("n1") > 0).cast("int"), F.col("preceding"), *((F.col("n0") + F.col("n1") == k).cast("int") for k in (1, 2, 3, 4)))]).first()
-    off = discounts(*total[5:]).tolist()
-    taken = lambda n: F.when(n >= 3, off[3]).when(n == 2, off[2]).when(n == 1, off[1]).otherwise(0.0)
-    less = lambda n: F.greatest(n - taken(n), F.lit(0.0))
-    # Both models give the shared distribution the same weight, so the sizes of the classes don't matter. An expression's
-    # shared part is at least what the discount takes off it in the smaller class, so a few sightings there prove little.
-    weight = (off[1] * (total[2] + total[3]) + 1) / (total[0] + total[1] + 1) / max(total[4], 1)
-    shared = lambda n, preceding: F.greatest(preceding * weight, taken(n) / max(min(total[0], total[1]), 1))
-    seen = lambda n, c: less(n) / max(total[c], 1)
-    begins = words.groupBy("begin").agg(*[F.sum(c).alias(f"{c}_begin") for c in ("n0", "n1", "preceding")])
-    of_begins = [seen(F.col(f"n{c}_begin"), c) + shared(F.col("n0_begin") + F.col("n1_begin"), F.col("preceding_begin")) for c in (0, 1)]
-    # a word backs off to the other words that begin like it
-    others = {c: F.col(f"{c}_begin") - F.col(c) for c in ("n0", "n1", "preceding")}
-    alike = [seen(others[f"n{c}"], c) + shared(others["n0"] + others["n1"], others["preceding"]) for c in (0, 1)]
-    lean = [F.when(others["preceding"] > 0, 2 * alike[c] / (alike[0] + alike[1])).otherwise(1.0) for c in (0, 1)]
-    both = F.col("n0") + F.col("n1")
-    base = words.join(begins, "begin").select("word", *[(seen(F.col(f"n{c}"), c) + shared(both, F.col("preceding")) * lean[c]).alias(f"base{c}") for c in (0, 1)])
-    after = pairs.where("before != 0").groupBy("before").agg(F.sum("n0").alias("f0"), F.sum("n1").alias("f1"), F.count("*").alias("kinds"))
-    # what follows a word that only one class has can't be compared; there the next word counts by itself
-    after = after.where("f0 > 0 and f1 > 0")
-    mean = (F.col("base0") + F.col("base1")) / 2
-    rest = F.greatest(off[1] * F.col("kinds") / (F.col("f0") + F.col("f1")) * mean, taken(both) / F.least("f0", "f1"))
-    pair = [less(F.col(f"n{c}")) / F.col(f"f{c}") + rest * F.col(f"base{c}") / mean for c in (0, 1)]
-    of_pairs = pairs.join(after, "before").join(base, "word").select("before", "word", F.log(pair[1] / pair[0]).alias("ratio"))
-    singles = base.select("word", F.log(F.col("base1") / F.col("base0"))).union(begins.select("begin", F.log(of_begins[1] / of_begins[0])))
-    return singles.toDF("key", "ratio").union(of_pairs.mapInArrow(_keyed, "key long, ratio double"))
-
-
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ratios of word pairs by the id of the pair."""
-    for batch in batches:
-        before, word = (batch[c].to_numpy().view(np.uint64) for c in ("before", "word"))
-        yield pa.RecordBatch.from_arrays([pa.array(pair_ids(before, word).view(np.int64)), batch["ratio"]], ["key", "ratio"])
+    of_pairs = keysums.add_up(spark, chunks, send_pairs, "pair-counts")
 
+    def send_words(batches):
+        for chunk in _chunks(batches):
+            counts = chunk.word_counts(*keysums.totals(of_pairs, chunk.number, chunk.pair_keys, 2))
+            yield from keysums.sent(chunk.number, chunk.word_keys, counts, ranges)
 
-def _keys(texts: pa.Table) -> pa.Table:
-    """Each key that a block of texts can look up, once."""
-    found = [np.zeros(0, np.uint64)]
-    for _, _, words, begins, bounds in _words(texts["text"]):
-        found.append(np.unique(np.concatenate((words, begins, pair_ids(_preceding(words, bounds), words)))))
-    keys = np.unique(np.concatenate(found)).view(np.int64)
-    return pa.table({"block": pa.array(np.full(len(keys), texts["block"][0].as_py())), "key": keys})
+    of_words = keysums.add_up(spark, chunks, send_words, "word-counts")
 
+    def sum_words(batches):
+        for chunk in _chunks(batches):
+            n0, n1, preceding, *_, mine = keysums.totals(of_words, chunk.number, chunk.word_keys, 6)[:, : len(chunk.words)]
+            sums = [(x * mine).sum() for x in (n0, n1, n0 > 0, n1 > 0, preceding, *(n0 + n1 == k for k in (1, 2, 3, 4)))]
+            yield pa.RecordBatch.from_arrays([pa.array([[float(x) for x in sums]])], ["sums"])
 
-def _block_features(texts: pa.Table, found: pa.Table) -> pa.Table:
-    keys = found["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    ratios = Ratios(keys[order], found["ratio"].to_numpy()[order])
-    made = np.concatenate([np.zeros((0, 2)), *(ratios.features(*x) for _, _, *x in _words(texts["text"]))]) if len(texts) else np.zeros((0, 2))
-    return pa.table({"id": texts["id"], "mean": made[:, 0], "peak": made[:, 1]})
+    sums = chunks.select("chunk", "words").mapInArrow(sum_words, "sums array<double>")
+    models = Models([x or 0.0 for x in sums.agg(*[F.sum(F.col("sums")[i]) for i in range(9)]).first()])
 
+    def score(batches):
+        for chunk in _chunks(batches):
+            counts = keysums.totals(of_pairs, chunk.number, chunk.pair_keys, 2), keysums.totals(of_words, chunk.number, chunk.word_keys, 6)
+            made = stretches(models.pair_ratios(chunk, *counts)[chunk.pairs[2]], chunk.bounds)
+            yield pa.RecordBatch.from_arrays([chunk.batch["ids"][chunk.row].values, pa.array(made[:, 0]), pa.array(made[:, 1])], ["id", "mean", "peak"])
 
-def text_features(rows: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Mean ratio per word of every text (id, text) and of its most toxic stretch, one row per row."""
-    blocks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    texts = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "text").repartition("block")
-    wanted = texts.groupBy("block").applyInArrow(_keys, "block long, key long")
-    found = wanted.join(ratios, "key").select("block", "key", "ratio")
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, mean double, peak double"
-    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_block_features, schema)
+    return chunks.mapInArrow(score, f"id {kind}, mean double, peak double")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -207,10 +272,7 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, lea
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.where(learn & F.col("toxic").isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(3))
-    hashed = rows.where("text is not null").select("id", F.xxhash64("text").alias("copy")).join(marks.where(fold > 0), "id")
-    learned = saved(spark, hashed.groupBy("copy").agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*"), "learned")
-    ratios = fit_ratios(spark, rows.where("text is not null").join(learned, "id"))
-    features = saved(spark, text_features(rows, ratios), "features")
+    features = saved(spark, text_features(spark, rows, marks.where(fold > 0)), "features")
     unseen = features.join(_bounded(marks.where(fold == 0), per_class), "id").select("toxic", "mean", "peak").toPandas()
     if unseen.toxic.nunique() < 2:
         return rows.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"))

@@ -111,9 +111,9 @@ def rare_insults(n):
 
 def test_rare_words_have_ratios(spark):
     rows = rare_insults(1200) + [(5000, "seldom w1", 1)]
-    ratios = toxicity.fit_ratios(spark, spark.createDataFrame(rows, "id long, text string, toxic int"))
-    docs = spark.createDataFrame([(1, "seldom"), (2, "a0grumble"), (3, "w5"), (4, "unseen")], "id long, text string")
-    mean = {r.id: r.mean for r in toxicity.text_features(docs, ratios).collect()}
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(-1, "seldom"), (-2, "a0grumble"), (-3, "w5"), (-4, "unseen")], "id long, text string")
+    marks = spark.createDataFrame([r[::2] for r in rows], "id long, toxic int")
+    mean = {-r.id: r.mean for r in toxicity.text_features(spark, docs, marks).where("id < 0").collect()}
     assert mean[2] > mean[1] > 0 and mean[3] < mean[1] and mean[4] == 0
 
 
