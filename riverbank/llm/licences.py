@@ -18,7 +18,8 @@ from riverbank.llm.tables import saved
 SIGNS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases located in every text, and their labels.
 PHRASES = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
-#: Notices by label: their words, and the phrase in them that must be there.
+#: Notices: their words, and the phrase in them that must be there. What stands before a colon is the label, so that one
+#: licence may have several: the line that refers to it, the opening of its text, and the tag of source files.
 NOTICES = {
     "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2"),
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
@@ -31,7 +32,24 @@ NOTICES = {
     "lgpl": ("licensed under the gnu lesser general public license", "lesser general public license"),
     "mit": ("released under the mit license", "mit license"),
     "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    "apache-2.0:text": ("apache license version 2 0 january 2004 terms and conditions for use reproduction and distribution", "version 2 0 january 2004"),
+    "gpl:text": ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "redistribute it and or modify it under the terms of the gnu general public license"),
+    "isc:text": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee"),
+    "mit:text": ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "hereby granted free of charge to any person obtaining a copy"),
+    "unlicense:text": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    "zlib:text": ("this software is provided as is without any express or implied warranty in no event will the authors be held liable", "in no event will the authors be held liable"),
+    "agpl-3.0:tag": ("spdx license identifier agpl 3 0", "spdx license identifier agpl 3"),
+    "apache-2.0:tag": ("spdx license identifier apache 2 0", "spdx license identifier apache 2"),
+    "bsd:tag": ("spdx license identifier bsd 3 clause", "spdx license identifier bsd"),
+    "gpl-2.0:tag": ("spdx license identifier gpl 2 0", "spdx license identifier gpl 2"),
+    "gpl-3.0:tag": ("spdx license identifier gpl 3 0", "spdx license identifier gpl 3"),
+    "isc:tag": ("spdx license identifier isc", "spdx license identifier isc"),
+    "lgpl:tag": ("spdx license identifier lgpl", "spdx license identifier lgpl"),
+    "mit:tag": ("spdx license identifier mit", "spdx license identifier mit"),
+    "mpl-2.0:tag": ("spdx license identifier mpl 2 0", "spdx license identifier mpl 2"),
 }
+#: Each notice and phrase has one of these words; other texts need no closer look.
+TELLING = ["license", "licensed", "cc", "cc0", "reserved", "forms", "hereby", "fee", "unencumbered", "liable"]
 #: Words of each mandatory phrase that are looked up, rarest first.
 LOOKED_UP = 2
 
@@ -73,7 +91,7 @@ def licence_labels(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     """
     def scan(words: Column) -> Column:
         found = F.array_intersect(words, F.array(*map(F.lit, _VOCABULARY)))
-        marked = F.exists(words, lambda w: w.isin("license", "licensed", "licence", "cc", "cc0", "reserved", "forms", "mit"))
+        marked = F.exists(words, lambda w: w.isin(TELLING))
         spots = F.filter(F.transform(words, lambda w, i: F.named_struct(F.lit("word"), w, F.lit("at"), i)), lambda s: s["word"].isin(_VOCABULARY))
         phrases = [F.when(marked, _places(words, p)).otherwise(F.array().cast("array<int>")).alias(k) for k, p in PHRASES.items()]
         return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("present"), F.when(marked, spots).alias("spots"), *phrases)
@@ -97,7 +115,7 @@ def licence_labels(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     notice = F.create_map(*[x for k, (text, _) in NOTICES.items() for x in (F.lit(k), F.array(*[F.struct(F.lit(w).alias("word"), F.lit(i).alias("at")) for i, w in enumerate(text.split())]))])
     summed = lambda words: F.aggregate(words, F.lit(0.0), lambda a, w: a + weights[w["word"]])
     share = let(notice[F.col("label")], lambda n: summed(F.filter(n, stands)) / summed(n))
-    notices = verified.groupBy("row").agg(F.collect_set("label").alias("notices"), F.max(share).alias("share"))
+    notices = verified.groupBy("row").agg(F.collect_set(F.substring_index("label", ":", 1)).alias("notices"), F.max(share).alias("share"))
 
     base = F.flatten(F.array(*[F.col(f"`{k}`") for k in PHRASES]))
     labels = F.filter(F.array(*[F.when(F.size(f"`{k}`") > 0, F.lit(k)) for k in sorted(PHRASES)]), lambda x: x.isNotNull())

@@ -145,7 +145,23 @@ def test_every_notice_of_a_text_is_found(spark):
     pairs = [(a, b) for a in notices for b in notices if a < b]
     texts = [f"{notices[a]}. Some words between. {notices[b]}." for a, b in pairs]
     found = {r.doc_id: set(r.labels.split(",")) for r in licences.licence_labels(spark, frame(spark, texts)).collect()}
-    assert all({a, b} <= found[i] for i, (a, b) in enumerate(pairs))
+    assert all({a.split(":")[0], b.split(":")[0]} <= found[i] for i, (a, b) in enumerate(pairs))
+
+
+def test_licence_texts_and_tags_have_labels(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated": "mit",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": "apache-2.0",
+        "you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published": "gpl",
+        "The fee is hereby granted to any person; no liable copy of this software.": "",
+    }
+    found = {r.doc_id: r.labels for r in licences.licence_labels(spark, frame(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_every_notice_has_a_telling_word():
+    assert all(set(phrase.split()) & set(licences.TELLING) or set(notice.split()) & set(licences.TELLING) for notice, phrase in licences.NOTICES.values())
 
 
 def test_archives_round_trip(spark):
