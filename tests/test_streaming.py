@@ -342,3 +342,17 @@ def test_invoice_time_in_nanoseconds_has_no_date(spark):
 
     row = spark.range(1).selectExpr("1767600000000000000 as t").select(epoch_millis_to_date("t").alias("d"), epoch_millis_to_timestamp("t").alias("s")).first()
     assert row.d is None and row.s is None
+
+
+def stored_table(spark, folder, name, payloads):
+    """A stored table that is a folder of several part files."""
+    envelope(spark, payloads).repartition(3).write.parquet(os.path.join(folder, name + ".parquet"))
+    return folder
+
+
+def test_invoice_runs_read_tables_of_many_files(spark, scratch):
+    invoice = '{{"InvoiceNumber":"{n}","TotalAmount":10,"CustomerType":"PRIME","InvoiceLineItems":[{{"ItemCode":"x"}}]}}'
+    tables = stored_table(spark, scratch, "invoice_messages", [invoice.format(n=i) for i in range(6)])
+    assert sorted(bytes(r.key) for r in streams.publish_loyalty_notices(spark, tables).collect()) == [b"%d" % i for i in range(6)]
+    for run in (streams.flatten_lines_by_date, streams.named_flatten_run):
+        assert sorted(r.InvoiceNumber for r in run(spark, tables).collect()) == [str(i) for i in range(6)]
