@@ -356,3 +356,9 @@ def test_invoice_runs_read_tables_of_many_files(spark, scratch):
     assert sorted(bytes(r.key) for r in streams.publish_loyalty_notices(spark, tables).collect()) == [b"%d" % i for i in range(6)]
     for run in (streams.flatten_lines_by_date, streams.named_flatten_run):
         assert sorted(r.InvoiceNumber for r in run(spark, tables).collect()) == [str(i) for i in range(6)]
+
+
+def test_interval_run_reads_tables_of_many_files(spark, scratch):
+    tables = stored_table(spark, scratch, "trade_messages", SAMPLE_TRADES)
+    found = streams.interval_window_totals(spark, tables, "1 second").collect()
+    assert sorted((r.TotalBuy, r.TotalSell) for r in found) == [(0, 75), (64, 0), (120, 50), (210, 35)]
