@@ -4,9 +4,10 @@ import re
 import numpy as np
 import pytest
 
+from riverbank.llm import jaccard
 from riverbank.llm import words as W
 from riverbank.llm.components import component_roots
-from riverbank.llm.jaccard import ngram_jaccard_components, overlaps
+from riverbank.llm.jaccard import near_pairs, ngram_jaccard_components, overlaps, signature
 
 
 def shingle_set(text, size):
@@ -65,6 +66,40 @@ def test_components_equal_brute_force(spark, size, percent):
         assert len(found) == len(docs)
 
 
+def chained_texts(count=240):
+    """Texts made up for the test: each shares two of its three passages with the next, and some have a near copy."""
+    passages = [" ".join(f"p{k}w{i}" for i in range(40)) for k in range(count + 2)]
+    texts = [" ".join(passages[k : k + 3]) for k in range(count)]
+    return list(enumerate(texts + [text + " end" for text in texts[::20]]))
+
+
+@pytest.mark.parametrize("small_group", [jaccard.SMALL_GROUP, 2])
+def test_chains_of_shared_passages_are_not_compared_as_one_cluster(spark, monkeypatch, small_group):
+    clusters, tiles = [0], jaccard._tiles
+
+    def counted(sized, *rest):
+        clusters.extend(r["count"] for r in sized.groupBy("cluster").count().collect())
+        return tiles(sized, *rest)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    monkeypatch.setattr(jaccard, "SMALL_GROUP", small_group, raising=False)
+    docs = chained_texts()
+    found = ngram_jaccard_components(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(docs, 5, 80)
+    assert max(clusters) < 20
+
+
+def test_signatures_keep_every_pair_that_reaches_the_threshold():
+    draw = np.random.default_rng(3)
+    sets = []
+    for n in (3, 9, 20, 60, 130, 250, 260, 500):
+        grams = W.mix(draw.integers(0, 1 << 40, n).astype(np.uint64))
+        sets += [np.unique(np.append(grams[k:], W.mix(np.arange(k, dtype=np.uint64)))) for k in (0, 1, n // 20, n // 9, n // 4)]
+    found = {frozenset(pair) for pair in near_pairs([signature(x) for x in sets], np.array([len(x) for x in sets]), 80).tolist()}
+    near = {frozenset((i, j)) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))}
+    assert near <= found and len(found) < len(near) + 20
+
+
 def test_empty_table_and_missing_ids(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_jaccard_components(spark, frame).collect() == []
