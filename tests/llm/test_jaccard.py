@@ -1,7 +1,9 @@
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riverbank.llm import jaccard
@@ -89,6 +91,16 @@ def test_chains_of_shared_passages_are_not_compared_as_one_cluster(spark, monkey
     assert max(clusters) < 20
 
 
+def test_column_ranges_are_exchanged_in_twelve_bytes_an_entry():
+    texts = pa.array([" ".join(f"w{k}x{i}" for i in range(80)) for k in (1, 2, 3, 2)])
+    common, batch = SimpleNamespace(value=np.zeros(0, np.uint64)), pa.RecordBatch.from_arrays([texts], ["text"])
+    _, _, grams, bounds = next(jaccard._sets(texts, 5))
+    entries = sum(len(keys) for keys, _ in jaccard._keys(grams, bounds, jaccard._row_ids(grams, bounds), 80, common.value))
+    (blocks,) = jaccard._key_blocks("text", 5, 80, 4, common)(iter([batch]))
+    blobs = [blocks[c] for c in blocks.schema.names if c != "bucket"]
+    assert sum(len(x.as_py()) for column in blobs for x in column) == 12 * entries
+
+
 def test_signatures_keep_every_pair_that_reaches_the_threshold():
     draw = np.random.default_rng(3)
     sets = []
