@@ -112,6 +112,26 @@ def test_signatures_keep_every_pair_that_reaches_the_threshold():
     assert near <= found and len(found) < len(near) + 20
 
 
+@pytest.mark.parametrize("held", [jaccard.HELD_MARKS, 300])
+def test_pairs_of_many_groups_are_those_of_each_group(monkeypatch, held):
+    monkeypatch.setattr(jaccard, "HELD_MARKS", held)
+    draw = np.random.default_rng(4)
+    whole = np.sort(W.mix(np.arange(300, dtype=np.uint64)))
+    sets = [np.delete(whole[: draw.choice([8, 60, 130, 250, 300])], draw.integers(0, 8, 3)) for _ in range(90)]
+    marks, sizes = [signature(x) for x in sets], np.array([len(x) for x in sets])
+    groups, roots = np.sort(draw.integers(0, 12, 90)), draw.integers(0, 5, 90)
+    found = [tuple(sorted(pair)) for pair in near_pairs(marks, sizes, 80, groups, roots).tolist()]
+    alone = [(i, j) for j in range(90) for i in range(j) if groups[i] == groups[j] and roots[i] != roots[j] and len(near_pairs([marks[i], marks[j]], sizes[[i, j]], 80))]
+    assert sorted(found) == sorted(alone) and len(found) > 20
+
+
+def test_look_up_of_common_hashes_is_exact():
+    values = np.sort(W.mix(np.arange(5000, dtype=np.uint64)))
+    for table in (values[:0], values[7:8], values[::9], np.array([0, 2**64 - 1], np.uint64)):
+        close = np.concatenate((values, table, table + np.uint64(1)))
+        assert (jaccard._among(close, table) == np.isin(close, table)).all()
+
+
 def test_empty_table_and_missing_ids(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_jaccard_components(spark, frame).collect() == []
