@@ -6,7 +6,7 @@ import os
 from riverbank.__main__ import build, parse_args
 from riverbank.plans import jobs, streams, text
 from riverbank.sinks.results import latest_rows, read_batches
-from riverbank.streaming.control import run_available
+from riverbank.streaming.control import FILE_MANAGER, light_commits, run_available
 from tests.rows import SAMPLE_TRADES, envelope, trade
 
 
@@ -362,3 +362,22 @@ def test_interval_run_reads_tables_of_many_files(spark, scratch):
     tables = stored_table(spark, scratch, "trade_messages", SAMPLE_TRADES)
     found = streams.interval_window_totals(spark, tables, "1 second").collect()
     assert sorted((r.TotalBuy, r.TotalSell) for r in found) == [(0, 75), (64, 0), (120, 50), (210, 35)]
+
+
+def test_local_checkpoints_are_written_the_plain_way_and_resume(spark, scratch):
+    with light_commits(spark, "hdfs://host/checkpoint"):
+        assert spark.conf.get(FILE_MANAGER, None) is None
+    with light_commits(spark, "file:/checkpoint"):
+        plain = spark.conf.get(FILE_MANAGER)
+        with light_commits(spark, "file:/other"):
+            assert spark.conf.get(FILE_MANAGER) == plain
+        assert spark.conf.get(FILE_MANAGER) == plain
+    landing, found = os.path.join(scratch, "landing"), []
+    # the first and last run write the checkpoint as Spark does by default
+    for k, prefix in enumerate(("", "file:", "file:", "")):
+        for n in range(2):
+            write_text(landing, f"{k}-{n}.txt", ["a line", "{}"][: n + 1], 1_000 + 10 * k + n)
+        rows = streams.run_file_intake(spark, landing, f"{prefix}{scratch}/work").orderBy("batch_id").collect()
+        found.append([(r.file_name, r.batch_id) for r in rows])
+        assert spark.conf.get(FILE_MANAGER, None) is None
+    assert found[-1] == [(f"{k}-{n}.txt", 2 * k + n) for k in range(4) for n in range(2)] and found[1] == found[-1][:4]
